@@ -11,53 +11,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted shapes of instant text: ISO date-time with ``Z`` or a numeric
-# offset (which keep their instant), and zone-less date-times (read as UTC).
-ZONED_FORMATS = (
-    "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
-    "yyyy-MM-dd'T'HH:mm:ssXXX",
-    "yyyy-MM-dd'T'HH:mmXXX",
-    "yyyy-MM-dd HH:mm:ssXXX",
-)
-ZONELESS_FORMATS = (
-    "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "yyyy-MM-dd'T'HH:mm:ss.SSS",
-    "yyyy-MM-dd'T'HH:mm:ss",
-    "yyyy-MM-dd'T'HH:mm",
-    "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "yyyy-MM-dd HH:mm:ss.SSS",
-    "yyyy-MM-dd HH:mm:ss",
-    "yyyy-MM-dd HH:mm",
+# Accepted instant text: an ISO date, ``T`` or a space, a time with optional
+# seconds and fraction, then ``Z`` or a numeric offset (which keep their
+# instant) or nothing (read as UTC).  Each text is matched against this shape
+# first and parsed with one format, so unreadable text costs no failed parses.
+INSTANT_PATTERN = (
+    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?$"
 )
+INSTANT_FORMAT = "yyyy-MM-dd['T'][' ']HH:mm[:ss][.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S][XXX]"
 
 
 def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_zoned(text: str | Column) -> Column:
-    """Instant of date-time text carrying ``Z`` or an offset; null otherwise."""
-    t = F.trim(col_(text))
-    return F.coalesce(
-        *[F.try_to_timestamp(t, F.lit(f)) for f in ZONED_FORMATS]
-    ).cast("timestamp_ntz")
-
-
-def parse_zoneless(text: str | Column) -> Column:
-    """Zone-less date-time text read as UTC; null when it has a zone or no time."""
-    t = F.trim(col_(text))
-    return F.coalesce(*[F.try_to_timestamp(t, F.lit(f)) for f in ZONELESS_FORMATS]).cast(
-        "timestamp_ntz"
-    )
-
-
 def parse_instant(text: str | Column) -> Column:
     """Read instant text as UTC: zoned text keeps its instant, zone-less text is UTC.
 
     Blank text, date-only text and anything else unreadable give null.
     """
-    return F.coalesce(parse_zoned(text), parse_zoneless(text))
+    t = F.trim(col_(text))
+    parsed = F.try_to_timestamp(t, F.lit(INSTANT_FORMAT)).cast("timestamp_ntz")
+    return F.when(t.rlike(INSTANT_PATTERN), parsed)
 
 
 def is_whole_hour(ts: str | Column) -> Column:

@@ -21,24 +21,6 @@ def _interval(step_hours: int) -> Column:
     return F.make_dt_interval(F.lit(0), F.lit(step_hours))
 
 
-def grid_bounds(df: DataFrame, keys: Sequence[str], ts: str = "ts") -> DataFrame:
-    return df.groupBy(*keys).agg(F.min(ts).alias("__lo"), F.max(ts).alias("__hi"))
-
-
-def time_grid(
-    df: DataFrame, keys: Sequence[str], ts: str = "ts", step_hours: int = 1
-) -> DataFrame:
-    """Every grid time from each series' first to its last time, inclusive.
-
-    The grid starts at the first time; a later row that is off that grid
-    gets no grid row of its own.
-    """
-    bounds = grid_bounds(df, keys, ts)
-    return bounds.select(
-        *keys, F.explode(F.sequence("__lo", "__hi", _interval(step_hours))).alias(ts)
-    )
-
-
 def reindex_to_grid(
     df: DataFrame,
     keys: Sequence[str],
@@ -46,19 +28,39 @@ def reindex_to_grid(
     step_hours: int = 1,
     present_col: str | None = None,
 ) -> DataFrame:
-    """Put each series on a regular grid; absent times become rows of nulls.
+    """Put each series on a regular grid from its first to its last time; absent
+    times become rows of nulls.
+
+    The grid starts at each series' first time; rows off that grid are
+    discarded, not averaged.  With ``present_col`` a boolean column tells
+    which grid rows had a row in ``df``.
 
-    Rows off the grid are discarded, not averaged.  With ``present_col`` a
-    boolean column tells which grid rows had a row in ``df``.
+    The grid is built inside one window per series: every on-grid row emits
+    itself plus the empty steps up to the next row (``lead``), so the input
+    is read once and never joined back to its own bounds.  ``df`` must have
+    at most one row per ``(*keys, ts)``.
     """
-    grid = time_grid(df, keys, ts, step_hours)
-    right = df.withColumn("__present", F.lit(True)) if present_col else df
-    out = grid.join(right, [*keys, ts], "left")
+    step_us = step_hours * 3_600_000_000
+    w = Window.partitionBy(*keys).orderBy(ts)
+    first = F.first(ts).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    on_grid = df.withColumn("__first", first).where(
+        F.timestamp_diff("MICROSECOND", F.col("__first"), F.col(ts)) % step_us == 0
+    )
+    nxt = F.lead(ts).over(w)
+    last_step = F.coalesce(nxt - _interval(step_hours), F.col(ts))
+    staged = on_grid.withColumn("__upto", last_step).withColumn(
+        "__grid", F.explode(F.sequence(F.col(ts), F.col("__upto"), _interval(step_hours)))
+    )
+    is_row = F.col("__grid") == F.col(ts)
+    values = [c for c in df.columns if c not in (*keys, ts)]
+    cols = [
+        *[F.col(k) for k in keys],
+        F.col("__grid").alias(ts),
+        *[F.when(is_row, F.col(c)).alias(c) for c in values],
+    ]
     if present_col:
-        out = out.withColumn(present_col, F.coalesce(F.col("__present"), F.lit(False))).drop(
-            "__present"
-        )
-    return out
+        cols.append(is_row.alias(present_col))
+    return staged.select(*cols)
 
 
 def _series_window(keys: Sequence[str], ts: str):

@@ -149,15 +149,28 @@ def rollup_generation(
 def align_market_feeds(
     prices: DataFrame, loads: DataFrame, generation: DataFrame
 ) -> DataFrame:
-    """Full outer join of the hourly price, load and generation series on (area_code, ts).
+    """Full outer join of hourly price, load and generation series on (area_code, ts).
 
     One row per (area_code, ts) present in any input; absent values are null.
-    All three inputs are already hash-partitioned on (area_code, ts) by their
-    reductions, so the joins add no shuffle of their own.
+    Each input has at most one row per key, so the join is computed as a
+    union followed by one aggregation on (area_code, ts): a single shuffle
+    for all three series instead of one per join.
     """
     keys = ["area_code", "ts"]
-    joined = prices.join(loads, keys, "full").join(generation, keys, "full")
-    return joined.select(*keys, *[c for c in MARKET_VALUE_COLUMNS if c in joined.columns])
+    inputs = [prices, loads, generation]
+    value_cols = [c for c in MARKET_VALUE_COLUMNS if any(c in d.columns for d in inputs)]
+    tagged = None
+    for i, d in enumerate(inputs):
+        part = d.select(
+            *keys,
+            F.lit(i).alias("__src"),
+            *[(F.col(c) if c in d.columns else F.lit(None).cast("double")).alias(c) for c in value_cols],
+        )
+        tagged = part if tagged is None else tagged.unionByName(part)
+    owner = {c: next(i for i, d in enumerate(inputs) if c in d.columns) for c in value_cols}
+    return tagged.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("__src") == owner[c], F.col(c))).alias(c) for c in value_cols]
+    )
 
 
 def market_series(price_feed: DataFrame, load_feed: DataFrame, unit_generation: DataFrame) -> DataFrame:

@@ -192,9 +192,8 @@ def dataset_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = N
 # ------------------------------------------------------------ cleaned table
 
 
-def filled_market_grid(
-    spark: SparkSession,
-    data_dir: str,
+def fill_market_grid(
+    aligned: DataFrame,
     max_gap_periods: int = 2,
     method: str = "ffill",
     complete_cols: Sequence[str] = MARKET_VALUE_COLUMNS,
@@ -203,25 +202,35 @@ def filled_market_grid(
 
     A run is judged over ``complete_cols`` (by default all seven values).
     """
-    aligned = aligned_market(spark, data_dir)
     g = grid.reindex_to_grid(aligned, KEYS, "ts")
     return grid.fill_short_gaps(g, KEYS, "ts", list(complete_cols), max_gap_periods, method)
 
 
-def clean_market_table(
+def drop_incomplete(filled: DataFrame, complete_cols: Sequence[str] = MARKET_VALUE_COLUMNS) -> DataFrame:
+    """Rows of runs longer than the limit (and short runs with nothing to fill from) are dropped."""
+    return filled.dropna(subset=list(complete_cols)).select(*CLEAN_COLUMNS)
+
+
+def filled_market_grid(
     spark: SparkSession,
     data_dir: str,
     max_gap_periods: int = 2,
     method: str = "ffill",
     complete_cols: Sequence[str] = MARKET_VALUE_COLUMNS,
 ) -> DataFrame:
-    """The cleaned hourly table: grid rows that are complete after filling short runs.
+    return fill_market_grid(aligned_market(spark, data_dir), max_gap_periods, method, complete_cols)
 
-    Rows of runs longer than ``max_gap_periods`` (and short runs with nothing
-    to fill from) are dropped.
-    """
+
+def clean_market_table(
+    spark: SparkSession,
+    data_dir: str,
+    max_gap_periods: int = 2,
+    method: str = "ffill",
+    complete_cols: Sequence[str] = MARKET_VALUE_COLUMNS,
+) -> DataFrame:
+    """The cleaned hourly table: grid rows that are complete after filling short runs."""
     filled = filled_market_grid(spark, data_dir, max_gap_periods, method, complete_cols)
-    return filled.dropna(subset=list(complete_cols)).select(*CLEAN_COLUMNS)
+    return drop_incomplete(filled, complete_cols)
 
 
 def imputation_stats_of(filled: DataFrame, complete_cols: Sequence[str] = MARKET_VALUE_COLUMNS) -> DataFrame:
