@@ -112,7 +112,7 @@ WITH p0 AS (
   FROM pred GROUP BY area_code
 ), binned AS (
   SELECT p.area_code, p.actual, p.prediction, q.edges,
-         greatest(len(list_filter(q.edges, e -> e < p.actual)), 1) AS bin
+         greatest(len(list_filter(q.edges, lambda e: e < p.actual)), 1) AS bin
   FROM pred p JOIN q ON q.area_code = p.area_code WHERE len(q.edges) >= 2
 )
 SELECT area_code, CAST(bin AS INTEGER) AS bin, edges[bin] AS lower_edge, edges[bin + 1] AS upper_edge,
