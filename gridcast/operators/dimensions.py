@@ -14,8 +14,11 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast of ``df`` only when it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows of the (small) dimension;
-    a larger one is joined by a shuffle instead.
+    Meant for dimensions read straight from small landed tables (areas,
+    holiday days): the check reads at most ``max_rows + 1`` of their rows
+    and a larger one is joined by a shuffle instead.  Frames derived from
+    the large feeds are left to adaptive execution, which broadcasts them
+    from their run-time size without an extra job.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -96,9 +96,10 @@ def holiday_proximity(df: DataFrame, holidays: DataFrame, ts: str = "ts", key: s
     """Add ``days_to_next_holiday`` and ``days_since_last_holiday`` from the UTC date."""
     days = df.select(key, F.to_date(ts).alias("day")).distinct()
     dist = holiday_distances(days, holidays.select(key, "day"), key)
-    out = df.withColumn("__day", F.to_date(ts)).join(
-        broadcast_if_small(dist).withColumnRenamed("day", "__day"), [key, "__day"], "left"
-    )
+    # The per-day table is derived from the data, so its size is only known at
+    # run time: adaptive execution broadcasts it when it is small and keeps
+    # the shuffle join otherwise.
+    out = df.withColumn("__day", F.to_date(ts)).join(dist.withColumnRenamed("day", "__day"), [key, "__day"], "left")
     return out.drop("__day")
 
 
