@@ -140,6 +140,8 @@ def evaluate_forecast(
     spark = use_utc(spark)
     out = out_dir or new_output_dir(spark, "evaluate_forecast")
     model, rows = training.fitted_model(spark, data_dir, out)
+    if model is None:
+        raise training.EmptyTrainingData("no model to evaluate: the feature table has no training row")
     pred = training.predictions(model, rows, split)
     pred.persist()
     train_rows = rows.where(F.col("split") == "train").select("area_code", "ts", F.col(TARGET).alias("actual"))
@@ -169,8 +171,11 @@ def train_forecaster(spark: SparkSession, data_dir: str, out_dir: str | None = N
     rows = training.training_rows(stored)
     rows.persist()
     feats = [c for c in rows.columns if c not in ("area_code", "ts", "split", TARGET)]
-    model = training.fit_on(rows, feats)
-    training.models.save_model(model, f"{out}/model")
+    try:
+        model = training.fit_on(rows, feats)
+        training.models.save_model(model, f"{out}/model")
+    except training.EmptyTrainingData:
+        model = None
     gbt = training.predictions(model, rows, "val")
     naive = evaluation.naive_forecasts(spark, data_dir)
     preds = {

@@ -59,4 +59,6 @@ def score_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     out = out_dir or new_output_dir(use_utc(spark), "score_batch")
     model, _ = training.fitted_model(spark, data_dir, out)
+    if model is None:
+        raise training.EmptyTrainingData("no model to score with: the feature table has no training row")
     return score_requests(model, scoring_requests(spark, data_dir), out)

@@ -8,6 +8,7 @@ One regressor is fitted for all areas together on the training split.
 from __future__ import annotations
 
 import json
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,7 +110,12 @@ def fit_on(rows: DataFrame, feats: list[str], **params) -> models.PipelineModel:
 
 
 def predictions(model, rows: DataFrame, split: str = "val") -> DataFrame:
-    """``(area_code, ts, actual, prediction)`` of ``split`` rows with a finite prediction."""
+    """``(area_code, ts, actual, prediction)`` of ``split`` rows with a finite prediction.
+
+    Without a model there is no prediction and no row.
+    """
+    if model is None:
+        return rows.limit(0).select("area_code", "ts", F.col(TARGET).alias("actual"), F.lit(None).cast("double").alias("prediction"))
     scored = models.predict(model, rows.where(F.col("split") == split))
     finite = F.col("prediction").isNotNull() & ~F.isnan("prediction")
     return scored.where(finite).select(
@@ -121,12 +127,17 @@ def fitted_model(spark: SparkSession, data_dir: str, out: str, **params):
     """Fit the regressor on the training split and save it under ``out/model``.
 
     The saved pipeline's assembler stage carries the ordered feature names;
-    they are also written as JSON beside it.
+    they are also written as JSON beside it.  Returns ``(model, rows)``; the
+    model is None, with a warning, when there is no training row to fit on.
     """
     rows = training_rows(features.feature_frame(spark, data_dir))
     rows.persist()
     feats = [c for c in rows.columns if c not in ("area_code", "ts", "split", TARGET)]
-    model = fit_on(rows, feats, **params)
+    try:
+        model = fit_on(rows, feats, **params)
+    except EmptyTrainingData:
+        warnings.warn("no training rows: no model was fitted", stacklevel=2)
+        return None, rows
     models.save_model(model, f"{out}/model")
     spark.createDataFrame([(json.dumps(feats),)], "feature_names string").coalesce(1).write.text(
         f"{out}/feature_names"
@@ -145,6 +156,8 @@ def feature_importances(spark: SparkSession, data_dir: str, out_dir: str | None
     """The fitted regressor's feature importances, highest first."""
     out = out_dir or new_output_dir(use_utc(spark), "fit_regressor")
     model, _ = fitted_model(spark, data_dir, out)
+    if model is None:
+        return spark.createDataFrame([], "feature string, importance double, rank int")
     return models.feature_importances(spark, model)
 
 
@@ -152,8 +165,9 @@ def model_input(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Test rows projected onto exactly the saved model's features, in its order."""
     out = out_dir or new_output_dir(use_utc(spark), "fit_regressor")
     model, _ = fitted_model(spark, data_dir, out)
-    rows = training_set(spark, data_dir)
-    feats = models.model_features(model) or selected_features(features.feature_frame(spark, data_dir))
+    rows = training_rows(features.feature_frame(spark, data_dir))
+    configured = selected_features(features.feature_frame(spark, data_dir))
+    feats = (models.model_features(model) if model is not None else []) or configured
     missing = [c for c in feats if c not in rows.columns]
     if missing:
         raise KeyError(f"model features missing from the table: {missing}")
@@ -202,9 +216,12 @@ def tune_regressor(
     feats = [c for c in rows.columns if c not in ("area_code", "ts", "split", TARGET)]
     results = []
     best = None
+    has_rows = not rows.where(F.col("split") == "train").isEmpty()
     for depth in depths:
         for step in step_sizes:
             for trees in tree_counts:
+                if not has_rows:
+                    continue
                 model = fit_on(rows, feats, maxDepth=depth, stepSize=step, maxIter=trees)
                 pred = predictions(model, rows, "val")
                 mae = pred.agg(F.avg(F.abs(F.col("actual") - F.col("prediction")))).first()[0]
