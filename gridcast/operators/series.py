@@ -115,7 +115,10 @@ def dedupe_generation(unit_generation: DataFrame) -> DataFrame:
     """One row per (unit_id, ts): the highest ``chunk_no``, then latest
     ``published_at``, then highest ``generation_mw`` (null lowest).
 
-    Other columns come unchanged from the winning row.
+    Other columns come unchanged from the winning row.  Rows tied on all
+    three (the same reading under two spellings of the type) keep the
+    highest area code, then the highest type text, so the choice never
+    depends on row order.
     """
     return keep_by_precedence(
         unit_generation,

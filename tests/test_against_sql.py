@@ -1,6 +1,6 @@
 import pytest
 
-from gridcast.plans import evaluation, market
+from gridcast.plans import evaluation, features, market, runs
 from tests.sqlcheck import assert_matches_sql
 
 PRICE_ONLY = {
@@ -11,6 +11,16 @@ PRICE_ONLY = {
     "missing_runs": market.missing_runs,
     "dataset_manifest": market.dataset_manifest,
     "imputation_stats": market.imputation_stats,
+    "detect_gaps": market.detect_gaps,
+    "clip_time_range": market.clip_time_range,
+    "validate_price_feed": market.validate_price_feed,
+    "normalize_load_times": market.normalize_load_times,
+    "dedupe_feed_chunks": market.dedupe_feed_chunks,
+    "rollup_generation": market.rollup_generation,
+    "source_consistency": market.source_consistency,
+    "coverage_check": market.coverage_check,
+    "drop_incomplete_rows": market.drop_incomplete_rows,
+    "compare_runs": runs.compare_runs,
 }
 CLEANED = {
     "ingest_market_feeds": market.ingest_market_feeds,
@@ -24,6 +34,13 @@ CLEANED = {
     "residual_band": evaluation.residual_band,
     "forecast_window": evaluation.forecast_window,
     "rolling_origin_backtest": evaluation.rolling_origin_backtest,
+    "calendar_features": features.calendar_features,
+    "holiday_flag": features.holiday_flag,
+    "holiday_proximity": features.holiday_proximity,
+    "lag_features": features.lag_features,
+    "rolling_features": features.rolling_features,
+    "derivative_features": features.derivative_features,
+    "availability_lag": features.availability_lag,
 }
 
 
@@ -37,3 +54,9 @@ def test_cleaned_table_jobs_match_sql(spark, sf01, name):
     # The cleaned table keeps rows only where every feed has values, which the
     # larger data set has for most areas.
     assert_matches_sql(CLEANED[name](spark, sf01), name, sf01)
+
+
+@pytest.mark.parametrize("name", sorted(PRICE_ONLY))
+def test_feed_jobs_match_sql_on_odd_rows(spark, data_root, name):
+    odd = f"{data_root}/odd"
+    assert_matches_sql(PRICE_ONLY[name](spark, odd), name, odd)
