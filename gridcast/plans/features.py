@@ -309,8 +309,9 @@ def join_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     wide = weather_by_area(weather_responses(spark, data_dir))
     joined = clean.join(wide, ["area_code", "ts"], "left").select("area_code", "ts", *WEATHER_COLUMNS)
     out = out_dir or new_output_dir(spark, "join_weather")
-    write_table(weather_gap_report(joined), f"{out}/rows_without_weather")
-    return joined
+    stored = write_and_read(joined, f"{out}/joined", KEYS)
+    write_table(weather_gap_report(stored), f"{out}/rows_without_weather")
+    return stored
 
 
 def weather_gap_report(joined: DataFrame) -> DataFrame:

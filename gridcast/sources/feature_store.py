@@ -66,18 +66,20 @@ def write_feature_table(
 ) -> dict:
     """Store ``df`` with its column metadata; the manifest is written last.
 
-    Refuses an empty frame or any column without a role and group.  Returns
-    the manifest.
+    Refuses any column without a role and group before writing, and an
+    empty result after it: the data is computed once, and without a
+    manifest the written folder is never opened as a table.  Returns the
+    manifest.
     """
     missing = undeclared_columns(df)
     if missing:
         raise FeatureTableError(f"undeclared feature table columns: {missing}")
-    if df.isEmpty():
-        raise FeatureTableError("refusing to store an empty feature table")
     spark = df.sparkSession
     write_table(df, f"{path}/data", partition_by)
     stored = spark.read.schema(df.schema).parquet(f"{path}/data")
     rows = stored.count()
+    if rows == 0:
+        raise FeatureTableError("refusing to store an empty feature table")
     manifest = {
         "rows": rows,
         "columns": len(df.columns),
