@@ -177,9 +177,36 @@ def align_market_feeds(
 
 
 def market_series(price_feed: DataFrame, load_feed: DataFrame, unit_generation: DataFrame) -> DataFrame:
-    """Aligned hourly market frame straight from the three raw feeds."""
-    return align_market_feeds(
-        price_series(price_feed),
-        load_series(load_feed),
-        rollup_generation(dedupe_generation(unit_generation)),
+    """Aligned hourly market frame straight from the three raw feeds.
+
+    Prices and loads are reduced to one row per (area_code, hour) and unit
+    generation to one row per (unit_id, hour); then a single aggregation on
+    (area_code, ts) over the union of those rows both rolls generation up
+    into sources and aligns the three feeds.  Generation rows are shuffled
+    twice in all (per unit, then per area and hour, after map-side partial
+    sums), prices and loads twice, and no join is needed.
+    """
+    keys = ["area_code", "ts"]
+    price = price_series(price_feed).select(
+        *keys, "price_eur_mwh", F.lit(None).cast("double").alias("load_mw"),
+        F.lit(None).cast("string").alias("__type"), F.lit(None).cast("double").alias("__gen"),
+    )
+    load = load_series(load_feed).select(
+        *keys, F.lit(None).cast("double").alias("price_eur_mwh"), "load_mw",
+        F.lit(None).cast("string").alias("__type"), F.lit(None).cast("double").alias("__gen"),
     )
+    units = dedupe_generation(unit_generation).select(
+        *keys, F.lit(None).cast("double").alias("price_eur_mwh"), F.lit(None).cast("double").alias("load_mw"),
+        normalize_type("psr_type").alias("__type"),
+        F.coalesce(nan_to_null("generation_mw"), F.lit(0.0)).alias("__gen"),
+    )
+    rows = price.unionByName(load).unionByName(units)
+    t = F.col("__type")
+    gen_aggs = [
+        F.sum(F.when(t.isNotNull() & matches_source(t, s), F.col("__gen"))).alias(f"{s}_mw")
+        for s in DEFAULT_SOURCES
+    ]
+    # Each feed has at most one row per key, so max() picks that row's value.
+    return rows.groupBy(*keys).agg(
+        F.max("price_eur_mwh").alias("price_eur_mwh"), F.max("load_mw").alias("load_mw"), *gen_aggs
+    ).select(*keys, *MARKET_VALUE_COLUMNS)

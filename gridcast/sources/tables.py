@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Expected column types of the landed tables (Spark simple type names).
 TABLE_COLUMNS: dict[str, dict[str, str]] = {
@@ -126,6 +127,29 @@ def check_columns(df: DataFrame, name: str, columns: Iterable[str]) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+# Schemas already read from a table's files, keyed by path and modification
+# time, so a session that reads the same landed table many times infers its
+# schema (a Spark job over the file footers) only once.
+_SCHEMAS: dict[tuple[str, int], StructType] = {}
+
+
+def _modified(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(p).getModificationTime())
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    key = (path, _modified(spark, path))
+    schema = _SCHEMAS.get(key)
+    if schema is None:
+        df = spark.read.parquet(path)
+        _SCHEMAS[key] = df.schema
+        return df
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_table(
     spark: SparkSession,
     data_dir: str,
@@ -138,7 +162,7 @@ def read_table(
     one time type.
     """
     cols = list(columns) if columns is not None else list(TABLE_COLUMNS[name])
-    df = spark.read.parquet(table_path(data_dir, name))
+    df = _read(spark, table_path(data_dir, name))
     check_columns(df, name, cols)
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     out = []
