@@ -50,6 +50,24 @@ def naive_forecasts(
     order and gives validation row ``i`` (from 0) the value ``i mod len``;
     0 when there is no history.
     """
+    rows = naive_frame(series, keys, ts, target, train_end, val_end, season)
+    return rows.where(F.col("split") == "val").drop("split")
+
+
+def naive_frame(
+    series: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    target: str,
+    train_end: str,
+    val_end: str,
+    season: int = 168,
+) -> DataFrame:
+    """Every row with its ``split`` and, on validation rows, both naive forecasts.
+
+    Returns ``(*keys, ts, split, actual, persistence, seasonal_naive)``; the
+    forecasts are null outside the validation split.
+    """
     if season < 1:
         raise ValueError("season must be at least 1")
     w = Window.partitionBy(*keys).orderBy(ts)
@@ -70,18 +88,19 @@ def naive_forecasts(
         F.max_by(F.when(last_train, F.col("__hist")), F.when(last_train, F.col("__rn"))).over(whole).alias("__h"),
         F.max_by(F.when(last_train, F.col("__y")), F.when(last_train, F.col("__rn"))).over(whole).alias("__last"),
     )
-    val = carried.where(F.col("__split") == "val")
+    is_val = F.col("__split") == "val"
     i = F.col("__rn") - F.col("__n_train") - 1
     size = F.coalesce(F.size("__h"), F.lit(0))
     seasonal = F.when(size > 0, F.element_at("__h", (F.pmod(i, F.greatest(size, F.lit(1))) + 1).cast("int"))).otherwise(
         F.lit(0.0)
     )
-    return val.select(
+    return carried.select(
         *keys,
         ts,
+        F.col("__split").alias("split"),
         F.col("__y").alias("actual"),
-        F.col("__last").alias("persistence"),
-        seasonal.alias("seasonal_naive"),
+        F.when(is_val, F.col("__last")).alias("persistence"),
+        F.when(is_val, seasonal).alias("seasonal_naive"),
     )
 
 

@@ -54,53 +54,80 @@ def area_holidays(areas: DataFrame, holiday_days: DataFrame) -> DataFrame:
     return countries.join(broadcast_if_small(days), "country_code").select("area_code", "day").distinct()
 
 
-def holiday_flag(df: DataFrame, holidays: DataFrame, ts: str = "ts", key: str = "area_code") -> DataFrame:
-    """Add ``is_holiday``: the UTC date of ``ts`` is a holiday of the row's area.
-
-    ``holidays`` has ``(key, day)``; repeated days count once; rows of an
-    area without holidays get false.
-    """
-    flags = holidays.select(key, F.col("day").alias("__day")).distinct().withColumn("__h", F.lit(True))
-    out = df.withColumn("__day", F.to_date(ts)).join(broadcast_if_small(flags), [key, "__day"], "left")
-    return out.select(
-        *[F.col(c) for c in df.columns], F.coalesce(F.col("__h"), F.lit(False)).alias("is_holiday")
-    )
-
+def holiday_dimension(holidays: DataFrame, key: str = "area_code") -> DataFrame:
+    """Per (key, day) from each key's first to its last holiday: the holiday flag and
+    whole days to the next and since the last holiday (both 0 on a holiday).
 
-def holiday_distances(days: DataFrame, holidays: DataFrame, key: str = "area_code") -> DataFrame:
-    """Per (key, day): whole days to the next and since the last holiday (0 on one).
-
-    ``days`` holds ``(key, day)``.  Holiday and data days are merged into one
-    small per-day table and scanned forwards and backwards with running
-    windows; no range join is needed.
+    Built from the holiday table alone (a few thousand days per key), so it
+    never re-reads the data it is joined to.  Holidays listed twice count once.
     """
-    marks = days.select(key, "day", F.lit(False).alias("__h")).unionByName(
-        holidays.select(key, "day", F.lit(True).alias("__h"))
+    hol = holidays.select(key, "day").distinct()
+    span = hol.groupBy(key).agg(F.min("day").alias("__first"), F.max("day").alias("__last"))
+    days = span.select(key, F.explode(F.sequence("__first", "__last")).alias("day"))
+    marked = days.join(hol.withColumn("__h", F.lit(True)), [key, "day"], "left").withColumn(
+        "__h", F.coalesce("__h", F.lit(False))
     )
-    per_day = marks.groupBy(key, "day").agg(F.max("__h").alias("__h"))
     fwd = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     bwd = Window.partitionBy(key).orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, 0)
     hday = F.when(F.col("__h"), F.col("day"))
-    scanned = per_day.withColumn("__last", F.max(hday).over(fwd)).withColumn(
-        "__next", F.min(hday).over(bwd)
-    )
+    scanned = marked.withColumn("__last", F.max(hday).over(fwd)).withColumn("__next", F.min(hday).over(bwd))
     return scanned.select(
         key,
         "day",
+        F.col("__h").alias("is_holiday"),
         F.datediff("__next", "day").cast("bigint").alias("days_to_next_holiday"),
         F.datediff("day", "__last").cast("bigint").alias("days_since_last_holiday"),
     )
 
 
+def holiday_features(df: DataFrame, holidays: DataFrame, ts: str = "ts", key: str = "area_code") -> DataFrame:
+    """Add ``is_holiday``, ``days_to_next_holiday`` and ``days_since_last_holiday``.
+
+    All three come from the UTC date of ``ts`` and the holidays of the row's
+    key.  Dates inside a key's holiday span are looked up in
+    :func:`holiday_dimension`; dates before the first holiday only have a
+    next one, dates after the last only a previous one, and keys without
+    holidays get false and nulls.  Both lookups are small dimensions built
+    from the holiday table, joined after a size check.
+    """
+    dim = holiday_dimension(holidays, key).withColumnRenamed("day", "__day")
+    bounds = holidays.select(key, "day").groupBy(key).agg(
+        F.min("day").alias("__first"), F.max("day").alias("__last")
+    )
+    staged = df.withColumn("__day", F.to_date(ts))
+    staged = staged.join(broadcast_if_small(dim), [key, "__day"], "left")
+    staged = staged.join(broadcast_if_small(bounds), key, "left")
+    d = F.col("__day")
+    to_next = F.coalesce(
+        F.col("days_to_next_holiday"), F.when(d < F.col("__first"), F.datediff("__first", d).cast("bigint"))
+    )
+    since = F.coalesce(
+        F.col("days_since_last_holiday"), F.when(d > F.col("__last"), F.datediff(d, "__last").cast("bigint"))
+    )
+    return staged.select(
+        *[F.col(c) for c in df.columns],
+        F.coalesce("is_holiday", F.lit(False)).alias("is_holiday"),
+        to_next.alias("days_to_next_holiday"),
+        since.alias("days_since_last_holiday"),
+    )
+
+
+def holiday_flag(df: DataFrame, holidays: DataFrame, ts: str = "ts", key: str = "area_code") -> DataFrame:
+    """Add ``is_holiday``: the UTC date of ``ts`` is a holiday of the row's area.
+
+    ``holidays`` has ``(key, day)``; repeated days count once; rows of an
+    area without holidays get false.
+    """
+    flags = holidays.select(key, F.col("day").alias("__day")).distinct().withColumn("__h", F.lit(True))
+    out = df.withColumn("__day", F.to_date(ts)).join(broadcast_if_small(flags), [key, "__day"], "left")
+    return out.select(
+        *[F.col(c) for c in df.columns], F.coalesce(F.col("__h"), F.lit(False)).alias("is_holiday")
+    )
+
+
 def holiday_proximity(df: DataFrame, holidays: DataFrame, ts: str = "ts", key: str = "area_code") -> DataFrame:
     """Add ``days_to_next_holiday`` and ``days_since_last_holiday`` from the UTC date."""
-    days = df.select(key, F.to_date(ts).alias("day")).distinct()
-    dist = holiday_distances(days, holidays.select(key, "day"), key)
-    # The per-day table is derived from the data, so its size is only known at
-    # run time: adaptive execution broadcasts it when it is small and keeps
-    # the shuffle join otherwise.
-    out = df.withColumn("__day", F.to_date(ts)).join(dist.withColumnRenamed("day", "__day"), [key, "__day"], "left")
-    return out.drop("__day")
+    return holiday_features(df, holidays, ts, key).drop("is_holiday")
 
 
 def calendar_features(df: DataFrame, holidays: DataFrame, ts: str = "ts", key: str = "area_code") -> DataFrame:

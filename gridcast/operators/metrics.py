@@ -90,3 +90,39 @@ def scaled_errors(
         F.try_divide(F.col("mae"), F.col("__in")).alias("rmae"),
         F.try_divide(F.col("mae"), F.col("__tr")).alias("mase"),
     )
+
+
+def scaled_errors_by_split(
+    rows: DataFrame,
+    keys: Sequence[str],
+    ts: str = "ts",
+    split: str = "split",
+    actual: str = "actual",
+    prediction: str = "prediction",
+    evaluated: str = "val",
+    period: int = 168,
+) -> DataFrame:
+    """Per key: MAE of the ``evaluated`` split, ``rmae`` and ``mase``, in one pass.
+
+    ``rows`` holds every row with its split; predictions are read on the
+    evaluated split only.  The seasonal difference is taken within each
+    split (a window per key and split, which reuses the key partitioning),
+    then one aggregation per key yields every ratio; no join is needed.
+    """
+    if period < 1:
+        raise ValueError("period must be at least 1")
+    w = Window.partitionBy(*keys, split).orderBy(ts)
+    d = F.abs(F.col(actual) - F.lag(actual, period).over(w))
+    staged = rows.select(*keys, split, actual, prediction, d.alias("__d"))
+    ev = F.col(split) == evaluated
+    tr = F.col(split) == "train"
+    agg = staged.groupBy(*keys).agg(
+        F.avg(F.when(ev, F.abs(F.col(actual) - F.col(prediction)))).alias("mae"),
+        F.count_if(ev).alias("__n_ev"),
+        F.avg(F.when(ev, F.col("__d"))).alias("__d_ev"),
+        F.count_if(tr).alias("__n_tr"),
+        F.avg(F.when(tr, F.col("__d"))).alias("__d_tr"),
+    ).where(F.col("__n_ev") > 0)
+    rmae = F.when((F.col("__n_ev") > period) & (F.col("__d_ev") != 0), F.col("mae") / F.col("__d_ev"))
+    mase = F.when((F.col("__n_tr") > period) & (F.col("__d_tr") != 0), F.col("mae") / F.col("__d_tr"))
+    return agg.select(*keys, "mae", rmae.alias("rmae"), mase.alias("mase"))

@@ -61,15 +61,18 @@ def residual_by_quantile(
     Bins are right-closed intervals between consecutive distinct edges, the
     first also holding the minimum; a constant actual gives no bins and
     ``bins = 0`` disables the breakdown.  Edges come from exact percentiles
-    per key; only the small per-key edge arrays are joined back.
+    per key, computed as a window over each key's rows, so the rows are
+    read once and nothing is joined back.
     """
     schema = ", ".join([f"{k} string" for k in keys]) + (
         ", bin int, lower_edge double, upper_edge double, mean_abs_residual double, count bigint"
     )
     if bins <= 0:
         return pred.sparkSession.createDataFrame([], schema)
-    edges = quantile_edges(pred, keys, bins, actual).where(F.size("__edges") >= 2)
-    joined = pred.join(edges, list(keys))
+    qs = [j / bins for j in range(bins + 1)]
+    per_key = Window.partitionBy(*keys)
+    edges = F.array_sort(F.array_distinct(F.percentile(F.col(actual), qs).over(per_key)))
+    joined = pred.withColumn("__edges", edges).where(F.size("__edges") >= 2)
     below = F.size(F.filter("__edges", lambda e: e < F.col(actual)))
     b = F.greatest(below, F.lit(1))
     staged = joined.select(

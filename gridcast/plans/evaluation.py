@@ -74,11 +74,14 @@ def train_actuals(spark: SparkSession, data_dir: str, train_end: str = TRAIN_END
 
 
 def scaled_error_metrics(spark: SparkSession, data_dir: str, period: int = SEASON) -> DataFrame:
-    """Forecast MAE scaled by a seasonal lag's error inside validation (rmae) and training (mase)."""
-    pred = baseline_seasonal_naive(spark, data_dir)
-    return metrics.scaled_errors(pred, train_actuals(spark, data_dir), KEYS, period=period).select(
-        "area_code", "mae", "rmae", "mase"
-    )
+    """Forecast MAE scaled by a seasonal lag's error inside validation (rmae) and training (mase).
+
+    One pass over the cleaned series: forecasts, split differences and all
+    ratios come from the same per-area window and aggregation.
+    """
+    frame = baselines.naive_frame(price_rows(spark, data_dir), KEYS, "ts", TARGET, TRAIN_END, VAL_END, SEASON)
+    rows = frame.withColumnRenamed("seasonal_naive", "prediction")
+    return metrics.scaled_errors_by_split(rows, KEYS, period=period).select("area_code", "mae", "rmae", "mase")
 
 
 def with_calendar(spark: SparkSession, data_dir: str, pred: DataFrame) -> DataFrame:

@@ -108,7 +108,7 @@ def build_features(
     """
     w = fx.series_window(KEYS, "ts")
     with_weather = clean.join(weather_wide, ["area_code", "ts"], "left")
-    with_days = fx.holiday_proximity(fx.holiday_flag(with_weather, holidays), holidays)
+    with_days = fx.holiday_features(with_weather, holidays)
     smooth = {win: f"__s{win}" for win in fx.DEFAULT_SMOOTH_WINDOWS}
     staged = with_days.select(
         "*", *[F.avg(TARGET).over(w.rowsBetween(1 - win, 0)).alias(smooth[win]) for win in smooth]

@@ -54,7 +54,7 @@ def write_run_results(
 
     Appends to the shared results table (one long row per run, split, area
     and metric; null values stay null) and records, per split and area, the
-    row counts and the content fingerprint of the price feed it read.
+    row counts and the content fingerprints of the three feeds it read.
     Returns the run's rows as stored.
     """
     spark = use_utc(spark)
@@ -74,18 +74,18 @@ def write_run_results(
     batch = f"{run_id}-{uuid.uuid4().hex}"
     long = frames[0].unionByName(frames[1])
     results.record(results.results_table(root), long, batch)
-    prices = read_table(spark, data_dir, "price_feed")
-    digest = provenance.content_fingerprint(prices, KEYS).select(
-        "area_code", F.col("row_count").alias("input_rows"), F.col("digest").alias("input_digest")
-    )
     params = json.dumps({"model": "seasonal_naive", "season": 168, "train_end": train_end, "val_end": val_end})
-    prov = (
-        counts[0].unionByName(counts[1]).join(digest, "area_code", "left")
-        .select(
-            F.lit(run_id).alias("run_id"), "split", "area_code", "rows", F.lit("price_feed").alias("input"),
+    split_rows = counts[0].unionByName(counts[1])
+    prov = None
+    for feed in ("price_feed", "load_feed", "unit_generation"):
+        digest = provenance.content_fingerprint(read_table(spark, data_dir, feed), KEYS).select(
+            "area_code", F.col("row_count").alias("input_rows"), F.col("digest").alias("input_digest")
+        )
+        part = split_rows.join(digest, "area_code", "left").select(
+            F.lit(run_id).alias("run_id"), "split", "area_code", "rows", F.lit(feed).alias("input"),
             "input_rows", "input_digest", F.lit(params).alias("params"),
         )
-    )
+        prov = part if prov is None else prov.unionByName(part)
     results.record(results.provenance_table(root), prov, batch)
     series.unpersist()
     stored = results.run_rows(spark, results.results_table(root), run_id)
