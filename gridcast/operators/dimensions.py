@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +20,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def join_dimension(
-    fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "left", max_rows: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
-    return fact.join(broadcast_if_small(dim, max_rows), list(on), how)

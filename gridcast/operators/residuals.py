@@ -39,16 +39,6 @@ def residual_by_category(
     )
 
 
-def quantile_edges(
-    pred: DataFrame, keys: Sequence[str], bins: int = 5, actual: str = "actual"
-) -> DataFrame:
-    """Per key: the distinct ``j/bins`` quantiles of the actual (linear interpolation), ascending."""
-    qs = [j / bins for j in range(bins + 1)]
-    return pred.groupBy(*keys).agg(
-        F.array_sort(F.array_distinct(F.percentile(F.col(actual), qs))).alias("__edges")
-    )
-
-
 def residual_by_quantile(
     pred: DataFrame,
     keys: Sequence[str],

@@ -67,12 +67,6 @@ def accuracy_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.accuracy_metrics(pred, KEYS).select("area_code", "n", "mae", "rmse", "r2", "smape")
 
 
-def train_actuals(spark: SparkSession, data_dir: str, train_end: str = TRAIN_END) -> DataFrame:
-    return price_rows(spark, data_dir).where(F.col("ts") < ts_literal(train_end)).select(
-        "area_code", "ts", F.col(TARGET).alias("actual")
-    )
-
-
 def scaled_error_metrics(spark: SparkSession, data_dir: str, period: int = SEASON) -> DataFrame:
     """Forecast MAE scaled by a seasonal lag's error inside validation (rmae) and training (mase).
 

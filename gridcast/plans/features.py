@@ -8,8 +8,6 @@ table costs one shuffle of the hourly rows by area plus the weather join.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.operators import baselines, metrics, provenance, residuals
-from gridcast.plans import evaluation, features, market, training
+from gridcast.plans import evaluation, features, training
 from gridcast.session import new_output_dir, output_root, use_utc
 from gridcast.sources import results
 from gridcast.sources.store import write_table

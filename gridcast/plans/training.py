@@ -13,10 +13,9 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.operators import metrics, models, selection
+from gridcast.operators import models, selection
 from gridcast.plans import evaluation, features
 from gridcast.session import new_output_dir, use_utc
-from gridcast.sources.store import write_table
 
 KEYS = ["area_code"]
 TARGET = "price_eur_mwh"

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridcast.operators import grid
-from tests.helpers import T0, approx, column, hours, series
+from tests.helpers import approx, column, hours, series
 
 
 def test_reindex_fills_absent_hours_with_nulls(spark):

@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from gridcast.functions.time import parse_instant
 from gridcast.operators import series
 

@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from gridcast.operators import series
 from gridcast.streaming.common import run_to_end
 from gridcast.streaming.generation import current_rollup, start_generation_stream
