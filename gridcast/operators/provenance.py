@@ -109,13 +109,20 @@ def coverage_check(requests: DataFrame, manifests: DataFrame) -> DataFrame:
     the entry stores every requested variable, and its source is real (or
     synthetic when the request allows it).  Entries without source or
     variables serve nothing.  The serving entry is the latest written, then
-    the highest ``entry_id``.  Candidates are found by an equi-join on
-    (feed, subject); the range and variable conditions filter inside the join.
+    the highest ``entry_id``.
+
+    Computed as a bucketed range join: an entry that serves a request must
+    cover the request's first day, so entries are expanded to the days they
+    cover and each distinct request shape meets only the entries of its
+    subject covering its first day; the range and variable conditions are
+    checked on those candidates only.  Requests with the same shape share
+    one lookup.
     """
     src = normalized_source()
     entries = manifests.where(F.col("variables").isNotNull() & src.isin("real", "synthetic")).select(
         F.col("feed").alias("__feed"),
         F.lower(F.trim("subject")).alias("__subject"),
+        F.explode(F.sequence(F.to_date("range_start"), F.to_date("range_end"))).alias("__day"),
         F.col("range_start").alias("__start"),
         F.col("range_end").alias("__end"),
         F.col("variables").alias("__vars"),
@@ -123,30 +130,32 @@ def coverage_check(requests: DataFrame, manifests: DataFrame) -> DataFrame:
         F.col("written_at").alias("__written"),
         F.col("entry_id"),
     )
+    shape_cols = ["feed", "subject", "range_start", "range_end", "variables", "allow_synthetic"]
     req = requests.select(
         "request_id",
         "feed",
         F.lower(F.trim("subject")).alias("subject"),
         "range_start",
         "range_end",
-        "variables",
+        F.array_sort(F.array_distinct("variables")).alias("variables"),
         "allow_synthetic",
     )
+    shapes = req.select(*shape_cols).distinct().withColumn("__day", F.to_date("range_start"))
     cond = (
-        (req["feed"] == entries["__feed"])
-        & (req["subject"] == entries["__subject"])
-        & (entries["__start"] <= req["range_start"])
-        & (entries["__end"] >= req["range_end"])
-        & (F.size(F.array_except(req["variables"], entries["__vars"])) == 0)
-        & (~entries["__synthetic"] | req["allow_synthetic"])
+        (shapes["feed"] == entries["__feed"])
+        & (shapes["subject"] == entries["__subject"])
+        & (shapes["__day"] == entries["__day"])
+        & (entries["__start"] <= shapes["range_start"])
+        & (entries["__end"] >= shapes["range_end"])
+        & (F.size(F.array_except(shapes["variables"], entries["__vars"])) == 0)
+        & (~entries["__synthetic"] | shapes["allow_synthetic"])
     )
     best = (
-        req.join(entries, cond, "inner")
-        .groupBy("request_id")
+        shapes.join(entries, cond, "inner")
+        .groupBy(*shape_cols)
         .agg(F.max(F.struct("__written", "entry_id"))["entry_id"].alias("entry_id"))
     )
     return (
-        requests.select("request_id")
-        .join(best, "request_id", "left")
+        req.join(best, shape_cols, "left")
         .select("request_id", F.col("entry_id").isNotNull().alias("served"), "entry_id")
     )
