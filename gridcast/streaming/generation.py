@@ -47,7 +47,9 @@ def start_generation_stream(
 
     Each micro-batch is merged into the per-unit table; then only the
     (area, hour) cells the batch touched are recomputed from the current
-    unit rows and upserted into the roll-up.  A superseded unit row counts
+    unit rows and upserted into the roll-up.  The unit log is read only
+    within the batch's hour span (a pushed-down filter on the key), so a
+    micro-batch does not rescan the whole history.  A superseded unit row counts
     only through its winner, and late rows of any age update their cells.
     """
     units = unit_table(f"{table_dir}/units")
@@ -57,7 +59,11 @@ def start_generation_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         units.append(batch, batch_id)
         touched = batch.select("area_code", "ts").distinct()
-        current = units.read(batch.sparkSession).join(touched, ["area_code", "ts"], "left_semi")
+        span = touched.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+        if span is None or span["lo"] is None:
+            return
+        in_span = F.col("ts").between(F.lit(span["lo"]), F.lit(span["hi"]))
+        current = units.read(batch.sparkSession, in_span).join(touched, ["area_code", "ts"], "left_semi")
         cells = rollup_generation(current).withColumn("seq", F.lit(batch_id).cast("bigint"))
         rollup.append(cells, batch_id)
 

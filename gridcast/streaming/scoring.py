@@ -65,7 +65,11 @@ def start_scoring_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         received.append(batch, batch_id)
         touched = batch.select("request_id").distinct()
-        rows = received.read(batch.sparkSession).join(touched, "request_id", "left_semi")
+        span = touched.agg(F.min("request_id").alias("lo"), F.max("request_id").alias("hi")).first()
+        if span is None or span["lo"] is None:
+            return
+        in_span = F.col("request_id").between(F.lit(span["lo"]), F.lit(span["hi"]))
+        rows = received.read(batch.sparkSession, in_span).join(touched, "request_id", "left_semi")
         verdicts = score_rows(model, rows).withColumn("seq", F.lit(batch_id).cast("bigint"))
         outcomes.append(verdicts, batch_id)
 
