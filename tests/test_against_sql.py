@@ -1,6 +1,7 @@
 import pytest
 
 from gridcast.plans import evaluation, features, market, runs
+from tests.sqlcheck import duck_rows, sql_of
 from tests.sqlcheck import assert_matches_sql
 
 PRICE_ONLY = {
@@ -22,6 +23,7 @@ PRICE_ONLY = {
     "drop_incomplete_rows": market.drop_incomplete_rows,
     "compare_runs": runs.compare_runs,
     "unit_generation_quality": market.unit_generation_quality,
+    "quarantine_price_rows": market.quarantine_price_rows,
 }
 CLEANED = {
     "ingest_market_feeds": market.ingest_market_feeds,
@@ -61,3 +63,9 @@ def test_cleaned_table_jobs_match_sql(spark, sf01, name):
 def test_feed_jobs_match_sql_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     assert_matches_sql(PRICE_ONLY[name](spark, odd), name, odd)
+
+
+def test_holiday_calendar_days_match_sql(spark, sf001):
+    got = sorted(r["day"] for r in features.holiday_calendar(spark, sf001).collect())
+    _, rows = duck_rows(sf001, sql_of("holiday_calendar"))
+    assert got == sorted(r[0] for r in rows)

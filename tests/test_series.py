@@ -59,3 +59,37 @@ def test_alignment_is_a_full_outer_join(spark):
     assert [(r["area_code"], r["price_eur_mwh"], r["load_mw"], r["wind_mw"]) for r in out] == [
         ("A", 1.0, None, None), ("A", None, 2.0, None), ("B", None, None, 3.0)
     ]
+
+
+def test_validate_price_feed_counts_each_defect(spark):
+    from gridcast.operators import quality
+
+    rows = [
+        ("A", T, 1.0, 2024, T),
+        ("A", T + dt.timedelta(hours=1), float("nan"), 2024, T + dt.timedelta(minutes=1)),
+        ("A", T + dt.timedelta(hours=1), 2.0, 2024, T + dt.timedelta(minutes=2)),
+        ("A", T, 3.0, 2024, T + dt.timedelta(minutes=3)),
+        ("A", T + dt.timedelta(hours=2, minutes=15), 4.0, 2024, T + dt.timedelta(minutes=4)),
+        ("B", T, 1.0, 2024, T),
+        ("B", T + dt.timedelta(hours=1), 1.0, 2024, T + dt.timedelta(minutes=1)),
+    ]
+    out = {r["area_code"]: r for r in quality.validate_price_feed(spark.createDataFrame(rows, PRICE)).collect()}
+    a = out["A"]
+    assert (a["rows"], a["null_prices"], a["duplicate_times"], a["off_grid"], a["unordered"], a["passes"]) == (5, 1, 2, 1, 2, False)
+    assert out["B"]["passes"]
+
+
+def test_quarantine_tags_every_reason(spark):
+    from gridcast.operators import quality
+
+    rows = [
+        ("A", T, None, 2024, T),
+        ("A", T, 5.0, 2023, T + dt.timedelta(days=3)),
+        ("A", T + dt.timedelta(minutes=30), float("nan"), 2024, T),
+        ("A", T + dt.timedelta(hours=1), 7.0, 2024, T),
+        ("A", T + dt.timedelta(hours=1), 7.0, 2024, T),
+    ]
+    out = quality.quarantine_price_rows(spark.createDataFrame(rows, PRICE)).collect()
+    reasons = sorted(tuple(r["reasons"]) for r in out)
+    assert reasons == sorted([("null_price",), ("superseded",), ("null_price", "off_grid"), (), ("superseded",)])
+    assert sum(r["accepted"] for r in out) == 1
