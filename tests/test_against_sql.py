@@ -1,6 +1,6 @@
 import pytest
 
-from gridcast.plans import evaluation, features, market, runs
+from gridcast.plans import evaluation, features, market, runs, training
 from tests.sqlcheck import duck_rows, sql_of
 from tests.sqlcheck import assert_matches_sql
 
@@ -44,6 +44,10 @@ CLEANED = {
     "rolling_features": features.rolling_features,
     "derivative_features": features.derivative_features,
     "availability_lag": features.availability_lag,
+    "time_split": training.time_split,
+    "split_summary": training.split_summary,
+    "drop_selected_nulls": training.drop_selected_nulls,
+    "training_set": training.training_set,
 }
 
 
