@@ -57,6 +57,7 @@ CLEANED = {
     "read_feature_table": features.read_feature_table,
     "reference_snapshot": features.reference_snapshot,
     "refresh_feature_table": features.refresh_feature_table,
+    "write_run_results": runs.write_run_results,
 }
 
 
@@ -82,3 +83,9 @@ def test_holiday_calendar_days_match_sql(spark, sf001):
     got = sorted(r["day"] for r in features.holiday_calendar(spark, sf001).collect())
     _, rows = duck_rows(sf001, sql_of("holiday_calendar"))
     assert got == sorted(r[0] for r in rows)
+
+
+def test_csv_export_reads_back_the_cleaned_table(spark, sf01):
+    from gridcast.plans import exchange
+
+    assert_matches_sql(exchange.export_series_csv(spark, sf01), "ingest_market_feeds", sf01)
