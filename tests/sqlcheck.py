@@ -40,8 +40,8 @@ def _same(a, b, tol=1e-6):
     return a == b
 
 
-def assert_matches_sql(df, name: str, data_dir: str):
-    cols, expected = duck_rows(data_dir, sql_of(name))
+def assert_matches_sql(df, name: str, data_dir: str, sql: str | None = None):
+    cols, expected = duck_rows(data_dir, sql if sql is not None else sql_of(name))
     assert df.columns == cols
     got = sorted([tuple(r) for r in df.collect()], key=_key)
     expected = sorted(expected, key=_key)
