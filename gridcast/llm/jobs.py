@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import byte_bpe, sharding, token_counts
+from gridcast.llm import byte_bpe, sharding, simhash, token_counts, vectors
 
 PIECE_MODEL, BYTE_RANKS = "piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken"
 CONTEXT_TOKENS = 4096
@@ -55,3 +55,15 @@ def document_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str |
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate embeddings of equal label at cosine 0.93; one vector of each component is kept."""
+    found = vectors.near_vectors(_table(spark, data_dir, "embeddings"), cosine=0.93)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest document reachable within two bits."""
+    found = simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=3)
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
