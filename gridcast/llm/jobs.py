@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import byte_bpe, repeated_bytes, sharding, simhash, token_counts, vectors
+from gridcast.llm import byte_bpe, content_chunks, repeated_bytes, sharding, simhash, token_counts, vectors
 
 PIECE_MODEL, BYTE_RANKS = "piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken"
 CONTEXT_TOKENS = 4096
@@ -73,3 +73,9 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 50-byte strings that earlier documents have."""
     found = repeated_bytes.remove_repeats(_table(spark, data_dir, "documents"))
     return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that earlier documents have."""
+    found = content_chunks.remove_repeated_chunks(_table(spark, data_dir, "documents"))
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
