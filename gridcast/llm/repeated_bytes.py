@@ -7,14 +7,14 @@ drops out. After the last digit, suffixes in one group are exactly the repeated
 To bring equal suffixes to one task without sending each position on its own, neighbouring
 positions travel as a run: all that share their anchor, the gram with the smallest hash inside
 the window. Equal windows have the same anchor at the same place, so the anchor decides the
-task. It is also the first thing compared there: most anchors occur once, and the suffixes
-around them need no sorting. Each task that reads documents first settles what repeats among
+task. Anchors and the bytes beside them are also the first thing compared there: most occur
+once, and the suffixes around them need no sorting. Each task that reads documents first settles what repeats among
 them, so a passage that very many documents share is sent once per task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -23,10 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.tables import materialise
-
-WINDOW, GRAM = 50, 20
+WINDOW, GRAM = 50, 8
 GRAMS = WINDOW - GRAM + 1
+#: Two runs with a window in common agree on this many bytes before their anchor or behind it.
+SIDE = (WINDOW - GRAM + 1) // 2
 #: Bytes of text handled at a time by a reading task, and bytes of runs meant for one bucket.
 CHUNK_BYTES, BUCKET_BYTES = 1 << 22, 1 << 25
 #: Zero bytes behind a text, so that digits can be read at its end.
@@ -46,7 +46,8 @@ def digits(text: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def anchor_keys(text: np.ndarray, at: np.ndarray) -> np.ndarray:
-    return _mixed(digits(text, at), digits(text, at + 8), digits(text, at + GRAM - 8))
+    head, tail = digits(text, at), digits(text, at + GRAM - 8)
+    return _mixed(head, tail, head)
 
 
 def runs_of(text: np.ndarray, last_window: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,7 +60,7 @@ def runs_of(text: np.ndarray, last_window: np.ndarray) -> tuple[np.ndarray, np.n
     word = text[: n + 32].astype(np.uint64)
     for step in (1, 2, 4):
         word = word[:-step] << np.uint64(8 * step) | word[step:]
-    key = _mixed(word[:n], word[8 : n + 8], word[GRAM - 8 : n + GRAM - 8])
+    key = _mixed(word[:n], word[GRAM - 8 : n + GRAM - 8], word[:n])
     # The smallest hash wins, the leftmost place among equal ones.
     low = (key & np.uint64(0xFFFFFFFF00000000)) | np.arange(n, dtype=np.uint64)
     width = 1
@@ -75,6 +76,8 @@ def runs_of(text: np.ndarray, last_window: np.ndarray) -> tuple[np.ndarray, np.n
 
 def _shared(key: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """Indices whose key more than one document has, sorted by key."""
+    if not len(key):
+        return np.zeros(0, dtype=np.int64)
     order = np.argsort(key)
     starts = np.flatnonzero(np.concatenate([[True], np.diff(key[order]) != 0]))
     sizes = np.diff(np.append(starts, len(key)))
@@ -115,12 +118,17 @@ def repeated_runs(text: np.ndarray, start: np.ndarray, count: np.ndarray, anchor
     none = np.zeros(0, dtype=np.int64)
     if not len(start):
         return none, none, none
-    key = anchor_keys(text, anchor)
-    runs = _shared(key, doc)
+    key, length = anchor_keys(text, anchor), count + WINDOW - 1
+    before, behind = np.flatnonzero(anchor - start >= SIDE), np.flatnonzero(start + length - anchor >= GRAM + SIDE)
+    candidates = [none]
+    for side, first in ((before, anchor[before] - SIDE), (behind, anchor[behind] + GRAM)):
+        beside = key[side] ^ _mixed(digits(text, first), digits(text, first + 8), digits(text, first + SIDE - 8))
+        candidates.append(side[_shared(beside, doc[side])])
+    runs = np.unique(np.concatenate(candidates))
     if not len(runs):
         return none, none, none
     # Copies of a passage make equal runs: all but those of the smallest document repeat.
-    code, length = key[runs] + (anchor - start)[runs].astype(np.uint64), count[runs] + WINDOW - 1
+    code, length = key[runs] + (anchor - start)[runs].astype(np.uint64), length[runs]
     for depth in range(0, int(length.max()), 8):
         digit = digits(text, start[runs] + depth)
         beyond = np.clip(depth + 8 - length, 0, 8).astype(np.uint64) * np.uint64(8)
@@ -141,19 +149,17 @@ def repeated_runs(text: np.ndarray, start: np.ndarray, count: np.ndarray, anchor
     return again, owner[found], offset[found]
 
 
-def _pieces(doc: np.ndarray, at: np.ndarray, count: np.ndarray) -> dict[int, bytes]:
-    """Per document the repeated stretches as pairs (first position, number of positions)."""
-    order = np.lexsort((at, doc))
-    doc, pairs = doc[order], np.stack([at[order], count[order]], axis=1).astype("<i8")
-    starts = np.flatnonzero(np.concatenate([[True], np.diff(doc) != 0])) if len(doc) else []
-    return {int(doc[s]): pairs[s:e].tobytes() for s, e in zip(starts, [*starts[1:], len(doc)])}
-
-
-def _found(doc: np.ndarray, at: np.ndarray, count: np.ndarray, result: tuple[np.ndarray, np.ndarray, np.ndarray]) -> dict[int, bytes]:
+def _stretches(doc: np.ndarray, at: np.ndarray, count: np.ndarray, result: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, first position and number of positions of each stretch that repeats."""
     again, owner, offset = result
-    return _pieces(
-        np.concatenate([doc[again], doc[owner]]), np.concatenate([at[again], at[owner] + offset]), np.concatenate([count[again], np.ones(len(owner), dtype=np.int64)])
-    )
+    doc = np.concatenate([doc[again], doc[owner]])
+    first = np.concatenate([at[again], at[owner] + offset])
+    size = np.concatenate([count[again], np.ones(len(owner), dtype=np.int64)])
+    order = np.lexsort((first, doc))
+    doc, first, end = doc[order], first[order], (first + size)[order]
+    new = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (first[1:] != end[:-1])])[: len(doc)])
+    last = np.append(new[1:], len(doc))[: len(new)] - 1
+    return doc[new], first[new], end[last] - first[new]
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, int, bytes]]]:
@@ -175,11 +181,22 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, int
         yield group
 
 
-RUN_COLUMNS = "bucket int, runs int, size int, payload binary, doc long, pieces binary"
+def _planes(numbers: np.ndarray, kind: str) -> bytes:
+    """Numbers as bytes, all first bytes first; the many zero bytes then compress to nothing."""
+    return numbers.astype(kind).view("u1").reshape(len(numbers), -1).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(data, dtype="u1").reshape(size, -1).T.copy().view(kind)[:, 0]
+
+
+RUN_COLUMNS = "bucket int, runs int, size int, payload binary, doc long, at long, count long"
 
 
 def _deal_runs(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs packed per bucket, and the stretches already known to repeat."""
+    codec = pa.Codec("zstd", 6)
     for group in _segments(batches):
         sizes = np.array([len(part) for _, _, part in group])
         ends = np.cumsum(sizes)
@@ -189,7 +206,8 @@ def _deal_runs(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         doc = np.array([d for d, _, _ in group])[segment]
         at = start - (ends - sizes)[segment] + np.array([a for _, a, _ in group])[segment]
         result = repeated_runs(text, start, count, anchor, doc)
-        rows = [{"doc": d, "pieces": p} for d, p in _found(doc, at, count, result).items()]
+        known = zip(*(column.tolist() for column in _stretches(doc, at, count, result)))
+        rows = [{"bucket": d % buckets, "doc": d, "at": first, "count": size} for d, first, size in known]
         sent = np.ones(len(start), dtype=bool)
         sent[result[0]] = False
         bucket = (anchor_keys(text, anchor) >> np.uint64(32)) % np.uint64(buckets)
@@ -201,38 +219,42 @@ def _deal_runs(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             length = count[r] + WINDOW - 1
             places = np.repeat(start[r] - (np.cumsum(length) - length), length) + np.arange(length.sum())
             raw = b"".join(
-                [np.diff(doc[r], prepend=0).astype("<i8").tobytes(), at[r].astype("<u4").tobytes(), count[r].astype("u1").tobytes(), (anchor - start)[r].astype("u1").tobytes(), text[places].tobytes()]
+                [_planes(np.diff(doc[r], prepend=0), "<i8"), _planes(at[r], "<i4"), _planes(count[r], "u1"), _planes((anchor - start)[r], "u1"), text[places].tobytes()]
             )
-            rows.append({"bucket": b, "runs": len(r), "size": len(raw), "payload": pa.compress(raw, codec="zstd", asbytes=True)})
+            rows.append({"bucket": b, "runs": len(r), "size": len(raw), "payload": codec.compress(raw, asbytes=True)})
         yield pa.RecordBatch.from_pylist(rows, schema=RUN_SCHEMA)
 
 
-RUN_SCHEMA = pa.schema([("bucket", pa.int32()), ("runs", pa.int32()), ("size", pa.int32()), ("payload", pa.binary()), ("doc", pa.int64()), ("pieces", pa.binary())])
+RUN_SCHEMA = pa.schema([("bucket", pa.int32()), ("runs", pa.int32()), ("size", pa.int32()), ("payload", pa.binary()), ("doc", pa.int64()), ("at", pa.int64()), ("count", pa.int64())])
 
 
 def _compare_bucket(rows: pd.DataFrame) -> pd.DataFrame:
-    """Repeated stretches among all runs of one bucket."""
+    """Repeated stretches among all runs of one bucket, beside those known before."""
+    known = rows.loc[rows["payload"].isna(), ["doc", "at", "count"]].astype("int64")
+    rows = rows[rows["payload"].notna()]
+    if not len(rows):
+        return known
     columns: list[list[np.ndarray]] = [[], [], [], [], []]
-    for n, size, payload in zip(rows["runs"], rows["size"], rows["payload"]):
+    for n, size, payload in zip(rows["runs"].astype(int), rows["size"].astype(int), rows["payload"]):
         raw = pa.decompress(payload, decompressed_size=size, codec="zstd", asbytes=True)
         edges = np.cumsum([0, 8 * n, 4 * n, n, n])
-        for column, kind, a, b in zip(columns, ("<i8", "<u4", "u1", "u1", "u1"), edges, [*edges[1:], size]):
-            column.append(np.frombuffer(raw[a:b], dtype=kind))
+        for column, kind, a, b in zip(columns, ("<i8", "<i4", "u1", "u1", "u1"), edges, [*edges[1:], size]):
+            column.append(_from_planes(raw[a:b], kind))
         columns[0][-1] = np.cumsum(columns[0][-1])
     columns[4].append(np.zeros(PAD, dtype=np.uint8))
     doc, at, count, anchor, text = map(np.concatenate, columns)
     at, count = at.astype(np.int64), count.astype(np.int64)
     length = count + WINDOW - 1
     start = np.cumsum(length) - length
-    found = _found(doc, at, count, repeated_runs(text, start, count, start + anchor, doc))
-    return pd.DataFrame({"doc": pd.Series(found.keys(), dtype="int64"), "pieces": pd.Series(found.values(), dtype="object")})
+    found = _stretches(doc, at, count, repeated_runs(text, start, count, start + anchor, doc))
+    return pd.concat([known, pd.DataFrame(dict(zip(("doc", "at", "count"), found)))])
 
 
-def _cut(data: bytes, pieces: list[bytes]) -> tuple[int, int, bytes]:
+def _cut(data: bytes, pieces: list[dict[str, int]] | None) -> tuple[int, int, bytes]:
     """Bytes removed, number of removed stretches, and what is left."""
     if not pieces:
         return 0, 0, data
-    pairs = np.frombuffer(b"".join(pieces), dtype="<i8").reshape(-1, 2)
+    pairs = np.array([(piece["at"], piece["count"]) for piece in pieces])
     change = np.zeros(len(data) + 1, dtype=np.int64)
     np.add.at(change, pairs[:, 0], 1)
     np.add.at(change, pairs[:, 0] + pairs[:, 1] + WINDOW - 1, -1)
@@ -246,31 +268,34 @@ def _cut_documents(names: list[str], batches: Iterator[pa.RecordBatch]) -> Itera
         texts = [text.as_py().encode() for text in batch.column(1)]
         cuts = [_cut(data, pieces.as_py()) for data, pieces in zip(texts, batch.column(2))]
         removed, spans, kept = zip(*cuts) if cuts else ((), (), ())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(map(len, texts), pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())], names=names
-        )
+        numbers = [pa.array(column, pa.int64()) for column in (map(len, texts), removed, spans)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *numbers, pa.array(kept, pa.binary())], names=names)
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = ()) -> DataFrame:
     """Remove every byte covered by a 50-byte string that also starts in a document of smaller id.
 
     One row per input row: ``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
     stretches) and ``kept`` (the remaining bytes). Strings are judged on the input and never
     cross documents. Null, empty and short texts keep all their bytes; rows without an id take
     no part and stay whole. Repeated rows of one id do not remove each other (their texts must
-    be equal). ``id_col`` is a long; other columns are ignored.
+    be equal). ``id_col`` is a long. Of the other columns, those named in ``carry`` are appended.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(text_col, F.lit("")).alias("text"))
-    named = rows.where("doc IS NOT NULL")
+    row = F.struct(id_col, *carry).alias("row")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(text_col, F.lit("")).alias("text"), row)
+    named = rows.where("doc IS NOT NULL").select("doc", "text")
     total = named.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = max(1, total * 4 // BUCKET_BYTES)
-    dealt = materialise(named.mapInArrow(partial(_deal_runs, buckets), RUN_COLUMNS), "suffix_runs")
-    compared = (
-        dealt.where("bucket IS NOT NULL").select("bucket", "runs", "size", "payload")
-        .groupBy("bucket").applyInPandas(_compare_bucket, "doc long, pieces binary")
-    )
-    pieces = dealt.where("doc IS NOT NULL").select("doc", "pieces").union(compared)
-    found = pieces.groupBy("doc").agg(F.collect_list("pieces").alias("pieces"))
-    joined = rows.join(found, "doc", "left").select("doc", "text", "pieces")
-    columns = [id_col, "n_bytes", "n_removed", "n_spans", "kept"]
-    return joined.mapInArrow(partial(_cut_documents, columns), f"`{id_col}` long, n_bytes long, n_removed long, n_spans long, kept binary")
+    dealt = named.mapInArrow(partial(_deal_runs, buckets), RUN_COLUMNS)
+    pieces = dealt.groupBy("bucket").applyInPandas(_compare_bucket, "doc long, at long, count long")
+    found = pieces.groupBy("doc").agg(F.collect_list(F.struct("at", "count")).alias("pieces"))
+    joined = rows.join(found, "doc", "left").select("row", "text", "pieces")
+    columns = ["row", "n_bytes", "n_removed", "n_spans", "kept"]
+    kinds = f"row {joined.schema['row'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary"
+    return joined.mapInArrow(partial(_cut_documents, columns), kinds).select(f"row.{id_col}", *columns[1:], *[f"row.{name}" for name in carry])
+
+
+@F.pandas_udf("string")
+def whole_characters(kept: pd.Series) -> pd.Series:
+    """Text of the remaining bytes; a character that lost some of its bytes goes whole."""
+    return kept.str.decode("utf-8", errors="ignore")
