@@ -11,12 +11,26 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import byte_bpe, content_chunks, repeated_bytes, sharding, simhash, token_counts, vectors
+from gridcast.llm import (
+    byte_bpe,
+    contamination,
+    content_chunks,
+    repeated_bytes,
+    sharding,
+    simhash,
+    token_counts,
+    toxicity,
+    vectors,
+)
 
 PIECE_MODEL, BYTE_RANKS = "piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken"
 CONTEXT_TOKENS = 4096
 
 
+#: Four fifths of the documents, by a checksum of the id, may teach the toxicity model.
+HELD_OUT = "crc32(cast(cast(doc_id AS string) AS binary)) % 5 = 0"
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -47,16 +61,17 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count, digest of the token ids and digest of the decoded bytes of every document."""
-    tokens = byte_bpe.load_ranks(_tokenizer_file(BYTE_RANKS, tokenizer_dir))
-    encoded = byte_bpe.encode_texts(_table(spark, data_dir, "documents"), tokens)
-    return byte_bpe.decode_ids(encoded, tokens).select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+    return encoded_documents(_table(spark, data_dir, "documents"), tokenizer_dir).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
 
+def encoded_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``doc_id``, ``n_tokens``, the token ``ids`` and the bytes ``decoded`` from them."""
+    tokens = byte_bpe.load_ranks(_tokenizer_file(BYTE_RANKS, tokenizer_dir))
+    return byte_bpe.decode_ids(byte_bpe.encode_texts(docs, tokens), tokens).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate embeddings of equal label at cosine 0.93; one vector of each component is kept."""
     found = vectors.near_vectors(_table(spark, data_dir, "embeddings"), cosine=0.93)
@@ -79,3 +94,20 @@ def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that earlier documents have."""
     found = content_chunks.remove_repeated_chunks(_table(spark, data_dir, "documents"))
     return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learnt from four fifths of the labels.
+
+    The rest, chosen by a checksum of the id, is marked ``held_out`` for measuring accuracy.
+    """
+    docs = _table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(docs, _table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of a document and a benchmark item it holds at a similarity of 0.8 or more."""
+    return contamination.find_benchmark_copies(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
