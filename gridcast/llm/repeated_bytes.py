@@ -22,6 +22,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 WINDOW, GRAM = 50, 8
 GRAMS = WINDOW - GRAM + 1
@@ -295,7 +296,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return joined.mapInArrow(partial(_cut_documents, columns), kinds).select(f"row.{id_col}", *columns[1:], *[f"row.{name}" for name in carry])
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def whole_characters(kept: pd.Series) -> pd.Series:
     """Text of the remaining bytes; a character that lost some of its bytes goes whole."""
     return kept.str.decode("utf-8", errors="ignore")
