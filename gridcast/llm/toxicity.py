@@ -26,7 +26,7 @@ from gridcast.llm.tables import materialise
 FIT_DOCUMENTS = 20_000
 VOTERS, MIN_TOXIC_DOCUMENTS = 400, 3
 PATTERN_LENGTHS = (4, 5, 6)
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 18
 ROUNDS = 10
 #: Correlation within the classes from which two voters count as dependent.
 DEPENDENT = 0.3
