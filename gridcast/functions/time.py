@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # instant) or nothing (read as UTC).  Each text is matched against this shape
 # first and parsed with one format, so unreadable text costs no failed parses.
 INSTANT_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?$"
+    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 )
 INSTANT_FORMAT = "yyyy-MM-dd['T'][' ']HH:mm[:ss][.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S][XXX]"
 
@@ -31,8 +31,13 @@ def parse_instant(text: str | Column) -> Column:
     Blank text, date-only text and anything else unreadable give null.
     """
     t = F.trim(col_(text))
-    parsed = F.try_to_timestamp(t, F.lit(INSTANT_FORMAT)).cast("timestamp_ntz")
-    return F.when(t.rlike(INSTANT_PATTERN), parsed)
+    return F.when(t.rlike(INSTANT_PATTERN), zoned_timestamp(t).cast("timestamp_ntz"))
+
+
+def zoned_timestamp(text: Column) -> Column:
+    """Timestamp of trimmed instant text; offsets ``+01:00``, ``+0100`` and ``+01`` are the same."""
+    full = F.regexp_replace(text, r"(:\d{2}(?:\.\d+)?)([+-]\d{2})(?::?(\d{2}))?$", "$1$2:$3")
+    return F.try_to_timestamp(F.regexp_replace(full, r"([+-]\d{2}):$", "$1:00"), F.lit(INSTANT_FORMAT))
 
 
 def is_whole_hour(ts: str | Column) -> Column:
@@ -41,20 +46,6 @@ def is_whole_hour(ts: str | Column) -> Column:
     return (F.minute(t) == 0) & (F.extract(F.lit("SECOND"), t) == 0)
 
 
-def hours_between(start: str | Column, end: str | Column) -> Column:
-    """Whole hours from ``start`` to ``end``."""
-    return F.timestamp_diff("HOUR", col_(start), col_(end))
-
-
-def add_hours(ts: str | Column, hours: int) -> Column:
-    return col_(ts) + F.make_dt_interval(F.lit(0), F.lit(hours))
-
-
-def utc_midnight(day: str) -> Column:
-    """Literal zone-less timestamp for midnight UTC of ``day`` (``YYYY-MM-DD``)."""
-    return F.lit(day).cast("date").cast("timestamp_ntz")
-
-
 def ts_literal(value: str) -> Column:
     """Literal zone-less timestamp from ``YYYY-MM-DD[ HH:MM[:SS]]`` text."""
     return F.lit(value).cast("timestamp_ntz")

@@ -13,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcast.operators.dimensions import broadcast_if_small
-
 DEFAULT_LAGS = (1, 2, 3, 24, 48, 168)
 DEFAULT_ROLLING_WINDOWS = (24, 168)
 DEFAULT_DIFF_ORDERS = (1, 2)
@@ -47,13 +45,6 @@ def calendar_columns(ts: str = "ts") -> list[Column]:
     ]
 
 
-def area_holidays(areas: DataFrame, holiday_days: DataFrame) -> DataFrame:
-    """Distinct holiday days per area, through the area's country."""
-    countries = areas.select("area_code", "country_code").where(F.col("country_code").isNotNull())
-    days = holiday_days.select("country_code", "day").distinct()
-    return countries.join(broadcast_if_small(days), "country_code").select("area_code", "day").distinct()
-
-
 def holiday_dimension(holidays: DataFrame, key: str = "area_code") -> DataFrame:
     """Per (key, day) from each key's first to its last holiday: the holiday flag and
     whole days to the next and since the last holiday (both 0 on a holiday).
@@ -87,16 +78,16 @@ def holiday_features(df: DataFrame, holidays: DataFrame, ts: str = "ts", key: st
     key.  Dates inside a key's holiday span are looked up in
     :func:`holiday_dimension`; dates before the first holiday only have a
     next one, dates after the last only a previous one, and keys without
-    holidays get false and nulls.  Both lookups are small dimensions built
-    from the holiday table, joined after a size check.
+    holidays get false and nulls.  Keyed by country, both lookups hold a few
+    thousand days whatever the number of series.
     """
     dim = holiday_dimension(holidays, key).withColumnRenamed("day", "__day")
     bounds = holidays.select(key, "day").groupBy(key).agg(
         F.min("day").alias("__first"), F.max("day").alias("__last")
     )
     staged = df.withColumn("__day", F.to_date(ts))
-    staged = staged.join(broadcast_if_small(dim), [key, "__day"], "left")
-    staged = staged.join(broadcast_if_small(bounds), key, "left")
+    staged = staged.join(dim, [key, "__day"], "left")
+    staged = staged.join(bounds, key, "left")
     d = F.col("__day")
     to_next = F.coalesce(
         F.col("days_to_next_holiday"), F.when(d < F.col("__first"), F.datediff("__first", d).cast("bigint"))
@@ -119,7 +110,7 @@ def holiday_flag(df: DataFrame, holidays: DataFrame, ts: str = "ts", key: str =
     area without holidays get false.
     """
     flags = holidays.select(key, F.col("day").alias("__day")).distinct().withColumn("__h", F.lit(True))
-    out = df.withColumn("__day", F.to_date(ts)).join(broadcast_if_small(flags), [key, "__day"], "left")
+    out = df.withColumn("__day", F.to_date(ts)).join(flags, [key, "__day"], "left")
     return out.select(
         *[F.col(c) for c in df.columns], F.coalesce(F.col("__h"), F.lit(False)).alias("is_holiday")
     )

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.functions.time import INSTANT_PATTERN
+from gridcast.functions.time import INSTANT_PATTERN, zoned_timestamp
 
 # Features a scoring row must carry, in the model's order.
 MODEL_FEATURES = (
@@ -52,14 +52,20 @@ DEFAULT_RANGES = {
 OPTIONAL_KEYS = ("timestamp",)
 MAX_ROWS = 1000
 
+# Number words outside the JSON standard that from_json reads as numbers.
+NOT_JSON_NUMBERS = r"(?<=[:\[,]\s{0,9})[+-]?(NaN|Infinity|INF)(?=\s*[,}\]])"
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
-_ZONED = r"(Z|[+-]\d{2}:\d{2})$"
+_ZONED = r"(Z|:\d{2}(\.\d+)?[+-]\d{2}(:?\d{2})?)$"
 
 
 def parsed_body(body: str | Column = "body") -> Column:
     """The body as ``map<string, variant>``; null when it is not a JSON object."""
     c = F.col(body) if isinstance(body, str) else body
-    return F.from_json(c, "map<string,variant>")
+    # Spark's parsers stop at the end of the object.  Text behind it breaks at least one of an
+    # array and an object that the body is put into.
+    plain = F.regexp_replace(c, NOT_JSON_NUMBERS, "0")
+    whole = [F.try_parse_json(F.concat(F.lit(a), plain, F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"x":', "}"))]
+    return F.when(whole[0] & whole[1], F.from_json(c, "map<string,variant>"))
 
 
 def variant_number(v: Column) -> Column:
@@ -102,9 +108,7 @@ def row_errors(
             F.schema_of_variant(m["timestamp"]) == "STRING", F.try_variant_get(m["timestamp"], "$", "string")
         )
         ok = ts_text.isNotNull() & F.trim(ts_text).rlike(INSTANT_PATTERN) & F.trim(ts_text).rlike(_ZONED)
-        ok = ok & F.try_to_timestamp(F.trim(ts_text), F.lit(
-            "yyyy-MM-dd['T'][' ']HH:mm[:ss][.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S][XXX]"
-        )).isNotNull()
+        ok = ok & zoned_timestamp(F.trim(ts_text)).isNotNull()
         checks.append(F.when(F.map_contains_key(m, "timestamp") & ~ok, F.lit("bad_timestamp")))
     errors = F.concat(missing, extra, F.array_compact(F.array(*checks)))
     return F.array_sort(F.array_distinct(errors))

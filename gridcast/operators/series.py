@@ -33,18 +33,20 @@ def nan_to_null(c: str | Column) -> Column:
 
 
 def keep_by_precedence(
-    df: DataFrame, keys: Sequence[str], precedence: Sequence[Column]
+    df: DataFrame, keys: Sequence[str], precedence: Sequence[str | Column]
 ) -> DataFrame:
     """Keep one row per ``keys``: the one whose ``precedence`` tuple is largest.
 
     Tuples compare field by field and null sorts lowest.  Rows equal in every
     precedence field are exact repeats for our feeds, so any of them may win.
     The reduction is a single aggregation on ``keys`` with map-side partial
-    aggregation, never a per-key sort of the raw rows.
+    aggregation, never a per-key sort of the raw rows.  A column named in
+    ``precedence`` travels once.
     """
     payload = [c for c in df.columns if c not in keys]
-    order = [p.alias(f"__p{i}") for i, p in enumerate(precedence)]
-    winner = F.max(F.struct(*order, *[F.col(c) for c in payload])).alias("__w")
+    order = [F.col(p) if isinstance(p, str) else p.alias(f"__p{i}") for i, p in enumerate(precedence)]
+    rest = [F.col(c) for c in payload if c not in [p for p in precedence if isinstance(p, str)]]
+    winner = F.max(F.struct(*order, *rest)).alias("__w")
     return df.groupBy(*keys).agg(winner).select(
         *keys, *[F.col("__w")[c].alias(c) for c in payload]
     )
@@ -68,7 +70,7 @@ def current_prices(price_feed: DataFrame) -> DataFrame:
     return keep_by_precedence(
         rows,
         ["area_code", "delivery_start"],
-        [F.col("chunk_no"), F.col("published_at"), F.col("price_eur_mwh")],
+        ["chunk_no", "published_at", "price_eur_mwh"],
     ).select("area_code", "delivery_start", "price_eur_mwh", "chunk_no", "published_at")
 
 
@@ -107,7 +109,7 @@ def load_series(load_feed: DataFrame) -> DataFrame:
     return keep_by_precedence(
         rows.select("area_code", "ts", "load_mw", "published_at"),
         ["area_code", "ts"],
-        [F.col("published_at"), F.col("load_mw")],
+        ["published_at", "load_mw"],
     ).select("area_code", "ts", "load_mw")
 
 
@@ -123,7 +125,7 @@ def dedupe_generation(unit_generation: DataFrame) -> DataFrame:
     return keep_by_precedence(
         unit_generation,
         ["unit_id", "ts"],
-        [F.col("chunk_no"), F.col("published_at"), nan_to_null("generation_mw")],
+        ["chunk_no", "published_at", nan_to_null("generation_mw")],
     ).select(
         "unit_id", "ts", "area_code", "psr_type", "generation_mw", "chunk_no", "published_at"
     )

@@ -137,7 +137,7 @@ FROM rows
 , speed AS (
   SELECT l.area_code, h.ts, avg(h.wind_speed_100m) AS speed
   FROM history h JOIN locs l ON l.location = h.location
-  WHERE h.wind_speed_100m IS NOT NULL GROUP BY l.area_code, h.ts
+  GROUP BY l.area_code, h.ts
 ), pairs AS (
   SELECT coalesce(s.area_code, g.area_code) AS area_code, s.speed, g.wind_mw
   FROM speed s FULL OUTER JOIN gen g ON g.area_code = s.area_code AND g.ts = s.ts

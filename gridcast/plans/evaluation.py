@@ -14,7 +14,7 @@ from gridcast.functions.time import ts_literal
 from gridcast.operators import baselines, metrics, residuals
 from gridcast.operators import features as fx
 from gridcast.plans import market
-from gridcast.plans.features import area_holidays
+from gridcast.plans.features import COUNTRY, holiday_days, with_country
 from gridcast.session import use_utc
 
 KEYS = ["area_code"]
@@ -80,7 +80,7 @@ def scaled_error_metrics(spark: SparkSession, data_dir: str, period: int = SEASO
 
 def with_calendar(spark: SparkSession, data_dir: str, pred: DataFrame) -> DataFrame:
     """Prediction rows with the calendar columns of their hour."""
-    return fx.calendar_features(pred, area_holidays(spark, data_dir))
+    return fx.calendar_features(with_country(spark, data_dir, pred), holiday_days(spark, data_dir), key=COUNTRY).drop(COUNTRY)
 
 
 def residual_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

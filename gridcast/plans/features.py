@@ -8,7 +8,9 @@ table costs one shuffle of the hourly rows by area plus the weather join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.holidays import holiday_calendar_for_years
@@ -23,48 +25,61 @@ from gridcast.sources.tables import read_table
 
 KEYS = ["area_code"]
 TARGET = "price_eur_mwh"
+COUNTRY = "country_code"
 WEATHER_SLOTS = ("wx0", "wx1")
 WEATHER_COLUMNS = [f"{s}__{v}" for s in WEATHER_SLOTS for v in weather.WEATHER_VARIABLES]
-AVAILABILITY_COLUMNS = [f"{c}_lag1h" for c in sorted(fx.DEFAULT_COVARIATES)]
-LAG_COLUMNS = [f"lag_{p}h" for p in fx.DEFAULT_LAGS]
-ROLLING_COLUMNS = [f"rolling_{k}_{n}h" for n in fx.DEFAULT_ROLLING_WINDOWS for k in ("mean", "std")]
-DERIVATIVE_COLUMNS = [
-    f"{TARGET}_diff_{n}_w{w}" for n in fx.DEFAULT_DIFF_ORDERS for w in fx.DEFAULT_SMOOTH_WINDOWS
-]
-
-# Feature groups in canonical (table) order, with their columns.
-FEATURE_GROUPS: dict[str, list[str]] = {
-    "calendar": list(fx.CALENDAR_COLUMNS),
-    "availability_lag": AVAILABILITY_COLUMNS,
-    "weather": WEATHER_COLUMNS,
-    "lag": LAG_COLUMNS,
-    "rolling": ROLLING_COLUMNS,
-    "derivative": DERIVATIVE_COLUMNS,
-}
-
-COLUMN_SPECS: dict[str, dict[str, str]] = {
-    "area_code": {"role": "identifier", "group": "base"},
-    "ts": {"role": "identifier", "group": "base"},
-    TARGET: {"role": "target", "group": "base"},
-    "is_imputed": {"role": "meta", "group": "imputation"},
-    **{c: {"role": "feature", "group": g} for g, cols in FEATURE_GROUPS.items() for c in cols},
-}
-
-FEATURE_TABLE_COLUMNS = list(COLUMN_SPECS)
-
-# What the stored table is a function of; its hash marks stale tables.
-FEATURE_DEFINITION = {
-    "target": TARGET,
-    "resolution": "hourly",
-    "blocks": {
-        "calendar": list(fx.CALENDAR_COLUMNS),
-        "availability_lag": {c: 1 for c in sorted(fx.DEFAULT_COVARIATES)},
-        "weather": {"slots": list(WEATHER_SLOTS), "variables": list(weather.WEATHER_VARIABLES)},
-        "lag": list(fx.DEFAULT_LAGS),
-        "rolling": list(fx.DEFAULT_ROLLING_WINDOWS),
-        "derivative": {"orders": list(fx.DEFAULT_DIFF_ORDERS), "windows": list(fx.DEFAULT_SMOOTH_WINDOWS)},
-    },
-}
+BLOCKS = ("calendar", "availability_lag", "weather", "lag", "rolling", "derivative")
+
+
+@dataclass(frozen=True)
+class FeatureLayout:
+    """Which feature blocks a table has, and their periods and windows in rows."""
+
+    blocks: tuple[str, ...] = BLOCKS
+    covariates: tuple[str, ...] = tuple(sorted(fx.DEFAULT_COVARIATES))
+    lags: tuple[int, ...] = fx.DEFAULT_LAGS
+    rolling_windows: tuple[int, ...] = fx.DEFAULT_ROLLING_WINDOWS
+    diff_orders: tuple[int, ...] = fx.DEFAULT_DIFF_ORDERS
+    smooth_windows: tuple[int, ...] = fx.DEFAULT_SMOOTH_WINDOWS
+
+    def __post_init__(self):
+        unknown = [b for b in self.blocks if b not in BLOCKS]
+        if unknown:
+            raise ValueError(f"unknown feature blocks: {unknown}")
+
+    def groups(self) -> dict[str, list[str]]:
+        """Feature columns by group, in table order."""
+        columns = {
+            "calendar": list(fx.CALENDAR_COLUMNS),
+            "availability_lag": [f"{c}_lag1h" for c in self.covariates],
+            "weather": WEATHER_COLUMNS,
+            "lag": [f"lag_{p}h" for p in sorted(set(self.lags))],
+            "rolling": [f"rolling_{k}_{n}h" for n in self.rolling_windows for k in ("mean", "std")],
+            "derivative": [f"{TARGET}_diff_{n}_w{w}" for n in self.diff_orders for w in self.smooth_windows],
+        }
+        return {b: columns[b] for b in BLOCKS if b in self.blocks}
+
+    def column_specs(self) -> dict[str, dict[str, str]]:
+        """Role and group of every column of the table, in order."""
+        return {
+            "area_code": {"role": "identifier", "group": "base"},
+            "ts": {"role": "identifier", "group": "base"},
+            TARGET: {"role": "target", "group": "base"},
+            "is_imputed": {"role": "meta", "group": "imputation"},
+            **{c: {"role": "feature", "group": g} for g, cols in self.groups().items() for c in cols},
+        }
+
+    def definition(self) -> dict:
+        """What a stored table is a function of; its hash marks stale tables."""
+        return {"target": TARGET, "resolution": "hourly", "columns": self.groups()}
+
+    def look_back(self) -> int:
+        """Rows before a row that its price features read."""
+        smooth = max(self.diff_orders, default=0) + max(self.smooth_windows, default=0)
+        return max(1, *self.lags, *self.rolling_windows, smooth)
+
+
+DEFAULT_LAYOUT = FeatureLayout()
 
 DEFAULT_TRAIN_END = "2023-12-31"
 
@@ -72,10 +87,13 @@ DEFAULT_TRAIN_END = "2023-12-31"
 # ------------------------------------------------------------------ inputs
 
 
-def area_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
-    areas = read_table(spark, data_dir, "areas", ["area_code", "country_code"])
-    days = read_table(spark, data_dir, "holiday_days", ["country_code", "day"])
-    return fx.area_holidays(areas, days)
+def holiday_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "holiday_days", [COUNTRY, "day"])
+
+
+def with_country(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
+    """Rows with the country of their area, whose holidays apply to them."""
+    return rows.join(read_table(spark, data_dir, "areas", ["area_code", COUNTRY]), "area_code", "left")
 
 
 def weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,67 +115,77 @@ def weather_by_area(responses: DataFrame) -> DataFrame:
 
 
 def build_features(
-    clean: DataFrame, holidays: DataFrame, weather_wide: DataFrame, include_current: bool = True
+    clean: DataFrame,
+    holidays: DataFrame,
+    weather_wide: DataFrame | None,
+    include_current: bool = True,
+    layout: FeatureLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
-    """The full feature table from the cleaned hourly table, columns declared.
+    """The feature table of ``layout`` from the cleaned hourly table, columns declared.
 
+    ``clean`` has each row's ``country_code``, by which ``holidays`` apply.
+    ``weather_wide`` is needed only for the weather block.
     ``include_current=False`` ends rolling windows one row before the
     current one, so no feature contains the value being predicted.
     """
     w = fx.series_window(KEYS, "ts")
-    with_weather = clean.join(weather_wide, ["area_code", "ts"], "left")
-    with_days = fx.holiday_features(with_weather, holidays)
-    smooth = {win: f"__s{win}" for win in fx.DEFAULT_SMOOTH_WINDOWS}
-    staged = with_days.select(
-        "*", *[F.avg(TARGET).over(w.rowsBetween(1 - win, 0)).alias(smooth[win]) for win in smooth]
-    )
-    covariates = sorted(fx.DEFAULT_COVARIATES)
-    table = staged.select(
-        "area_code",
-        "ts",
-        TARGET,
-        "is_imputed",
-        *fx.calendar_columns("ts"),
-        "is_holiday",
-        ((F.weekday("ts") < 5) & ~F.col("is_holiday")).alias("is_workday"),
-        "days_to_next_holiday",
-        "days_since_last_holiday",
-        *[F.lag(c, 1).over(w).alias(f"{c}_lag1h") for c in covariates],
-        *[F.col(c) for c in WEATHER_COLUMNS],
-        *fx.lag_columns(TARGET, KEYS, "ts", fx.DEFAULT_LAGS),
-        *fx.rolling_columns(TARGET, KEYS, "ts", fx.DEFAULT_ROLLING_WINDOWS, include_current),
-        *[
+    rows = clean
+    if "weather" in layout.blocks:
+        rows = rows.join(weather_wide, ["area_code", "ts"], "left")
+    if "calendar" in layout.blocks:
+        rows = fx.holiday_features(rows, holidays, key=COUNTRY)
+    smooth = {win: f"__s{win}" for win in layout.smooth_windows}
+    staged = rows.select("*", *[F.avg(TARGET).over(w.rowsBetween(1 - win, 0)).alias(smooth[win]) for win in smooth])
+    columns = {
+        "calendar": lambda: [
+            *fx.calendar_columns("ts"),
+            "is_holiday",
+            ((F.weekday("ts") < 5) & ~F.col("is_holiday")).alias("is_workday"),
+            "days_to_next_holiday",
+            "days_since_last_holiday",
+        ],
+        "availability_lag": lambda: [F.lag(c, 1).over(w).alias(f"{c}_lag1h") for c in layout.covariates],
+        "weather": lambda: WEATHER_COLUMNS,
+        "lag": lambda: fx.lag_columns(TARGET, KEYS, "ts", layout.lags),
+        "rolling": lambda: fx.rolling_columns(TARGET, KEYS, "ts", layout.rolling_windows, include_current),
+        "derivative": lambda: [
             (F.col(smooth[win]) - F.lag(smooth[win], n).over(w)).alias(f"{TARGET}_diff_{n}_w{win}")
-            for n in fx.DEFAULT_DIFF_ORDERS
-            for win in fx.DEFAULT_SMOOTH_WINDOWS
+            for n in layout.diff_orders
+            for win in layout.smooth_windows
         ],
-    )
-    return feature_store.declare(table, COLUMN_SPECS)
+    }
+    table = staged.select("area_code", "ts", TARGET, "is_imputed", *[c for block in layout.groups() for c in columns[block]()])
+    return feature_store.declare(table, layout.column_specs())
 
 
-def feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_frame(spark: SparkSession, data_dir: str, layout: FeatureLayout = DEFAULT_LAYOUT) -> DataFrame:
     """The feature table of the landed data, as a lazy frame (nothing stored)."""
     spark = use_utc(spark)
-    clean = market.clean_market_table(spark, data_dir)
-    return build_features(clean, area_holidays(spark, data_dir), weather_by_area(weather_responses(spark, data_dir)))
+    clean = with_country(spark, data_dir, market.clean_market_table(spark, data_dir))
+    wide = weather_by_area(weather_responses(spark, data_dir)) if "weather" in layout.blocks else None
+    return build_features(clean, holiday_days(spark, data_dir), wide, layout=layout)
 
 
-def store_feature_table(df: DataFrame, out: str, train_end: str = DEFAULT_TRAIN_END) -> DataFrame:
+def store_feature_table(
+    df: DataFrame, out: str, train_end: str = DEFAULT_TRAIN_END, layout: FeatureLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Write the table (partitioned by area) and its manifest, then the reference snapshot."""
-    feature_store.write_feature_table(df, f"{out}/features", FEATURE_DEFINITION)
-    stored = feature_store.read_feature_table(df.sparkSession, f"{out}/features", FEATURE_DEFINITION)
+    feature_store.write_feature_table(df, f"{out}/features", layout.definition())
+    stored = feature_store.read_feature_table(df.sparkSession, f"{out}/features", layout.definition())
     write_table(snapshot_rows(stored, train_end), f"{out}/reference_snapshot", KEYS)
     return stored
 
 
-def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build and store the full feature table once per area; returns the stored table.
+def build_feature_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, layout: FeatureLayout = DEFAULT_LAYOUT
+) -> DataFrame:
+    """Build and store the feature table of ``layout`` once per area; returns the stored table.
 
     Refuses an empty result or undeclared columns; writes the manifest last
     and the reference snapshot after it.
     """
     out = out_dir or new_output_dir(spark, "feature_table")
-    return store_feature_table(feature_frame(spark, data_dir), out)
+    return store_feature_table(feature_frame(spark, data_dir, layout), out, layout=layout)
 
 
 def read_feature_table(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -166,7 +194,7 @@ def read_feature_table(spark: SparkSession, data_dir: str, table_dir: str | None
         out = new_output_dir(spark, "feature_table")
         build_feature_table(spark, data_dir, out)
         table_dir = f"{out}/features"
-    return feature_store.read_feature_table(spark, table_dir, FEATURE_DEFINITION)
+    return feature_store.read_feature_table(spark, table_dir, DEFAULT_LAYOUT.definition())
 
 
 def snapshot_rows(features: DataFrame, train_end: str = DEFAULT_TRAIN_END) -> DataFrame:
@@ -186,59 +214,79 @@ def reference_snapshot(
 # ------------------------------------------------------------ refresh
 
 
-def _inputs_before(spark: SparkSession, data_dir: str, cut: str) -> tuple[DataFrame, ...]:
-    c = ts_literal(cut)
-    price = read_table(spark, data_dir, "price_feed").where(F.col("delivery_start") < c)
-    load = read_table(spark, data_dir, "load_feed")
-    load = load.where(parse_instant("period_start").isNull() | (parse_instant("period_start") < c))
-    gen = read_table(spark, data_dir, "unit_generation").where(F.col("ts") < c)
-    return price, load, gen
+def _feature_inputs(spark: SparkSession, data_dir: str, start: str | None, end: str | None) -> tuple[DataFrame, DataFrame]:
+    """Cleaned rows and wide weather made only of feed rows from ``start`` to before ``end``."""
+
+    def within(hour: Column) -> Column:
+        after = F.lit(True) if start is None else hour >= ts_literal(start)
+        return after if end is None else after & (hour < ts_literal(end))
+
+    price = read_table(spark, data_dir, "price_feed").where(within(F.col("delivery_start")))
+    load = read_table(spark, data_dir, "load_feed").where(within(parse_instant("period_start")))
+    gen = read_table(spark, data_dir, "unit_generation").where(within(F.col("ts")))
+    clean = market.drop_incomplete(market.fill_market_grid(market_series(price, load, gen)))
+    responses = weather_responses(spark, data_dir)
+    rows, _ = weather.parse_weather_responses(responses)
+    history = weather.latest_weather(rows.where(within(F.col("ts"))))
+    wide = weather.weather_wide(history, weather.location_areas(responses), WEATHER_SLOTS)
+    return with_country(spark, data_dir, clean), wide
 
 
 def features_before(spark: SparkSession, data_dir: str, cut: str) -> DataFrame:
     """Feature table built only from feed rows whose hour lies before ``cut``."""
-    spark = use_utc(spark)
-    price, load, gen = _inputs_before(spark, data_dir, cut)
-    clean = market.drop_incomplete(market.fill_market_grid(market_series(price, load, gen)))
-    rows, _ = weather.parse_weather_responses(weather_responses(spark, data_dir))
-    history = weather.latest_weather(rows.where(F.col("ts") < ts_literal(cut)))
-    wide = weather.weather_wide(history, weather.location_areas(weather_responses(spark, data_dir)), WEATHER_SLOTS)
-    return build_features(clean, area_holidays(spark, data_dir), wide)
+    clean, wide = _feature_inputs(use_utc(spark), data_dir, None, cut)
+    return build_features(clean, holiday_days(spark, data_dir), wide)
 
 
-def refresh_features(
-    stored: DataFrame, rebuilt: DataFrame, cut: str, max_gap_periods: int = 2
-) -> DataFrame:
-    """Splice newly arrived hours into a stored table built from data before ``cut``.
+def last_complete_hours(stored: DataFrame) -> DataFrame:
+    """Per area the last stored hour that was not filled.
 
-    Features only look back, and the cleaned table can change only within
-    ``max_gap_periods + 1`` hours before the cut (a short run at the old end
-    that new data lengthens), so stored rows before that margin are kept as
-    they are and later rows are taken from the rebuilt frame.  The result
-    equals a full rebuild and a second refresh changes nothing.
+    New data cannot change anything up to it: later hours may belong to an
+    outage whose end, and so whose length, the stored table did not know.
     """
-    margin = F.make_dt_interval(F.lit(0), F.lit(max_gap_periods + 1))
-    keep_before = ts_literal(cut) - margin
-    kept = stored.where(F.col("ts") < keep_before)
-    fresh = rebuilt.where(F.col("ts") >= keep_before)
-    return kept.unionByName(fresh)
+    return stored.where(~F.col("is_imputed")).groupBy("area_code").agg(F.max("ts").alias("edge"))
+
+
+def refreshed_rows(spark: SparkSession, data_dir: str, stored: DataFrame, edges: DataFrame) -> DataFrame:
+    """Feature rows after each area's edge, from the feeds since the earliest edge.
+
+    The stored prices before the edge give the price features their look-back.
+    """
+    first = edges.agg(F.min("edge")).first()[0]
+    clean, wide = _feature_inputs(spark, data_dir, None if first is None else str(first), None)
+    recent = clean.join(edges, "area_code", "left").where(F.col("edge").isNull() | (F.col("ts") >= F.col("edge")))
+    newest_first = Window.partitionBy("area_code").orderBy(F.col("ts").desc())
+    before = stored.select("area_code", "ts", TARGET, "is_imputed").join(edges, "area_code").where("ts < edge")
+    before = before.withColumn("__age", F.row_number().over(newest_first)).where(F.col("__age") <= DEFAULT_LAYOUT.look_back()).drop("__age")
+    rows = recent.unionByName(before, allowMissingColumns=True)
+    built = build_features(rows.drop("edge"), holiday_days(spark, data_dir), wide)
+    fresh = built.join(edges, "area_code", "left").where(F.col("edge").isNull() | (F.col("ts") > F.col("edge")))
+    return feature_store.declare(fresh.select(*built.columns), DEFAULT_LAYOUT.column_specs())
+
+
+def refresh_stored_table(spark: SparkSession, data_dir: str, table_dir: str, new_dir: str) -> DataFrame:
+    """Version ``new_dir`` of the stored table at ``table_dir``, up to date with the feeds.
+
+    Only rows after each area's last complete hour are computed and written;
+    earlier ones stay in the old version's files, which the new manifest
+    names.  The result equals a rebuild, and refreshing again changes nothing.
+    """
+    spark = use_utc(spark)
+    definition = DEFAULT_LAYOUT.definition()
+    stored = feature_store.read_feature_table(spark, table_dir, definition)
+    edges = write_and_read(last_complete_hours(stored), f"{new_dir}/kept_until")
+    fresh = refreshed_rows(spark, data_dir, stored, edges)
+    feature_store.write_feature_table(fresh, new_dir, definition, base=table_dir)
+    return feature_store.read_feature_table(spark, new_dir, definition)
 
 
 def refresh_feature_table(
     spark: SparkSession, data_dir: str, cut: str = "2024-06-01", out_dir: str | None = None
 ) -> DataFrame:
-    """Bring a feature table built before ``cut`` up to date with the full feeds.
-
-    The table built from rows before the cut is stored first; the refresh
-    writes the merged rows as a new version beside it with a new manifest.
-    """
+    """Bring a feature table built before ``cut`` up to date with the full feeds."""
     out = out_dir or new_output_dir(spark, "refresh_feature_table")
-    before = features_before(spark, data_dir, cut)
-    feature_store.write_feature_table(before, f"{out}/v1", FEATURE_DEFINITION)
-    stored = feature_store.read_feature_table(spark, f"{out}/v1", FEATURE_DEFINITION)
-    merged = refresh_features(stored, feature_frame(spark, data_dir), cut)
-    feature_store.write_feature_table(feature_store.declare(merged, COLUMN_SPECS), f"{out}/v2", FEATURE_DEFINITION)
-    current = feature_store.read_feature_table(spark, f"{out}/v2", FEATURE_DEFINITION)
+    feature_store.write_feature_table(features_before(spark, data_dir, cut), f"{out}/v1", DEFAULT_LAYOUT.definition())
+    current = refresh_stored_table(spark, data_dir, f"{out}/v1", f"{out}/v2")
     return current.select("area_code", "ts", TARGET, "lag_168h", "rolling_mean_168h")
 
 
@@ -252,7 +300,7 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour, weekday, month, ISO week, holiday and workday columns of the cleaned table."""
     clean = _clean(spark, data_dir).select("area_code", "ts")
-    out = fx.calendar_features(clean, area_holidays(spark, data_dir))
+    out = fx.calendar_features(with_country(spark, data_dir, clean), holiday_days(spark, data_dir), key=COUNTRY)
     return out.select(
         "area_code", "ts", "hour", "day_of_week", "month", "week_of_year", "is_holiday", "is_workday"
     )
@@ -261,13 +309,13 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def holiday_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rows flagged when their UTC date is a holiday of the area's country."""
     clean = _clean(spark, data_dir).select("area_code", "ts")
-    return fx.holiday_flag(clean, area_holidays(spark, data_dir)).select("area_code", "ts", "is_holiday")
+    return fx.holiday_flag(with_country(spark, data_dir, clean), holiday_days(spark, data_dir), key=COUNTRY).select("area_code", "ts", "is_holiday")
 
 
 def holiday_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole days to the next and since the last holiday for each hourly row."""
     clean = _clean(spark, data_dir).select("area_code", "ts")
-    return fx.holiday_proximity(clean, area_holidays(spark, data_dir)).select(
+    return fx.holiday_proximity(with_country(spark, data_dir, clean), holiday_days(spark, data_dir), key=COUNTRY).select(
         "area_code", "ts", "days_to_next_holiday", "days_since_last_holiday"
     )
 
@@ -307,7 +355,7 @@ def join_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     wide = weather_by_area(weather_responses(spark, data_dir))
     joined = clean.join(wide, ["area_code", "ts"], "left").select("area_code", "ts", *WEATHER_COLUMNS)
     out = out_dir or new_output_dir(spark, "join_weather")
-    stored = write_and_read(joined, f"{out}/joined", KEYS)
+    stored = write_and_read(joined.repartition(*KEYS), f"{out}/joined", KEYS)
     write_table(weather_gap_report(stored), f"{out}/rows_without_weather")
     return stored
 
@@ -374,7 +422,7 @@ def covariate_correlation(
     ``likely_misaligned`` flags an undefined or weak correlation.
     """
     responses = weather_responses(spark, data_dir)
-    history = weather_history_from(responses).where(F.col("wind_speed_100m").isNotNull())
+    history = weather_history_from(responses)
     speed = history.join(weather.location_areas(responses).drop("slot"), "location").groupBy(
         "area_code", "ts"
     ).agg(F.avg("wind_speed_100m").alias("speed"))

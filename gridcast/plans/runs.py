@@ -12,7 +12,7 @@ from gridcast.operators import baselines, metrics, provenance, residuals
 from gridcast.plans import evaluation, features, training
 from gridcast.session import new_output_dir, output_root, use_utc
 from gridcast.sources import results
-from gridcast.sources.store import write_table
+from gridcast.sources.store import write_and_read, write_table
 from gridcast.sources.tables import read_table
 
 KEYS = ["area_code"]
@@ -88,7 +88,7 @@ def write_run_results(
         prov = part if prov is None else prov.unionByName(part)
     results.record(results.provenance_table(root), prov, batch)
     series.unpersist()
-    stored = results.run_rows(spark, results.results_table(root), run_id)
+    stored = results.run_rows(spark, results.results_table(root), run_id, batch)
     return stored.select("run_id", "split", "area_code", "metric", "value")
 
 
@@ -129,9 +129,15 @@ def compare_runs(
 
 
 def evaluate_forecast(
-    spark: SparkSession, data_dir: str, split: str = "val", out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    split: str = "val",
+    out_dir: str | None = None,
+    model_path: str | None = None,
 ) -> DataFrame:
-    """Score a split with the saved regressor, compute metrics and residual breakdowns, store them.
+    """Score a split with a saved regressor, compute metrics and residual breakdowns, store them.
+
+    Without a ``model_path`` the regressor is fitted and saved first.
 
     Writes metrics (long form, keyed by split), the category, quantile and
     direction breakdowns and the residual band under the run's folder and
@@ -139,7 +145,7 @@ def evaluate_forecast(
     """
     spark = use_utc(spark)
     out = out_dir or new_output_dir(spark, "evaluate_forecast")
-    model, rows = training.fitted_model(spark, data_dir, out)
+    model, rows = training.fitted_model(spark, data_dir, out, model_path)
     if model is None:
         raise training.EmptyTrainingData("no model to evaluate: the feature table has no training row")
     pred = training.predictions(model, rows, split)
@@ -168,8 +174,7 @@ def train_forecaster(spark: SparkSession, data_dir: str, out_dir: str | None = N
     spark = use_utc(spark)
     out = out_dir or new_output_dir(spark, "train_forecaster")
     stored = features.build_feature_table(spark, data_dir, f"{out}/feature_table")
-    rows = training.training_rows(stored)
-    rows.persist()
+    rows = write_and_read(training.training_rows(stored), f"{out}/training_rows")
     feats = [c for c in rows.columns if c not in ("area_code", "ts", "split", TARGET)]
     try:
         model = training.fit_on(rows, feats)
@@ -177,7 +182,7 @@ def train_forecaster(spark: SparkSession, data_dir: str, out_dir: str | None = N
     except training.EmptyTrainingData:
         model = None
     gbt = training.predictions(model, rows, "val")
-    naive = evaluation.naive_forecasts(spark, data_dir)
+    naive = write_and_read(evaluation.naive_forecasts(spark, data_dir), f"{out}/naive_forecasts")
     preds = {
         "gbt": gbt,
         "persistence": naive.select("area_code", "ts", "actual", F.col("persistence").alias("prediction")),
@@ -195,5 +200,4 @@ def train_forecaster(spark: SparkSession, data_dir: str, out_dir: str | None = N
     mapping = spark.createDataFrame(list(run_ids.items()), "model string, run_id string")
     out_df = comparison.join(mapping, "model").select("model", "run_id", "rows", "mae", "rmse")
     write_table(out_df, f"{out}/comparison")
-    rows.unpersist()
     return spark.read.parquet(f"{out}/comparison")

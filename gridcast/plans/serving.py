@@ -38,27 +38,32 @@ def rejected_rows(validated: DataFrame) -> DataFrame:
 
 
 def score_requests(
-    model: PipelineModel, requests: DataFrame, out: str
+    model: PipelineModel | None, requests: DataFrame, out: str
 ) -> DataFrame:
-    """Validate and score ``requests``; rejected rows go to ``out/rejected`` with their errors."""
+    """Validate and score ``requests``; rejected rows go to ``out/rejected`` with their errors.
+
+    They are written first, so a missing model does not lose them.
+    """
     validated = scoring.validate_feature_rows(requests)
     validated.persist()
     try:
         write_table(rejected_rows(validated), f"{out}/rejected")
+        if model is None:
+            raise training.EmptyTrainingData("no model to score with: the feature table has no training row")
         write_table(score_validated(model, validated), f"{out}/scored")
     finally:
         validated.unpersist()
     return validated.sparkSession.read.parquet(f"{out}/scored")
 
 
-def score_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_batch(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Validate scoring rows, order their features as the model expects, predict each valid row.
 
-    The model is the regressor fitted on the feature table (saved, then
-    reloaded, so scores come from the stored model).
+    Scores come from the saved model at ``model_path``; without one, the
+    regressor is fitted on the feature table, saved and reloaded.
     """
     out = out_dir or new_output_dir(use_utc(spark), "score_batch")
-    model, _ = training.fitted_model(spark, data_dir, out)
-    if model is None:
-        raise training.EmptyTrainingData("no model to score with: the feature table has no training row")
+    model = models.load_model(model_path) if model_path else training.fitted_model(spark, data_dir, out)[0]
     return score_requests(model, scoring_requests(spark, data_dir), out)

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from gridcast.operators import models, selection
 from gridcast.plans import evaluation, features
 from gridcast.session import new_output_dir, use_utc
+from gridcast.sources import feature_store
+from gridcast.sources.store import write_and_read
 
 KEYS = ["area_code"]
 TARGET = "price_eur_mwh"
@@ -36,14 +38,22 @@ def selected_features(
 
 
 def select_features(
-    spark: SparkSession, data_dir: str, groups=DEFAULT_GROUPS, columns=DEFAULT_COLUMNS
+    spark: SparkSession,
+    data_dir: str,
+    groups=DEFAULT_GROUPS,
+    columns=DEFAULT_COLUMNS,
+    table_dir: str | None = None,
 ) -> DataFrame:
     """The ordered feature columns a run trains on, with their position and group.
 
-    Resolved from the declared metadata of the feature table's columns; the
-    order is the table's, whatever the request order.
+    Resolved from the column metadata of the stored table at ``table_dir``, or
+    of the table that the landed feeds give; the order is the table's, whatever
+    the request order.
     """
-    table = features.feature_frame(spark, data_dir)
+    if table_dir is None:
+        table = features.feature_frame(spark, data_dir)
+    else:
+        table = feature_store.read_feature_table(spark, table_dir)
     groups_of = selection.feature_groups(table)
     chosen = selection.resolve_selection(groups_of, groups, columns)
     rows = [(c, i + 1, groups_of[c]) for i, c in enumerate(chosen)]
@@ -56,7 +66,7 @@ def drop_selected_nulls(
     """Feature rows whose target and selected features are all known; fails when none remain."""
     table = features.feature_frame(spark, data_dir)
     kept = selection.drop_selected_nulls(table, selected_features(table, groups, columns), TARGET)
-    out = kept.select("area_code", "ts", TARGET)
+    out = write_and_read(kept.select("area_code", "ts", TARGET), f"{new_output_dir(spark, 'drop_selected_nulls')}/rows")
     if out.isEmpty():
         raise selection.SelectionError("no feature row has every selected column")
     return out
@@ -122,15 +132,17 @@ def predictions(model, rows: DataFrame, split: str = "val") -> DataFrame:
     )
 
 
-def fitted_model(spark: SparkSession, data_dir: str, out: str, **params):
-    """Fit the regressor on the training split and save it under ``out/model``.
+def fitted_model(spark: SparkSession, data_dir: str, out: str, model_path: str | None = None, **params):
+    """The saved model at ``model_path``, or one fitted on the training split and saved under ``out``.
 
     The saved pipeline's assembler stage carries the ordered feature names;
-    they are also written as JSON beside it.  Returns ``(model, rows)``; the
-    model is None, with a warning, when there is no training row to fit on.
+    they are also written as JSON beside it.  Returns ``(model, rows)`` with
+    the selected rows of all splits, stored under ``out``; the model is None,
+    with a warning, when there is no training row to fit on.
     """
-    rows = training_rows(features.feature_frame(spark, data_dir))
-    rows.persist()
+    rows = write_and_read(training_rows(features.feature_frame(spark, data_dir)), f"{out}/training_rows")
+    if model_path is not None:
+        return models.load_model(model_path), rows
     feats = [c for c in rows.columns if c not in ("area_code", "ts", "split", TARGET)]
     try:
         model = fit_on(rows, feats, **params)
@@ -151,21 +163,24 @@ def fit_regressor(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return predictions(model, rows, "val")
 
 
-def feature_importances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The fitted regressor's feature importances, highest first."""
+def feature_importances(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """The feature importances of the saved or a newly fitted regressor, highest first."""
     out = out_dir or new_output_dir(use_utc(spark), "fit_regressor")
-    model, _ = fitted_model(spark, data_dir, out)
+    model = models.load_model(model_path) if model_path else fitted_model(spark, data_dir, out)[0]
     if model is None:
         return spark.createDataFrame([], "feature string, importance double, rank int")
     return models.feature_importances(spark, model)
 
 
-def model_input(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def model_input(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Test rows projected onto exactly the saved model's features, in its order."""
     out = out_dir or new_output_dir(use_utc(spark), "fit_regressor")
-    model, _ = fitted_model(spark, data_dir, out)
-    rows = training_rows(features.feature_frame(spark, data_dir))
-    configured = selected_features(features.feature_frame(spark, data_dir))
+    model, rows = fitted_model(spark, data_dir, out, model_path)
+    configured = [c for c in rows.columns if c not in ("area_code", "ts", "split", TARGET)]
     feats = (models.model_features(model) if model is not None else []) or configured
     missing = [c for c in feats if c not in rows.columns]
     if missing:
@@ -186,7 +201,7 @@ def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = out_dir or new_output_dir(use_utc(spark), "compare_models")
     model, rows = fitted_model(spark, data_dir, out)
     gbt = predictions(model, rows, "val")
-    naive = evaluation.naive_forecasts(spark, data_dir)
+    naive = write_and_read(evaluation.naive_forecasts(spark, data_dir), f"{out}/naive_forecasts")
     persistence = naive.select("area_code", "ts", "actual", F.col("persistence").alias("prediction"))
     seasonal = naive.select("area_code", "ts", "actual", F.col("seasonal_naive").alias("prediction"))
     return (
@@ -200,42 +215,31 @@ def tune_regressor(
     spark: SparkSession,
     data_dir: str,
     depths=(4, 6),
-    step_sizes=(0.1,),
+    step_sizes=(0.05, 0.2),
     tree_counts=(20, 40),
     out_dir: str | None = None,
 ) -> DataFrame:
     """Search tree depth, learning rate and tree count by validation MAE; keep the best model.
 
-    Returns one row per candidate with its validation MAE and ``best``; the
-    best model is saved under ``out/best_model``.
+    One fit per depth and learning rate gives the error of every tree count,
+    as boosting only adds trees.  Returns one row per candidate with its
+    validation MAE and ``best``; the best model is saved under ``out/best_model``.
     """
     out = out_dir or new_output_dir(use_utc(spark), "tune_regressor")
-    rows = training_rows(features.feature_frame(spark, data_dir))
-    rows.persist()
+    rows = write_and_read(training_rows(features.feature_frame(spark, data_dir)), f"{out}/training_rows")
     feats = [c for c in rows.columns if c not in ("area_code", "ts", "split", TARGET)]
+    val = rows.where(F.col("split") == "val")
     results = []
-    best = None
-    has_rows = not rows.where(F.col("split") == "train").isEmpty()
-    for depth in depths:
-        for step in step_sizes:
-            for trees in tree_counts:
-                if not has_rows:
-                    continue
-                model = fit_on(rows, feats, maxDepth=depth, stepSize=step, maxIter=trees)
-                pred = predictions(model, rows, "val")
-                mae = pred.agg(F.avg(F.abs(F.col("actual") - F.col("prediction")))).first()[0]
-                results.append((depth, float(step), trees, mae))
-                if mae is not None and (best is None or mae < best[0]):
-                    best = (mae, model, (depth, step, trees))
+    if not rows.where(F.col("split") == "train").isEmpty():
+        known = not val.isEmpty()
+        for depth in depths:
+            for step in step_sizes:
+                model = fit_on(rows, feats, maxDepth=depth, stepSize=step, maxIter=max(tree_counts))
+                errors = models.errors_by_tree_count(model, val, TARGET) if known else None
+                results += [(depth, float(step), n, errors[n - 1] if errors else None) for n in tree_counts]
+    best = min((r for r in results if r[3] is not None), key=lambda r: r[3], default=None)
     if best is not None:
-        models.save_model(best[1], f"{out}/best_model")
-    rows.unpersist()
-    schema = "max_depth int, step_size double, max_iter int, val_mae double"
-    table = spark.createDataFrame(results, schema)
-    best_key = best[2] if best else (None, None, None)
-    return table.withColumn(
-        "best",
-        (F.col("max_depth") == F.lit(best_key[0]))
-        & (F.col("step_size") == F.lit(best_key[1]))
-        & (F.col("max_iter") == F.lit(best_key[2])),
+        models.save_model(fit_on(rows, feats, maxDepth=best[0], stepSize=best[1], maxIter=best[2]), f"{out}/best_model")
+    return spark.createDataFrame(
+        [(*r, r == best) for r in results], "max_depth int, step_size double, max_iter int, val_mae double, best boolean"
     )

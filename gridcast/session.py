@@ -45,15 +45,3 @@ def output_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; runs never overwrite each other."""
     return f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, setting one below the output root if unset."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or f"{output_root(spark)}/_checkpoints"
-    sc.setCheckpointDir(target)
-    return sc.getCheckpointDir()

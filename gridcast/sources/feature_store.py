@@ -1,9 +1,10 @@
 """Stored feature tables: data partitioned by series key, column metadata and a manifest.
 
 A stored table is a folder with ``data/`` (Parquet, partitioned by the
-series key) and ``_manifest/`` (one JSON record written last: row and column
-counts, every column's metadata and the definition hash).  The manifest is
-the commit marker: a table without one is incomplete and is refused.
+series key) and ``_manifest/`` (one JSON record written last: rows per series,
+schema, every column's metadata and the definition hash).  The manifest is
+the commit marker: a table without one is incomplete and is refused, and so
+is one whose series no longer have the rows it names.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridcast.sources.store import write_table
 
@@ -63,6 +65,7 @@ def write_feature_table(
     path: str,
     definition: Mapping,
     partition_by: Sequence[str] = ("area_code",),
+    base: str | None = None,
 ) -> dict:
     """Store ``df`` with its column metadata; the manifest is written last.
 
@@ -70,6 +73,10 @@ def write_feature_table(
     empty result after it: the data is computed once, and without a
     manifest the written folder is never opened as a table.  Returns the
     manifest.
+
+    With ``base``, the table continues the stored table there: it has that
+    table's rows up to the times in ``kept_until`` (``area_code``, ``edge``),
+    stored beside the data, and may itself be empty.
     """
     missing = undeclared_columns(df)
     if missing:
@@ -77,11 +84,14 @@ def write_feature_table(
     spark = df.sparkSession
     write_table(df, f"{path}/data", partition_by)
     stored = spark.read.schema(df.schema).parquet(f"{path}/data")
-    rows = stored.count()
-    if rows == 0:
+    parts = _part_rows(stored, partition_by)
+    if not parts and base is None:
         raise FeatureTableError("refusing to store an empty feature table")
     manifest = {
-        "rows": rows,
+        "rows": sum(n for _, n in parts),
+        "part_rows": parts,
+        "base": base,
+        "schema": df.schema.jsonValue(),
         "columns": len(df.columns),
         "column_order": list(df.columns),
         "column_specs": column_specs(df),
@@ -92,6 +102,12 @@ def write_feature_table(
     return manifest
 
 
+def _part_rows(data: DataFrame, partition_by: Sequence[str]) -> list[list]:
+    """Row count of each stored series, in a fixed order."""
+    counts = data.groupBy(*partition_by).count().collect()
+    return sorted([[*map(str, r[:-1])], r[-1]] for r in counts)
+
+
 def _write_manifest(spark: SparkSession, path: str, manifest: Mapping) -> None:
     record = spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "manifest string")
     record.coalesce(1).write.mode("errorifexists").text(f"{path}/_manifest")
@@ -112,13 +128,16 @@ def read_feature_table(
 ) -> DataFrame:
     """Open a stored feature table, checking completeness and column metadata.
 
-    Fails when the manifest or the data is missing, when a stored column
-    lacks metadata, or when the metadata names a column the data lacks.  A
+    Fails when the manifest, the data or some of its rows are missing, when a
+    stored column lacks metadata, or when the metadata names a column the data
+    lacks.  Columns have the types they were written with.  A
     definition hash that differs from ``definition`` only warns.
     """
     manifest = read_manifest(spark, path)
+    typed = spark.read.schema(StructType.fromJson(manifest["schema"]))
     try:
-        data = spark.read.parquet(f"{path}/data")
+        # A table that adds no row to its base has no file to take a schema from.
+        data = (spark.read if manifest["part_rows"] else typed).parquet(f"{path}/data")
     except Exception as exc:
         raise FeatureTableError(f"feature table at {path} has no data part") from exc
     specs = manifest["column_specs"]
@@ -141,4 +160,11 @@ def read_feature_table(
             StaleDefinitionWarning,
             stacklevel=2,
         )
-    return declare(data.select(*order), specs)
+    rows = typed.parquet(f"{path}/data").select(*order)
+    if _part_rows(rows, manifest["partition_by"]) != manifest["part_rows"]:
+        raise FeatureTableError(f"feature table at {path} lacks rows that its manifest names")
+    if manifest["base"] is not None:
+        edges = spark.read.parquet(f"{path}/kept_until")
+        kept = read_feature_table(spark, manifest["base"]).join(edges, "area_code").where(F.col("ts") <= F.col("edge"))
+        rows = kept.select(*order).unionByName(rows)
+    return declare(rows, specs)

@@ -1,14 +1,14 @@
 """Run results: a long table of (run, split, series, metric) values plus run provenance.
 
 Both tables keep the latest record per key (see
-:class:`gridcast.sources.latest_table.LatestRowTable`), so recording a run
-again replaces its earlier values instead of duplicating them, and results
-of different splits are never mixed.
+:class:`gridcast.sources.latest_table.LatestRowTable`), and results of
+different splits are never mixed.  Recording a run again replaces all of its
+earlier values, also those of areas that the new recording lacks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,5 +57,10 @@ def record(table: LatestRowTable, rows: DataFrame, batch_id: str) -> None:
     table.append(stamped, batch_id)
 
 
-def run_rows(spark: SparkSession, table: LatestRowTable, run_id: str) -> DataFrame:
-    return table.read(spark).where(F.col("run_id") == run_id)
+def run_rows(spark: SparkSession, table: LatestRowTable, run_id: str, batch_id: str | None = None) -> DataFrame:
+    """Rows of the run's latest recording, or of the recording ``batch_id`` (which may be empty)."""
+    if batch_id is not None:
+        return table.batch(spark, batch_id).where(F.col("run_id") == run_id)
+    latest = F.max("recorded_at").over(Window.partitionBy("run_id"))
+    rows = table.read(spark, F.col("run_id") == run_id).withColumn("__latest", latest)
+    return rows.where(F.col("recorded_at") == F.col("__latest")).drop("__latest")

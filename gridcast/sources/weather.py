@@ -99,7 +99,7 @@ def latest_weather(rows: DataFrame, variables: Sequence[str] = WEATHER_VARIABLES
     """One row per (location, ts): the value from the latest request, then highest response id."""
     cols = ["location", "ts", "requested_at", "response_id", *variables]
     return keep_by_precedence(
-        rows.select(*cols), ["location", "ts"], [F.col("requested_at"), F.col("response_id")]
+        rows.select(*cols), ["location", "ts"], ["requested_at", "response_id"]
     ).select("location", "ts", *variables, "response_id")
 
 

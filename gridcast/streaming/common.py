@@ -10,15 +10,16 @@ from pyspark.sql.types import StructType
 
 
 def file_stream(
-    spark: SparkSession, source_dir: str, schema: StructType, max_files_per_trigger: int = 1
+    spark: SparkSession, source_dir: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Parquet files landing under ``source_dir`` (any depth), oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("recursiveFileLookup", "true")
-        .parquet(source_dir)
-    )
+    """Parquet files landing under ``source_dir`` (any depth), oldest first.
+
+    A micro-batch takes all files that have landed, or ``max_files_per_trigger`` at most.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_dir)
 
 
 def start_batches(

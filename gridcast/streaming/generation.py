@@ -19,7 +19,7 @@ UNIT_COLUMNS = (
 ROLLUP_COLUMNS = (
     "area_code string, ts timestamp_ntz, "
     + ", ".join(f"{s}_mw double" for s in DEFAULT_SOURCES)
-    + ", seq bigint"
+    + ", empty boolean, seq bigint"
 )
 
 
@@ -40,14 +40,15 @@ def start_generation_stream(
     source_dir: str,
     table_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep the per-area hourly roll-up current as unit generation files land.
 
     Each micro-batch is merged into the per-unit table; then only the
-    (area, hour) cells the batch touched are recomputed from the current
-    unit rows and upserted into the roll-up.  The unit log is read only
+    (area, hour) cells that hold or ever held one of its units are recomputed
+    from the current unit rows and upserted into the roll-up; a cell that its
+    last unit has left is marked empty.  The unit log is read only
     within the batch's hour span (a pushed-down filter on the key), so a
     micro-batch does not rescan the whole history.  A superseded unit row counts
     only through its winner, and late rows of any age update their cells.
@@ -57,18 +58,25 @@ def start_generation_stream(
     stream = file_stream(spark, source_dir, StructType.fromDDL(UNIT_COLUMNS), max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        units.append(batch, batch_id)
-        touched = batch.select("area_code", "ts").distinct()
-        span = touched.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
-        if span is None or span["lo"] is None:
-            return
-        in_span = F.col("ts").between(F.lit(span["lo"]), F.lit(span["hi"]))
-        current = units.read(batch.sparkSession, in_span).join(touched, ["area_code", "ts"], "left_semi")
-        cells = rollup_generation(current).withColumn("seq", F.lit(batch_id).cast("bigint"))
-        rollup.append(cells, batch_id)
+        spark = batch.sparkSession
+        batch.persist()
+        try:
+            units.append(batch, batch_id)
+            span = batch.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+            if span["lo"] is None:
+                return
+            in_span = F.col("ts").between(F.lit(span["lo"]), F.lit(span["hi"]))
+            moved = batch.select("unit_id", "ts").distinct()
+            touched = units.log(spark).where(in_span).join(moved, ["unit_id", "ts"], "left_semi").select("area_code", "ts").distinct()
+            current = units.read(spark, in_span).join(touched, ["area_code", "ts"], "left_semi")
+            cells = touched.join(rollup_generation(current).withColumn("empty", F.lit(False)), ["area_code", "ts"], "left")
+            seq = F.lit(batch_id).cast("bigint").alias("seq")
+            rollup.append(cells.select("*", seq).withColumn("empty", F.coalesce("empty", F.lit(True))), batch_id)
+        finally:
+            batch.unpersist()
 
     return start_batches(stream, merge, checkpoint_dir, available_now, "generation_rollup")
 
 
 def current_rollup(spark: SparkSession, table_dir: str) -> DataFrame:
-    return rollup_table(f"{table_dir}/rollup").read(spark).drop("seq")
+    return rollup_table(f"{table_dir}/rollup").read(spark).where(~F.col("empty")).drop("empty", "seq")

@@ -31,7 +31,7 @@ def start_price_stream(
     source_dir: str,
     table_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Merge landed price-feed files into the current price table, micro-batch by micro-batch.

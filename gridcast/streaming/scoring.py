@@ -13,10 +13,8 @@ from gridcast.sources.latest_table import LatestRowTable
 from gridcast.streaming.common import file_stream, start_batches
 
 REQUEST_COLUMNS = "request_id bigint, row_no int, area_code string, received_at timestamp_ntz, body string"
-OUTCOME_COLUMNS = (
-    "request_id bigint, row_no int, area_code string, prediction double, errors array<string>, "
-    "valid boolean, seq bigint"
-)
+SCORED_COLUMNS = "request_id bigint, row_no int, area_code string, prediction double, seq bigint"
+REJECTED_COLUMNS = "request_id bigint, row_no int, area_code string, body string, errors array<string>, seq bigint"
 
 
 def received_table(path: str) -> LatestRowTable:
@@ -24,65 +22,71 @@ def received_table(path: str) -> LatestRowTable:
     return LatestRowTable(path, StructType.fromDDL(REQUEST_COLUMNS), ["request_id", "row_no"], ["received_at", "body"])
 
 
-def outcome_table(path: str) -> LatestRowTable:
-    """Latest verdict per row: prediction when valid, errors otherwise."""
-    return LatestRowTable(path, StructType.fromDDL(OUTCOME_COLUMNS), ["request_id", "row_no"], ["seq"])
+def scored_table(path: str) -> LatestRowTable:
+    """Latest prediction per row that was valid when it was scored."""
+    return LatestRowTable(path, StructType.fromDDL(SCORED_COLUMNS), ["request_id", "row_no"], ["seq"])
 
 
-def score_rows(model: PipelineModel, requests: DataFrame) -> DataFrame:
-    """Verdicts of ``requests`` (all rows of the requests involved)."""
-    checked = scoring.validate_feature_rows(requests)
+def rejected_table(path: str) -> LatestRowTable:
+    """Rejected rows with their latest errors; a rejected row never becomes valid again."""
+    return LatestRowTable(path, StructType.fromDDL(REJECTED_COLUMNS), ["request_id", "row_no"], ["seq"])
+
+
+def score_rows(model: PipelineModel, checked: DataFrame) -> DataFrame:
+    """Predictions of the valid rows among ``checked``."""
     feats = models.model_features(model) or list(scoring.MODEL_FEATURES)
-    scored = models.predict(model, scoring.feature_values(checked, feats)).select(
-        "request_id", "row_no", "prediction"
-    )
-    return checked.join(scored, ["request_id", "row_no"], "left").select(
-        "request_id", "row_no", "area_code", "prediction", "errors", "valid"
-    )
+    return models.predict(model, scoring.feature_values(checked, feats))
 
 
 def start_scoring_stream(
     spark: SparkSession,
-    model: PipelineModel,
+    model: PipelineModel | None,
     source_dir: str,
     table_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Validate and score landed request rows micro-batch by micro-batch.
 
     A request's rows may span micro-batches, and its size limit depends on
     all of them, so every batch re-checks all received rows of the requests
-    it touched and upserts their verdicts; once all rows are in, the stored
-    verdicts equal batch scoring of the whole table.  Copies and replays
-    collapse on (request_id, row_no).
+    it touched and upserts their predictions, or their errors in a table of
+    its own; once all rows are in, both equal batch scoring of the whole table.
+    Copies and replays collapse on (request_id, row_no).  Without a model only
+    rejected rows are recorded.
     """
     received = received_table(f"{table_dir}/received")
-    outcomes = outcome_table(f"{table_dir}/outcomes")
+    scored, rejected = scored_table(f"{table_dir}/scored"), rejected_table(f"{table_dir}/rejected")
     stream = file_stream(spark, source_dir, StructType.fromDDL(REQUEST_COLUMNS), max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        received.append(batch, batch_id)
-        touched = batch.select("request_id").distinct()
-        span = touched.agg(F.min("request_id").alias("lo"), F.max("request_id").alias("hi")).first()
-        if span is None or span["lo"] is None:
-            return
-        in_span = F.col("request_id").between(F.lit(span["lo"]), F.lit(span["hi"]))
-        rows = received.read(batch.sparkSession, in_span).join(touched, "request_id", "left_semi")
-        verdicts = score_rows(model, rows).withColumn("seq", F.lit(batch_id).cast("bigint"))
-        outcomes.append(verdicts, batch_id)
+        batch.persist()
+        try:
+            received.append(batch, batch_id)
+            touched = batch.select("request_id").distinct()
+            span = touched.agg(F.min("request_id").alias("lo"), F.max("request_id").alias("hi")).first()
+            if span["lo"] is None:
+                return
+            in_span = F.col("request_id").between(F.lit(span["lo"]), F.lit(span["hi"]))
+            rows = received.read(batch.sparkSession, in_span).join(touched, "request_id", "left_semi")
+            checked = scoring.validate_feature_rows(rows).withColumn("seq", F.lit(batch_id).cast("bigint"))
+            rejected.append(checked.where(~F.col("valid")), batch_id)
+            if model is not None:
+                scored.append(score_rows(model, checked).withColumn("seq", F.lit(batch_id).cast("bigint")), batch_id)
+        finally:
+            batch.unpersist()
 
     return start_batches(stream, merge, checkpoint_dir, available_now, "score_requests")
 
 
 def scored_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current predictions of valid rows: ``(request_id, row_no, area_code, prediction)``."""
-    cur = outcome_table(f"{table_dir}/outcomes").read(spark)
-    return cur.where("valid").select("request_id", "row_no", "area_code", "prediction")
+    rejected = rejected_table(f"{table_dir}/rejected").log(spark).select("request_id", "row_no")
+    current = scored_table(f"{table_dir}/scored").read(spark).join(rejected, ["request_id", "row_no"], "left_anti")
+    return current.select("request_id", "row_no", "area_code", "prediction")
 
 
 def rejected_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current rejected rows with their errors."""
-    cur = outcome_table(f"{table_dir}/outcomes").read(spark)
-    return cur.where(~F.col("valid")).select("request_id", "row_no", "area_code", "errors")
+    return rejected_table(f"{table_dir}/rejected").read(spark).drop("seq")

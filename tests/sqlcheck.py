@@ -11,8 +11,16 @@ import duckdb
 import gridcast.plans as plans
 
 
+# Jobs that return what another job's statement computes, or some of its columns.
+SAME_AS = {
+    "read_feature_table": ("build_feature_table", "*"),
+    "refresh_feature_table": ("build_feature_table", "area_code, ts, price_eur_mwh, lag_168h, rolling_mean_168h"),
+}
+
+
 def sql_of(name: str) -> str:
-    return (Path(plans.__file__).parent / f"{name}.sql").read_text()
+    source, columns = SAME_AS.get(name, (name, "*"))
+    return f"SELECT {columns} FROM ({(Path(plans.__file__).parent / f'{source}.sql').read_text()})"
 
 
 def duck_rows(data_dir: str, sql: str):

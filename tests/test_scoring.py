@@ -40,6 +40,10 @@ def test_each_rule(spark):
         "[1, 2]",
         body().replace('"lag_2h": 1.0', '"lag_2h": NaN'),
         body().replace('"lag_3h": 1.0', '"lag_3h": Infinity'),
+        body() + " trailing",
+        body() + " \n",
+        body(timestamp="2024-01-01T10:00:00+0100"),
+        body(timestamp="2024-01-01T10:00+01"),
     ]
     got = errors_of(spark, cases)
     assert got[0] == []
@@ -56,6 +60,8 @@ def test_each_rule(spark):
     assert got[11] == ["bad_json"]
     assert got[12] == ["not_number:lag_2h"]
     assert got[13] == ["not_number:lag_3h"]
+    assert got[14] == ["bad_json"]
+    assert got[15] == got[16] == got[17] == []
 
 
 def test_batch_size_counts_distinct_rows(spark):

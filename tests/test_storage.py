@@ -1,5 +1,6 @@
 import datetime as dt
 import json
+import os
 import warnings
 
 import pytest
@@ -47,6 +48,16 @@ def test_refusals_and_checks(spark, scratch_dir):
     assert any(issubclass(w.category, feature_store.StaleDefinitionWarning) for w in caught)
 
 
+def test_codes_keep_their_type_and_missing_series_are_noticed(spark, scratch_dir):
+    rows = [("0010", T, 1.0, 0), ("0011", T, 2.0, 0)]
+    df = feature_store.declare(spark.createDataFrame(rows, "area_code string, ts timestamp_ntz, y double, hour int"), SPECS)
+    feature_store.write_feature_table(df, f"{scratch_dir}/t", {})
+    assert sorted(feature_store.read_feature_table(spark, f"{scratch_dir}/t").collect()) == rows
+    os.rename(f"{scratch_dir}/t/data/area_code=0011", f"{scratch_dir}/elsewhere")
+    with pytest.raises(feature_store.FeatureTableError):
+        feature_store.read_feature_table(spark, f"{scratch_dir}/t")
+
+
 def test_manifest_naming_a_missing_column_fails(spark, scratch_dir):
     df = table(spark)
     feature_store.write_feature_table(df, f"{scratch_dir}/t", {})

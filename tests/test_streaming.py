@@ -47,3 +47,15 @@ def test_generation_stream_equals_batch(spark, scratch_dir):
     streamed = current_rollup(spark, table)
     batch = series.rollup_generation(series.dedupe_generation(spark.createDataFrame(rows + late, UNITS)))
     assert sorted(streamed.collect(), key=str) == sorted(batch.select(*streamed.columns).collect(), key=str)
+
+
+def test_a_unit_that_changes_area_leaves_no_stale_cell(spark, scratch_dir):
+    hours = [T + dt.timedelta(hours=h) for h in range(3)]
+    rows = [(1, "A", "Solar", t, 5.0, 2023, T) for t in hours] + [(2, "A", "Solar", hours[0], 1.0, 2023, T)]
+    moved = [(1, "B", "Solar", t, 5.0, 2024, T) for t in hours[:2]]
+    src, table, ckpt = f"{scratch_dir}/in", f"{scratch_dir}/table", f"{scratch_dir}/ckpt"
+    for name, part in (("a", rows), ("b", moved)):
+        spark.createDataFrame(part, UNITS).write.parquet(f"{src}/{name}")
+        run_to_end(start_generation_stream(spark, src, table, ckpt))
+    got = {(r["area_code"], r["ts"]): r["solar_mw"] for r in current_rollup(spark, table).collect()}
+    assert got == {("A", hours[0]): 1.0, ("A", hours[2]): 5.0, ("B", hours[0]): 5.0, ("B", hours[1]): 5.0}
