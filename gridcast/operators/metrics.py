@@ -126,3 +126,33 @@ def scaled_errors_by_split(
     rmae = F.when((F.col("__n_ev") > period) & (F.col("__d_ev") != 0), F.col("mae") / F.col("__d_ev"))
     mase = F.when((F.col("__n_tr") > period) & (F.col("__d_tr") != 0), F.col("mae") / F.col("__d_tr"))
     return agg.select(*keys, "mae", rmae.alias("rmae"), mase.alias("mase"))
+
+
+def error_difference_test(rows: DataFrame, keys: Sequence[str], ts: str, a: str, b: str, horizon: int = 24) -> DataFrame:
+    """Whether forecast ``a`` beats ``b`` by more than chance, per series (Diebold-Mariano test).
+
+    ``rows`` has ``actual`` and both predictions.  The difference of the
+    absolute errors is divided by a standard error that allows for correlation
+    over ``horizon`` - 1 rows.  Returns ``n``, ``mean_difference`` (negative
+    when ``a`` is closer), ``statistic`` (null for short or constant series)
+    and ``better``: ``a``, ``b`` or ``neither``.
+    """
+    known = rows.where(F.col("actual").isNotNull() & F.col(a).isNotNull() & F.col(b).isNotNull())
+    d = known.select(*keys, ts, (F.abs(F.col("actual") - F.col(a)) - F.abs(F.col("actual") - F.col(b))).alias("d"))
+    centred = d.withColumn("x", F.col("d") - F.avg("d").over(Window.partitionBy(*keys)))
+    order = Window.partitionBy(*keys).orderBy(ts)
+    products = [(F.col("x") * F.lag("x", k).over(order)).alias(f"p{k}") for k in range(1, horizon)]
+    sums = centred.select(*keys, "d", "x", *products).groupBy(*keys).agg(
+        F.count("*").alias("n"),
+        F.avg("d").alias("mean_difference"),
+        (F.min("d") == F.max("d")).alias("constant"),
+        F.sum(F.col("x") * F.col("x")).alias("s0"),
+        *[F.coalesce(F.sum(f"p{k}"), F.lit(0.0)).alias(f"s{k}") for k in range(1, horizon)],
+    )
+    total = F.col("s0")
+    for k in range(1, horizon):
+        total = total + 2 * (1 - k / horizon) * F.col(f"s{k}")
+    error = F.when((F.col("n") > horizon) & ~F.col("constant") & (total > 0), F.sqrt(total) / F.col("n"))
+    tested = sums.select(*keys, "n", "mean_difference", (F.col("mean_difference") / error).alias("statistic"))
+    better = F.when(F.col("statistic") < -1.96, a).when(F.col("statistic") > 1.96, b).otherwise("neither")
+    return tested.withColumn("better", better)

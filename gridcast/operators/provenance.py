@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _NULL_MARK = "\u0000"
@@ -159,3 +159,38 @@ def coverage_check(requests: DataFrame, manifests: DataFrame) -> DataFrame:
         req.join(best, shape_cols, "left")
         .select("request_id", F.col("entry_id").isNotNull().alias("served"), "entry_id")
     )
+
+
+def backfill_plan(missed: DataFrame) -> DataFrame:
+    """The fewest downloads, of one calendar year at most, that cover all ``missed`` requests.
+
+    Requests of one feed and subject (ignoring case and surrounding spaces)
+    whose hours overlap or follow each other are merged, then cut at every new
+    year.  ``variables`` are all that any request of the merged range wants;
+    ``requests`` counts those that overlap the piece.  Requests that end
+    before they start are ignored.
+    """
+    rows = missed.where(F.col("range_end") >= F.col("range_start")).select(
+        "feed",
+        F.lower(F.trim("subject")).alias("subject"),
+        F.date_trunc("hour", "range_start").cast("timestamp_ntz").alias("start"),
+        F.date_trunc("hour", "range_end").cast("timestamp_ntz").alias("end"),
+        "variables",
+    )
+    group = ["feed", "subject"]
+    order = Window.partitionBy(*group).orderBy("start", "end")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = reached.isNull() | (F.col("start") > reached + F.make_dt_interval(F.lit(0), F.lit(1)))
+    merged = rows.withColumn("opens", opens).withColumn("range_no", F.count_if("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    ranges = merged.groupBy(*group, "range_no").agg(
+        F.min("start").alias("first"),
+        F.max("end").alias("last"),
+        F.array_sort(F.array_compact(F.array_distinct(F.flatten(F.collect_set("variables"))))).alias("variables"),
+    )
+    years = F.explode(F.sequence(F.year("start"), F.year("end"))).alias("year")
+    pieces = merged.select(*group, "range_no", years).groupBy(*group, "range_no", "year").agg(F.count("*").alias("requests"))
+    new_year = F.make_date("year", F.lit(1), F.lit(1)).cast("timestamp_ntz")
+    last_hour = F.make_date(F.col("year") + 1, F.lit(1), F.lit(1)).cast("timestamp_ntz") - F.make_dt_interval(F.lit(0), F.lit(1))
+    return pieces.join(ranges, [*group, "range_no"]).select(
+        *group, F.greatest("first", new_year).alias("range_start"), F.least("last", last_hour).alias("range_end"), "variables", "requests"
+    )

@@ -160,3 +160,9 @@ def approx_residual_quantile_edges(spark: SparkSession, data_dir: str, bins: int
     return sketch.select("area_code", F.posexplode("__q").alias("__j", "edge")).select(
         "area_code", (F.col("__j") + 1).cast("int").alias("j"), "edge"
     )
+
+
+def forecast_significance(spark: SparkSession, data_dir: str, horizon: int = 24) -> DataFrame:
+    """Per area, whether the seasonal-naive forecast beats persistence by more than chance."""
+    f = naive_forecasts(spark, data_dir)
+    return metrics.error_difference_test(f, KEYS, "ts", "seasonal_naive", "persistence", horizon)

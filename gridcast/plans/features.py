@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gridcast.functions.holidays import holiday_calendar_for_years
 from gridcast.functions.time import parse_instant, ts_literal
 from gridcast.operators import features as fx
+from gridcast.operators import grid
 from gridcast.operators.series import market_series
 from gridcast.plans import market
 from gridcast.session import new_output_dir, use_utc
@@ -28,6 +29,7 @@ TARGET = "price_eur_mwh"
 COUNTRY = "country_code"
 WEATHER_SLOTS = ("wx0", "wx1")
 WEATHER_COLUMNS = [f"{s}__{v}" for s in WEATHER_SLOTS for v in weather.WEATHER_VARIABLES]
+RESOLUTIONS = {"hourly": 1, "daily": 24, "weekly": 168}  # hours of a step
 BLOCKS = ("calendar", "availability_lag", "weather", "lag", "rolling", "derivative")
 
 
@@ -41,11 +43,16 @@ class FeatureLayout:
     rolling_windows: tuple[int, ...] = fx.DEFAULT_ROLLING_WINDOWS
     diff_orders: tuple[int, ...] = fx.DEFAULT_DIFF_ORDERS
     smooth_windows: tuple[int, ...] = fx.DEFAULT_SMOOTH_WINDOWS
+    resolution: str = "hourly"
 
     def __post_init__(self):
         unknown = [b for b in self.blocks if b not in BLOCKS]
         if unknown:
             raise ValueError(f"unknown feature blocks: {unknown}")
+        if self.resolution not in RESOLUTIONS:
+            raise ValueError(f"unknown resolution {self.resolution!r}")
+        if min([1, *self.lags, *self.rolling_windows, *self.diff_orders, *self.smooth_windows]) < 1:
+            raise ValueError("lag periods and windows must be at least 1")
 
     def groups(self) -> dict[str, list[str]]:
         """Feature columns by group, in table order."""
@@ -71,7 +78,7 @@ class FeatureLayout:
 
     def definition(self) -> dict:
         """What a stored table is a function of; its hash marks stale tables."""
-        return {"target": TARGET, "resolution": "hourly", "columns": self.groups()}
+        return {"target": TARGET, "resolution": self.resolution, "columns": self.groups()}
 
     def look_back(self) -> int:
         """Rows before a row that its price features read."""
@@ -211,6 +218,40 @@ def reference_snapshot(
     return write_and_read(rows, f"{out}/snapshot", KEYS)
 
 
+# ------------------------------------------------- daily and weekly tables
+
+DAILY_LAYOUT = FeatureLayout(("calendar", "lag", "rolling"), lags=(1, 7, 14), rolling_windows=(7, 28), resolution="daily")
+
+
+def coarse_prices(spark: SparkSession, data_dir: str, resolution: str, max_gap_periods: int = 2) -> DataFrame:
+    """Mean price per UTC day, or per week dated by its Sunday, with short gaps filled and long ones dropped."""
+    day = F.to_date("ts")
+    if resolution == "weekly":
+        day = F.date_add(F.trunc(day, "week"), 6)
+    hourly = market.price_grid(spark, data_dir).where(F.col(TARGET).isNotNull())
+    steps = hourly.groupBy("area_code", day.cast("timestamp_ntz").alias("ts")).agg(F.avg(TARGET).alias(TARGET))
+    on_grid = grid.reindex_to_grid(steps, KEYS, "ts", RESOLUTIONS[resolution])
+    return grid.fill_short_gaps(on_grid, KEYS, "ts", [TARGET], max_gap_periods).where(F.col(TARGET).isNotNull())
+
+
+def daily_feature_table(
+    spark: SparkSession, data_dir: str, layout: FeatureLayout = DAILY_LAYOUT, out_dir: str | None = None
+) -> DataFrame:
+    """Build and store the price feature table of a daily or weekly ``layout``.
+
+    Lags and windows count days or weeks.  Blocks that need other feeds than
+    prices and holidays exist only at hourly resolution.
+    """
+    spark = use_utc(spark)
+    if layout.resolution == "hourly" or {"availability_lag", "weather"} & set(layout.blocks):
+        raise ValueError("daily and weekly tables have calendar, lag, rolling and derivative features only")
+    out = out_dir or new_output_dir(spark, f"{layout.resolution}_feature_table")
+    prices = with_country(spark, data_dir, coarse_prices(spark, data_dir, layout.resolution))
+    table = build_features(prices, holiday_days(spark, data_dir), None, layout=layout)
+    feature_store.write_feature_table(table, f"{out}/features", layout.definition())
+    return feature_store.read_feature_table(spark, f"{out}/features", layout.definition())
+
+
 # ------------------------------------------------------------ refresh
 
 
@@ -390,6 +431,28 @@ def parse_weather_responses(spark: SparkSession, data_dir: str, out_dir: str | N
     return rows.select("response_id", "location", "ts", *weather.WEATHER_VARIABLES)
 
 
+def weather_history_compaction(
+    spark: SparkSession, data_dir: str, cut: str = "2024-06-01", out_dir: str | None = None
+) -> DataFrame:
+    """Weather history kept as monthly batches and folded into snapshots, before and after ``cut``.
+
+    Batches arrive by the month of their request.  Each compaction writes one
+    snapshot per location; readers see the same rows before and after it.
+    """
+    out = out_dir or new_output_dir(spark, "weather_history_compaction")
+    parsed, _ = weather.parse_weather_responses(weather_responses(spark, data_dir))
+    month = F.date_format("requested_at", "yyyy-MM")
+    rows = write_and_read(parsed.withColumn("month", month), f"{out}/parsed", ["month"])
+    table = weather.weather_history_table(f"{out}/history")
+    months = sorted(r["month"] for r in rows.select("month").distinct().collect())
+    early = F.col("requested_at") < ts_literal(cut)
+    for part in (early, ~early):
+        for m in months:
+            table.append(rows.where(part & (F.col("month") == m)), f"{m}-{'early' if part is early else 'late'}")
+        table.compact(spark, partition_by=["location"])
+    return table.snapshot(spark).select("location", "ts", *weather.WEATHER_VARIABLES, "response_id", "requested_at")
+
+
 def weather_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area: cleaned hours, hours without weather, locations, rejected responses."""
     responses = weather_responses(spark, data_dir)

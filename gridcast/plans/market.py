@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.time import ts_literal
-from gridcast.operators import grid, provenance, quality, series
+from gridcast.operators import features, grid, provenance, quality, series
 from gridcast.operators.series import MARKET_VALUE_COLUMNS
 from gridcast.session import new_output_dir, use_utc
 from gridcast.sources.store import write_and_read, write_table
@@ -332,3 +332,33 @@ def coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     req = read_table(spark, data_dir, "fetch_requests")
     man = read_table(spark, data_dir, "feed_manifests")
     return provenance.coverage_check(req, man)
+
+
+def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly downloads that cover every fetch request stored data cannot serve."""
+    served = coverage_check(spark, data_dir).where("served").select("request_id")
+    requests = read_table(spark, data_dir, "fetch_requests")
+    return provenance.backfill_plan(requests.join(served, "request_id", "left_anti"))
+
+
+# ------------------------------------------------------------ long gaps kept
+
+
+def hour_exact_features(
+    spark: SparkSession, data_dir: str, max_gap_periods: int = 2, out_dir: str | None = None
+) -> DataFrame:
+    """The market table and its price features with long gaps kept as missing hours.
+
+    Every grid hour has its row, so a lag is exactly as many hours old as its
+    name says.  Also stores, per area, how many rows stayed incomplete.
+    """
+    spark = use_utc(spark)
+    out = out_dir or new_output_dir(spark, "hour_exact_features")
+    filled = write_and_read(filled_market_grid(spark, data_dir, max_gap_periods).select(*CLEAN_COLUMNS), f"{out}/grid")
+    kept = imputation_stats_of(filled).select("area_code", "grid_rows", "imputed", F.col("dropped").alias("unfilled"))
+    write_table(kept, f"{out}/imputation")
+    return filled.select(
+        "*",
+        *features.lag_columns("price_eur_mwh", KEYS, "ts", features.DEFAULT_LAGS),
+        *features.rolling_columns("price_eur_mwh", KEYS, "ts", features.DEFAULT_ROLLING_WINDOWS),
+    )
