@@ -52,20 +52,23 @@ WITH p0 AS (
   FULL OUTER JOIN gen ON coalesce(price.area_code, load.area_code) = gen.area_code
                      AND coalesce(price.ts, load.ts) = gen.ts
 ), b AS (
-  SELECT area_code, min(ts) AS lo, max(ts) AS hi FROM aligned GROUP BY area_code
+  SELECT area_code, min(ts) AS lo, max(ts) AS hi,
+         count(wind_mw) > 0 AS has_wind, count(solar_mw) > 0 AS has_solar, count(coal_mw) > 0 AS has_coal, count(gas_mw) > 0 AS has_gas, count(hydro_mw) > 0 AS has_hydro
+  FROM aligned GROUP BY area_code
 ), grid AS (
-  SELECT b.area_code, x.ts, a.price_eur_mwh, a.load_mw, a.wind_mw, a.solar_mw, a.coal_mw, a.gas_mw, a.hydro_mw
+  SELECT b.area_code, x.ts, a.price_eur_mwh, a.load_mw, a.wind_mw, a.solar_mw, a.coal_mw, a.gas_mw, a.hydro_mw,
+         has_wind, has_solar, has_coal, has_gas, has_hydro
   FROM b, LATERAL (SELECT unnest(generate_series(b.lo, b.hi, INTERVAL 1 HOUR)) AS ts) x
   LEFT JOIN aligned a ON a.area_code = b.area_code AND a.ts = x.ts
 ), runs AS (
   SELECT *, sum(CASE WHEN inc THEN 0 ELSE 1 END)
               OVER (PARTITION BY area_code ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rid
-  FROM (SELECT *, (price_eur_mwh IS NULL OR load_mw IS NULL OR wind_mw IS NULL OR solar_mw IS NULL
-                   OR coal_mw IS NULL OR gas_mw IS NULL OR hydro_mw IS NULL) AS inc FROM grid)
+  FROM (SELECT *, (price_eur_mwh IS NULL OR load_mw IS NULL OR has_wind AND wind_mw IS NULL OR has_solar AND solar_mw IS NULL
+                   OR has_coal AND coal_mw IS NULL OR has_gas AND gas_mw IS NULL OR has_hydro AND hydro_mw IS NULL) AS inc FROM grid)
 ), lens AS (
   SELECT *, count(*) FILTER (WHERE inc) OVER (PARTITION BY area_code, rid) AS rlen FROM runs
 ), filled AS (
-  SELECT area_code, ts, rid, inc, (inc AND rlen <= 2) AS fillable,
+  SELECT area_code, ts, rid, inc, (inc AND rlen <= 2) AS fillable, has_wind, has_solar, has_coal, has_gas, has_hydro,
     CASE WHEN price_eur_mwh IS NULL AND inc AND rlen <= 2 THEN last_value(price_eur_mwh IGNORE NULLS) OVER (PARTITION BY area_code, rid ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) ELSE price_eur_mwh END AS price_eur_mwh,
     CASE WHEN load_mw IS NULL AND inc AND rlen <= 2 THEN last_value(load_mw IGNORE NULLS) OVER (PARTITION BY area_code, rid ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) ELSE load_mw END AS load_mw,
     CASE WHEN wind_mw IS NULL AND inc AND rlen <= 2 THEN last_value(wind_mw IGNORE NULLS) OVER (PARTITION BY area_code, rid ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) ELSE wind_mw END AS wind_mw,
@@ -75,12 +78,12 @@ WITH p0 AS (
     CASE WHEN hydro_mw IS NULL AND inc AND rlen <= 2 THEN last_value(hydro_mw IGNORE NULLS) OVER (PARTITION BY area_code, rid ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) ELSE hydro_mw END AS hydro_mw
   FROM lens
 ), flagged AS (
-  SELECT *, (fillable AND price_eur_mwh IS NOT NULL AND load_mw IS NOT NULL AND wind_mw IS NOT NULL
-             AND solar_mw IS NOT NULL AND coal_mw IS NOT NULL AND gas_mw IS NOT NULL
-             AND hydro_mw IS NOT NULL) AS is_imputed,
-            (price_eur_mwh IS NOT NULL AND load_mw IS NOT NULL AND wind_mw IS NOT NULL
-             AND solar_mw IS NOT NULL AND coal_mw IS NOT NULL AND gas_mw IS NOT NULL
-             AND hydro_mw IS NOT NULL) AS complete
+  SELECT *, (fillable AND price_eur_mwh IS NOT NULL AND load_mw IS NOT NULL AND (NOT has_wind OR wind_mw IS NOT NULL)
+             AND (NOT has_solar OR solar_mw IS NOT NULL) AND (NOT has_coal OR coal_mw IS NOT NULL) AND (NOT has_gas OR gas_mw IS NOT NULL)
+             AND (NOT has_hydro OR hydro_mw IS NOT NULL)) AS is_imputed,
+            (price_eur_mwh IS NOT NULL AND load_mw IS NOT NULL AND (NOT has_wind OR wind_mw IS NOT NULL)
+             AND (NOT has_solar OR solar_mw IS NOT NULL) AND (NOT has_coal OR coal_mw IS NOT NULL) AND (NOT has_gas OR gas_mw IS NOT NULL)
+             AND (NOT has_hydro OR hydro_mw IS NOT NULL)) AS complete
   FROM filled
 )
 , clean AS (

@@ -255,7 +255,9 @@ def daily_feature_table(
 # ------------------------------------------------------------ refresh
 
 
-def _feature_inputs(spark: SparkSession, data_dir: str, start: str | None, end: str | None) -> tuple[DataFrame, DataFrame]:
+def _feature_inputs(
+    spark: SparkSession, data_dir: str, start: str | None, end: str | None, coverage: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Cleaned rows and wide weather made only of feed rows from ``start`` to before ``end``."""
 
     def within(hour: Column) -> Column:
@@ -265,7 +267,7 @@ def _feature_inputs(spark: SparkSession, data_dir: str, start: str | None, end:
     price = read_table(spark, data_dir, "price_feed").where(within(F.col("delivery_start")))
     load = read_table(spark, data_dir, "load_feed").where(within(parse_instant("period_start")))
     gen = read_table(spark, data_dir, "unit_generation").where(within(F.col("ts")))
-    clean = market.drop_incomplete(market.fill_market_grid(market_series(price, load, gen)))
+    clean = market.drop_incomplete(market.fill_market_grid(market_series(price, load, gen), coverage=coverage))
     responses = weather_responses(spark, data_dir)
     rows, _ = weather.parse_weather_responses(responses)
     history = weather.latest_weather(rows.where(within(F.col("ts"))))
@@ -288,13 +290,28 @@ def last_complete_hours(stored: DataFrame) -> DataFrame:
     return stored.where(~F.col("is_imputed")).groupBy("area_code").agg(F.max("ts").alias("edge"))
 
 
+def unless_coverage_changed(edges: DataFrame, stored: DataFrame, coverage: DataFrame) -> DataFrame:
+    """``edges``, null where an area reports a generation source that it did not report before.
+
+    Its earlier hours then count as incomplete, so nothing stored for it can be kept.
+    """
+    known = stored.groupBy("area_code").agg(*[(F.count(f"{s}_lag1h") > 0).alias(f"had_{s}") for s in market.GENERATION_COLUMNS])
+    new = F.lit(False)
+    for s in market.GENERATION_COLUMNS:
+        new = new | (F.coalesce(f"has_{s}", F.lit(False)) & ~F.col(f"had_{s}"))
+    joined = edges.join(known, "area_code").join(coverage, "area_code", "left")
+    return joined.select("area_code", F.when(~new, F.col("edge")).alias("edge"))
+
+
 def refreshed_rows(spark: SparkSession, data_dir: str, stored: DataFrame, edges: DataFrame) -> DataFrame:
     """Feature rows after each area's edge, from the feeds since the earliest edge.
 
     The stored prices before the edge give the price features their look-back.
     """
-    first = edges.agg(F.min("edge")).first()[0]
-    clean, wide = _feature_inputs(spark, data_dir, None if first is None else str(first), None)
+    bounds = edges.agg(F.min("edge"), F.count_if(F.col("edge").isNull())).first()
+    start = None if bounds[0] is None or bounds[1] else str(bounds[0])
+    coverage = market.source_coverage(market.rollup_generation(spark, data_dir))
+    clean, wide = _feature_inputs(spark, data_dir, start, None, coverage)
     recent = clean.join(edges, "area_code", "left").where(F.col("edge").isNull() | (F.col("ts") >= F.col("edge")))
     newest_first = Window.partitionBy("area_code").orderBy(F.col("ts").desc())
     before = stored.select("area_code", "ts", TARGET, "is_imputed").join(edges, "area_code").where("ts < edge")
@@ -315,7 +332,8 @@ def refresh_stored_table(spark: SparkSession, data_dir: str, table_dir: str, new
     spark = use_utc(spark)
     definition = DEFAULT_LAYOUT.definition()
     stored = feature_store.read_feature_table(spark, table_dir, definition)
-    edges = write_and_read(last_complete_hours(stored), f"{new_dir}/kept_until")
+    coverage = market.source_coverage(market.rollup_generation(spark, data_dir))
+    edges = write_and_read(unless_coverage_changed(last_complete_hours(stored), stored, coverage), f"{new_dir}/kept_until")
     fresh = refreshed_rows(spark, data_dir, stored, edges)
     feature_store.write_feature_table(fresh, new_dir, definition, base=table_dir)
     return feature_store.read_feature_table(spark, new_dir, definition)

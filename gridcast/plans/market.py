@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.time import ts_literal
@@ -18,6 +18,7 @@ from gridcast.sources.store import write_and_read, write_table
 from gridcast.sources.tables import read_table
 
 KEYS = ["area_code"]
+GENERATION_COLUMNS = [c for c in MARKET_VALUE_COLUMNS if c not in ("price_eur_mwh", "load_mw")]
 CLEAN_COLUMNS = ["area_code", "ts", *MARKET_VALUE_COLUMNS, "is_imputed"]
 
 
@@ -192,23 +193,40 @@ def dataset_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = N
 # ------------------------------------------------------------ cleaned table
 
 
+def source_coverage(aligned: DataFrame) -> DataFrame:
+    """Per area ``has_{source}``: whether any of its hours has a value of the generation source."""
+    return aligned.groupBy(*KEYS).agg(*[(F.count(s) > 0).alias(f"has_{s}") for s in GENERATION_COLUMNS])
+
+
 def fill_market_grid(
-    aligned: DataFrame,
-    max_gap_periods: int = 2,
-    method: str = "ffill",
-    complete_cols: Sequence[str] = MARKET_VALUE_COLUMNS,
+    aligned: DataFrame, max_gap_periods: int = 2, method: str = "ffill", coverage: DataFrame | None = None
 ) -> DataFrame:
     """Aligned feeds on each area's hourly grid with short runs filled, every grid row kept.
 
-    A run is judged over ``complete_cols`` (by default all seven values).
+    A row is incomplete when its price, load or a covered generation source is
+    missing; a source that an area never reports stays null and does not count.
+    Coverage is that of ``aligned`` unless given (see :func:`source_coverage`).
+    ``complete`` marks rows with every value they need after filling.
     """
     g = grid.reindex_to_grid(aligned, KEYS, "ts")
-    return grid.fill_short_gaps(g, KEYS, "ts", list(complete_cols), max_gap_periods, method)
-
-
-def drop_incomplete(filled: DataFrame, complete_cols: Sequence[str] = MARKET_VALUE_COLUMNS) -> DataFrame:
+    if coverage is None:
+        area = Window.partitionBy(*KEYS)
+        g = g.select("*", *[(F.count(s).over(area) > 0).alias(f"has_{s}") for s in GENERATION_COLUMNS])
+    else:
+        g = g.join(coverage, KEYS, "left")
+    # Uncovered sources hold zeros while runs are judged and filled.
+    held = g.withColumns({s: F.when(F.col(f"has_{s}"), F.col(s)).otherwise(0.0) for s in GENERATION_COLUMNS})
+    filled = grid.fill_short_gaps(held, KEYS, "ts", list(MARKET_VALUE_COLUMNS), max_gap_periods, method)
+    complete = F.lit(True)
+    for c in MARKET_VALUE_COLUMNS:
+        complete = complete & F.col(c).isNotNull()
+    filled = filled.withColumn("complete", complete)
+    return filled.withColumns({s: F.when(F.col(f"has_{s}"), F.col(s)) for s in GENERATION_COLUMNS})
+
+
+def drop_incomplete(filled: DataFrame) -> DataFrame:
     """Rows of runs longer than the limit (and short runs with nothing to fill from) are dropped."""
-    return filled.dropna(subset=list(complete_cols)).select(*CLEAN_COLUMNS)
+    return filled.where("complete").select(*CLEAN_COLUMNS)
 
 
 def filled_market_grid(
@@ -216,9 +234,8 @@ def filled_market_grid(
     data_dir: str,
     max_gap_periods: int = 2,
     method: str = "ffill",
-    complete_cols: Sequence[str] = MARKET_VALUE_COLUMNS,
 ) -> DataFrame:
-    return fill_market_grid(aligned_market(spark, data_dir), max_gap_periods, method, complete_cols)
+    return fill_market_grid(aligned_market(spark, data_dir), max_gap_periods, method)
 
 
 def clean_market_table(
@@ -226,24 +243,20 @@ def clean_market_table(
     data_dir: str,
     max_gap_periods: int = 2,
     method: str = "ffill",
-    complete_cols: Sequence[str] = MARKET_VALUE_COLUMNS,
 ) -> DataFrame:
     """The cleaned hourly table: grid rows that are complete after filling short runs."""
-    filled = filled_market_grid(spark, data_dir, max_gap_periods, method, complete_cols)
-    return drop_incomplete(filled, complete_cols)
+    filled = filled_market_grid(spark, data_dir, max_gap_periods, method)
+    return drop_incomplete(filled)
 
 
-def imputation_stats_of(filled: DataFrame, complete_cols: Sequence[str] = MARKET_VALUE_COLUMNS) -> DataFrame:
-    incomplete = F.lit(False)
-    for c in complete_cols:
-        incomplete = incomplete | F.col(c).isNull()
+def imputation_stats_of(filled: DataFrame) -> DataFrame:
     return (
         filled.groupBy("area_code")
         .agg(
             F.count(F.lit(1)).alias("grid_rows"),
             F.count_if("is_imputed").alias("imputed"),
             F.lit(0).cast("bigint").alias("unfilled"),
-            F.count_if(incomplete).alias("dropped"),
+            F.count_if(~F.col("complete")).alias("dropped"),
         )
         .withColumn("kept", F.col("grid_rows") - F.col("dropped"))
     )
@@ -291,8 +304,8 @@ def ingest_market_feeds(
 
     Steps: check each feed's columns and types (on read); gate the batch on
     its sources before anything is written; fill short gaps and drop long
-    ones; write the table partitioned by area, then per-area manifests and
-    imputation counts.  Returns the table as written.
+    ones; write the table partitioned by area, then per-area manifests,
+    imputation counts and the generation sources an area never reports.  Returns the table as written.
     """
     spark = use_utc(spark)
     check_ingest_batch(spark, data_dir, batch_id)
@@ -300,10 +313,11 @@ def ingest_market_feeds(
     filled = filled_market_grid(spark, data_dir, max_gap_periods, method)
     filled.persist()
     try:
-        clean = filled.dropna(subset=MARKET_VALUE_COLUMNS).select(*CLEAN_COLUMNS)
-        stored = write_and_read(clean, f"{out}/clean", ["area_code"])
+        stored = write_and_read(drop_incomplete(filled), f"{out}/clean", ["area_code"])
         write_table(dataset_manifest_of(stored), f"{out}/manifest")
         write_table(imputation_stats_of(filled), f"{out}/imputation")
+        missing = F.array_compact(F.array(*[F.when(~F.col(f"has_{s}"), F.lit(s)) for s in GENERATION_COLUMNS]))
+        write_table(filled.select("area_code", missing.alias("uncovered_sources")).distinct(), f"{out}/uncovered")
     finally:
         filled.unpersist()
     return stored
@@ -354,11 +368,11 @@ def hour_exact_features(
     """
     spark = use_utc(spark)
     out = out_dir or new_output_dir(spark, "hour_exact_features")
-    filled = write_and_read(filled_market_grid(spark, data_dir, max_gap_periods).select(*CLEAN_COLUMNS), f"{out}/grid")
+    filled = write_and_read(filled_market_grid(spark, data_dir, max_gap_periods).select(*CLEAN_COLUMNS, "complete"), f"{out}/grid")
     kept = imputation_stats_of(filled).select("area_code", "grid_rows", "imputed", F.col("dropped").alias("unfilled"))
     write_table(kept, f"{out}/imputation")
     return filled.select(
-        "*",
+        *CLEAN_COLUMNS,
         *features.lag_columns("price_eur_mwh", KEYS, "ts", features.DEFAULT_LAGS),
         *features.rolling_columns("price_eur_mwh", KEYS, "ts", features.DEFAULT_ROLLING_WINDOWS),
     )
