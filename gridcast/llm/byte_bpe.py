@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_RANK = np.int64(1) << 40
 #: Pieces whose ids a worker remembers; the memory is emptied when it is full.
-REMEMBERED_PIECES = 1 << 19
+REMEMBERED_PIECES = 1 << 18
 #: Characters of text split at a time, and cells of one matrix: they bound a worker's memory.
-SPLIT_CHARS, MATRIX_CELLS = 1 << 21, 1 << 21
+SPLIT_CHARS, MATRIX_CELLS = 1 << 20, 1 << 19
 #: Bytes beyond which a piece is merged alone, many places a round.
 LONG_PIECE = 1 << 10
 
@@ -218,6 +218,10 @@ def _decoded(tokens: list[bytes], names: list[str], batches: Iterator[pa.RecordB
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.binary())], names=names)
 
 
+def _round_trip(tokens: list[bytes], pattern: str, id_col: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield from _decoded(tokens, [id_col, "ids", "decoded"], _encoded(tokens, pattern, [id_col, "ids"], batches))
+
+
 def encode_texts(docs: DataFrame, tokens: list[bytes], id_col: str = "doc_id", text_col: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """One row per input row: ``id_col`` and ``ids``, the token ids as little-endian unsigned
     32-bit integers.
@@ -236,3 +240,10 @@ def decode_ids(encoded: DataFrame, tokens: list[bytes], id_col: str = "doc_id")
     return encoded.select(id_col, "ids").mapInArrow(
         partial(_decoded, tokens, [id_col, "ids", "decoded"]), f"`{id_col}` {key}, ids binary, decoded binary"
     )
+
+
+def encode_and_decode(docs: DataFrame, tokens: list[bytes], id_col: str = "doc_id", text_col: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """:func:`encode_texts` and :func:`decode_ids` in one pass, which takes one worker per task."""
+    key = docs.schema[id_col].dataType.simpleString()
+    rows = docs.select(id_col, F.coalesce(text_col, F.lit("")).alias("__text"))
+    return rows.mapInArrow(partial(_round_trip, tokens, pattern, id_col), f"`{id_col}` {key}, ids binary, decoded binary")

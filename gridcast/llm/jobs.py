@@ -69,7 +69,7 @@ def document_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 def encoded_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``doc_id``, ``n_tokens``, the token ``ids`` and the bytes ``decoded`` from them."""
     tokens = byte_bpe.load_ranks(_tokenizer_file(BYTE_RANKS, tokenizer_dir))
-    return byte_bpe.decode_ids(byte_bpe.encode_texts(docs, tokens), tokens).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+    return byte_bpe.encode_and_decode(docs, tokens).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

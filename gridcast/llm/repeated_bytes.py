@@ -22,14 +22,13 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 WINDOW, GRAM = 50, 8
 GRAMS = WINDOW - GRAM + 1
 #: Two runs with a window in common agree on this many bytes before their anchor or behind it.
 SIDE = (WINDOW - GRAM + 1) // 2
 #: Bytes of text handled at a time by a reading task, and bytes of runs meant for one bucket.
-CHUNK_BYTES, BUCKET_BYTES = 1 << 21, 1 << 24
+CHUNK_BYTES, BUCKET_BYTES = 1 << 20, 1 << 24
 #: Zero bytes behind a text, so that digits can be read at its end.
 PAD = 128
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
@@ -264,23 +263,25 @@ def _cut(data: bytes, pieces: list[dict[str, int]] | None) -> tuple[int, int, by
     return int(removed.sum()), spans, np.frombuffer(data, dtype=np.uint8)[~removed].tobytes()
 
 
-def _cut_documents(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_documents(names: list[str], as_text: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [text.as_py().encode() for text in batch.column(1)]
         cuts = [_cut(data, pieces.as_py()) for data, pieces in zip(texts, batch.column(2))]
         removed, spans, kept = zip(*cuts) if cuts else ((), (), ())
+        left = pa.array([data.decode("utf-8", "ignore") for data in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
         numbers = [pa.array(column, pa.int64()) for column in (map(len, texts), removed, spans)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), *numbers, pa.array(kept, pa.binary())], names=names)
+        yield pa.RecordBatch.from_arrays([batch.column(0), *numbers, left], names=names)
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = ()) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = (), as_text: bool = False) -> DataFrame:
     """Remove every byte covered by a 50-byte string that also starts in a document of smaller id.
 
     One row per input row: ``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
     stretches) and ``kept`` (the remaining bytes). Strings are judged on the input and never
     cross documents. Null, empty and short texts keep all their bytes; rows without an id take
     no part and stay whole. Repeated rows of one id do not remove each other (their texts must
-    be equal). ``id_col`` is a long. Of the other columns, those named in ``carry`` are appended.
+    be equal). With ``as_text``, ``kept`` is a string, and a character that lost some of its
+    bytes goes whole. ``id_col`` is a long. Of the other columns, those named in ``carry`` are appended.
     """
     row = F.struct(id_col, *carry).alias("row")
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(text_col, F.lit("")).alias("text"), row)
@@ -292,11 +293,5 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = pieces.groupBy("doc").agg(F.collect_list(F.struct("at", "count")).alias("pieces"))
     joined = rows.join(found, "doc", "left").select("row", "text", "pieces")
     columns = ["row", "n_bytes", "n_removed", "n_spans", "kept"]
-    kinds = f"row {joined.schema['row'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary"
-    return joined.mapInArrow(partial(_cut_documents, columns), kinds).select(f"row.{id_col}", *columns[1:], *[f"row.{name}" for name in carry])
-
-
-@F.pandas_udf(StringType())
-def whole_characters(kept: pd.Series) -> pd.Series:
-    """Text of the remaining bytes; a character that lost some of its bytes goes whole."""
-    return kept.str.decode("utf-8", errors="ignore")
+    kinds = f"row {joined.schema['row'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}"
+    return joined.mapInArrow(partial(_cut_documents, columns, as_text), kinds).select(f"row.{id_col}", *columns[1:], *[f"row.{name}" for name in carry])

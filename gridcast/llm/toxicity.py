@@ -151,7 +151,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     best = names.where(F.col("toxic") >= MIN_TOXIC_DOCUMENTS).withColumn("gain", lift * F.sqrt("toxic")).where(lift > 1)
     voters = [r["voter"] for r in best.orderBy(F.desc("gain"), "voter").limit(VOTERS).collect()]
 
-    fired = sample.where(~first_half).mapInPandas(partial(_votes, voters), "toxic int, votes array<int>").orderBy("toxic", "votes").collect()
+    fired = sorted(sample.where(~first_half).mapInPandas(partial(_votes, voters), "toxic int, votes array<int>").collect())
     votes = np.zeros((len(fired), len(voters)))
     for i, row in enumerate(fired):
         votes[i, row["votes"]] = 1

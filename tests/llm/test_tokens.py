@@ -45,8 +45,10 @@ def test_merging_prefers_low_ranks_then_the_left():
 
 
 def test_ids_equal_the_tiktoken_library_and_decode_to_the_text(spark, tokens, tiktoken_encoding):
-    encoded = byte_bpe.encode_texts(documents(spark, TEXTS), tokens)
-    for row in byte_bpe.decode_ids(encoded, tokens).collect():
+    docs = documents(spark, TEXTS)
+    rows = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, tokens), tokens).collect()
+    assert sorted(rows) == sorted(byte_bpe.encode_and_decode(docs, tokens).collect()) and len(rows) == len(TEXTS)
+    for row in rows:
         text = TEXTS[row["doc_id"]] or ""
         assert np.frombuffer(row["ids"], "<u4").tolist() == tiktoken_encoding.encode_ordinary(text)
         assert row["decoded"] == text.encode()
