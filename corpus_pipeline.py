@@ -35,8 +35,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """
     rest = [name for name in docs.columns if name not in ("doc_id", "text", "n_chars")]
     had_text = F.col("text").isNotNull().alias("__had_text")
-    cut = repeated_bytes.remove_repeats(docs.select("*", had_text), carry=[*rest, "n_chars", "__had_text"])
-    text = F.when(F.col("__had_text"), repeated_bytes.whole_characters("kept"))
+    cut = repeated_bytes.remove_repeats(docs.select("*", had_text), carry=[*rest, "n_chars", "__had_text"], as_text=True)
+    text = F.when(F.col("__had_text"), F.col("kept"))
     n_chars = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return cut.withColumn("text", text).withColumn("n_chars", n_chars).select(*docs.columns)
 
