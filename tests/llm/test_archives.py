@@ -35,7 +35,7 @@ def test_both_versions_convert_and_read_back(spark, scratch_dir):
     rows = {r["url"]: r for r in archives.read_warc(spark, f"{scratch_dir}/warc").collect()}
     assert {url: r["record_type"] for url, r in rows.items()} == {
         "http://a.example/x y": "revisit", "http://b.example/": "response", "http://a.example/2": "revisit", "http://b.example/e": "response", "dns:a": "response"
-    }
+    }
     assert bytes(rows["http://b.example/"]["payload"]) == latin and bytes(rows["dns:a"]["payload"]) == b"raw \xff bytes"
     assert rows["http://a.example/x y"]["refers_to_id"] == rows["http://b.example/"]["record_id"]
     assert rows["http://a.example/x y"]["payload_digest"] == archives.payload_digest(latin)

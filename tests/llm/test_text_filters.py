@@ -57,7 +57,7 @@ def test_edited_benchmark_copies_are_found(spark):
     texts = [
         prose(1, 90), f"{prose(2, 50)} {items[0]} {prose(3, 50)}", items[1].upper().replace(" ", ",\n"), f"{prose(4, 30)} {' '.join(few)} {prose(5, 30)}",
         f"{prose(6, 30)} {half} {prose(7, 30)}", f"{dropped} {prose(8, 9)} {items[0]}", *ODD_TEXTS,
-    ]
+    ]
     benchmark = spark.createDataFrame([*enumerate(items), (50, None), (51, ""), (None, "x"), (52, "?!")], "item_id long, text string")
     rows = contamination.find_benchmark_copies(documents(spark, texts), benchmark).collect()
     found = {(r["doc_id"], r["item_id"]): r["similarity"] for r in rows}
