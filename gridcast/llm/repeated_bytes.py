@@ -27,8 +27,9 @@ WINDOW, GRAM = 50, 8
 GRAMS = WINDOW - GRAM + 1
 #: Two runs with a window in common agree on this many bytes before their anchor or behind it.
 SIDE = (WINDOW - GRAM + 1) // 2
-#: Bytes of text handled at a time by a reading task, and bytes of runs meant for one bucket.
-CHUNK_BYTES, BUCKET_BYTES = 1 << 20, 1 << 24
+#: Bytes of text handled at a time by a reading task, bytes of runs that it packs together, and
+#: bytes of runs meant for one bucket. On workers with more memory, larger ones travel better.
+CHUNK_BYTES, PACK_BYTES, BUCKET_BYTES = 1 << 20, 1 << 23, 1 << 24
 #: Zero bytes behind a text, so that digits can be read at its end.
 PAD = 128
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
@@ -194,9 +195,29 @@ def _from_planes(data: bytes, kind: str) -> np.ndarray:
 RUN_COLUMNS = "bucket int, runs int, size int, payload binary, doc long, at long, count long"
 
 
+def _packed(buckets: int, parts: list[tuple[np.ndarray, ...]]) -> Iterator[dict]:
+    """One compressed payload per bucket from runs: bucket, document, position, count, anchor, text."""
+    codec = pa.Codec("zstd", 6)
+    bucket, doc, at, count, anchor, text = map(np.concatenate, zip(*parts))
+    length = count + WINDOW - 1
+    start = np.cumsum(length) - length
+    order = np.argsort(bucket, kind="stable")
+    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    for b in np.flatnonzero(np.diff(edges)).tolist():
+        r = order[edges[b] : edges[b + 1]]
+        numbers = [_planes(np.diff(doc[r], prepend=0), "<i8"), _planes(at[r], "<i4"), _planes(count[r], "u1"), _planes(anchor[r], "u1")]
+        raw = b"".join([*numbers, text[_places(start[r], length[r])].tobytes()])
+        yield {"bucket": b, "runs": len(r), "size": len(raw), "payload": codec.compress(raw, asbytes=True)}
+
+
+def _places(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """All positions of stretches, one stretch after the other."""
+    return np.repeat(start - (np.cumsum(length) - length), length) + np.arange(length.sum())
+
+
 def _deal_runs(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs packed per bucket, and the stretches already known to repeat."""
-    codec = pa.Codec("zstd", 6)
+    waiting, size = [], 0
     for group in _segments(batches):
         sizes = np.array([len(part) for _, _, part in group])
         ends = np.cumsum(sizes)
@@ -207,22 +228,22 @@ def _deal_runs(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         at = start - (ends - sizes)[segment] + np.array([a for _, a, _ in group])[segment]
         result = repeated_runs(text, start, count, anchor, doc)
         known = zip(*(column.tolist() for column in _stretches(doc, at, count, result)))
-        rows = [{"bucket": d % buckets, "doc": d, "at": first, "count": size} for d, first, size in known]
+        rows = [{"bucket": d % buckets, "doc": d, "at": first, "count": n} for d, first, n in known]
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, schema=RUN_SCHEMA)
         sent = np.ones(len(start), dtype=bool)
         sent[result[0]] = False
-        bucket = (anchor_keys(text, anchor) >> np.uint64(32)) % np.uint64(buckets)
-        order = np.flatnonzero(sent)
-        order = order[np.argsort(bucket[order], kind="stable")]
-        edges = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-        for b in np.flatnonzero(np.diff(edges)).tolist():
-            r = order[edges[b] : edges[b + 1]]
-            length = count[r] + WINDOW - 1
-            places = np.repeat(start[r] - (np.cumsum(length) - length), length) + np.arange(length.sum())
-            raw = b"".join(
-                [_planes(np.diff(doc[r], prepend=0), "<i8"), _planes(at[r], "<i4"), _planes(count[r], "u1"), _planes((anchor - start)[r], "u1"), text[places].tobytes()]
-            )
-            rows.append({"bucket": b, "runs": len(r), "size": len(raw), "payload": codec.compress(raw, asbytes=True)})
-        yield pa.RecordBatch.from_pylist(rows, schema=RUN_SCHEMA)
+        r = np.flatnonzero(sent)
+        if len(r):
+            bucket = ((anchor_keys(text, anchor[r]) >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
+            sent_text = text[_places(start[r], count[r] + WINDOW - 1)]
+            waiting.append((bucket, doc[r], at[r], count[r].astype(np.int32), (anchor - start)[r].astype(np.uint8), sent_text))
+            size += len(sent_text)
+        if size >= PACK_BYTES:
+            yield pa.RecordBatch.from_pylist(list(_packed(buckets, waiting)), schema=RUN_SCHEMA)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.RecordBatch.from_pylist(list(_packed(buckets, waiting)), schema=RUN_SCHEMA)
 
 
 RUN_SCHEMA = pa.schema([("bucket", pa.int32()), ("runs", pa.int32()), ("size", pa.int32()), ("payload", pa.binary()), ("doc", pa.int64()), ("at", pa.int64()), ("count", pa.int64())])
