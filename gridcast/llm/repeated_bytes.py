@@ -29,7 +29,7 @@ GRAMS = WINDOW - GRAM + 1
 SIDE = (WINDOW - GRAM + 1) // 2
 #: Bytes of text handled at a time by a reading task, bytes of runs that it packs together, and
 #: bytes of runs meant for one bucket. On workers with more memory, larger ones travel better.
-CHUNK_BYTES, PACK_BYTES, BUCKET_BYTES = 1 << 20, 1 << 23, 1 << 24
+CHUNK_BYTES, PACK_BYTES, BUCKET_BYTES = 1 << 20, 1 << 24, 1 << 24
 #: Zero bytes behind a text, so that digits can be read at its end.
 PAD = 128
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
