@@ -65,6 +65,15 @@ def test_chunks_catch_shared_passages_and_leave_other_texts(spark):
     assert all(bytes(r["kept"]).decode() is not None and len(r["kept"]) + r["n_removed"] == r["n_bytes"] for r in rows.values())
 
 
+def test_every_shared_passage_of_over_fifty_words_is_found(spark):
+    passages = [prose(1000 + i, 51) for i in range(400)]
+    texts = [prose(2000 + i, 20) + " " + passage + " " + prose(3000 + i, 20) for i, passage in enumerate(passages)]
+    texts += [prose(4000 + i, 20) + " " + passage + " " + prose(5000 + i, 20) for i, passage in enumerate(passages)]
+    rows = {r["doc_id"]: r["n_removed"] for r in content_chunks.remove_repeated_chunks(documents(spark, texts)).collect()}
+    assert all(rows[i] == 0 for i in range(400))
+    assert all(len(passage.encode()) // 2 < rows[400 + i] <= len(passage.encode()) + 2 for i, passage in enumerate(passages))
+
+
 def test_chunk_cuts_resist_insertions_and_keep_characters_whole():
     text = prose(5, 900).encode()
     cuts = {text[a:b] for a, b in zip([0, *content_chunks.cut_points(text)], content_chunks.cut_points(text))}
