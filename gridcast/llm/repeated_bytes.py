@@ -10,6 +10,11 @@ the window. Equal windows have the same anchor at the same place, so the anchor
 task. Anchors and the bytes beside them are also the first thing compared there: most occur
 once, and the suffixes around them need no sorting. Each task that reads documents first settles what repeats among
 them, so a passage that very many documents share is sent once per task.
+
+An anchor with very many different runs, as in a short line that stands in many surroundings,
+would fill one task. Such anchors are counted first, and their windows travel one by one, each to
+the task that its own bytes choose. Where a text repeats itself at a short distance, as in a row
+of dashes, equal neighbouring runs travel as one.
 """
 
 from __future__ import annotations
@@ -30,6 +35,8 @@ SIDE = (WINDOW - GRAM + 1) // 2
 #: Bytes of text handled at a time by a reading task, bytes of runs that it packs together, and
 #: bytes of runs meant for one bucket. On workers with more memory, larger ones travel better.
 CHUNK_BYTES, PACK_BYTES, BUCKET_BYTES = 1 << 20, 1 << 24, 1 << 24
+#: Different runs from which on the windows of an anchor travel one by one.
+CROWDED_RUNS = 1 << 16
 #: Zero bytes behind a text, so that digits can be read at its end.
 PAD = 128
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
@@ -75,6 +82,30 @@ def runs_of(text: np.ndarray, last_window: np.ndarray) -> tuple[np.ndarray, np.n
     return at[first], np.diff(np.append(first, len(at))), anchor[first]
 
 
+def _cycles(text: np.ndarray, start: np.ndarray, count: np.ndarray, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First run of each series of equal runs that follow each other, and their number."""
+    if not len(start):
+        return start, start
+    step = start[:-1] + count[:-1]
+    same = np.flatnonzero((start[1:] == step) & (count[1:] == count[:-1]) & (anchor[1:] - anchor[:-1] == count[:-1]))
+    for depth in range(0, WINDOW + GRAMS, 8):
+        at = start[same] + np.minimum(depth, count[same] + WINDOW - 9)
+        same = same[digits(text, at) == digits(text, at + count[same])]
+    head = np.ones(len(start), dtype=bool)
+    head[same + 1] = False
+    first = np.flatnonzero(head)
+    return first, np.diff(np.append(first, len(start)))
+
+
+def _window_keys(text: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A hash of all bytes of the window at each position."""
+    key = np.zeros(len(at), dtype=np.uint64)
+    for depth in (*range(0, WINDOW - 8, 8), WINDOW - 8):
+        digit = digits(text, at + depth)
+        key = _mixed(key, digit, digit)
+    return key
+
+
 def _shared(key: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """Indices whose key more than one document has, sorted by key."""
     if not len(key):
@@ -150,12 +181,24 @@ def repeated_runs(text: np.ndarray, start: np.ndarray, count: np.ndarray, anchor
     return again, owner[found], offset[found]
 
 
-def _stretches(doc: np.ndarray, at: np.ndarray, count: np.ndarray, result: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document, first position and number of positions of each stretch that repeats."""
+def _stretches(
+    doc: np.ndarray, at: np.ndarray, count: np.ndarray, times: np.ndarray, stride: np.ndarray, result: tuple[np.ndarray, np.ndarray, np.ndarray]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, first position and number of positions of each stretch that repeats.
+
+    A run stands at ``times`` places, ``stride`` positions apart.
+    """
     again, owner, offset = result
-    doc = np.concatenate([doc[again], doc[owner]])
-    first = np.concatenate([at[again], at[owner] + offset])
-    size = np.concatenate([count[again], np.ones(len(owner), dtype=np.int64)])
+    joined = stride[again] == count[again]
+    apart = again[~joined]
+    again = again[joined]
+    run, shift = np.concatenate([apart, owner]), np.concatenate([np.zeros(len(apart), dtype=np.int64), offset])
+    size = np.concatenate([count[apart], np.ones(len(owner), dtype=np.int64)])
+    turn = _places(np.zeros(len(run), dtype=np.int64), times[run])
+    run, shift, size = (np.repeat(column, times[run]) for column in (run, shift, size))
+    doc = np.concatenate([doc[again], doc[run]])
+    first = np.concatenate([at[again], at[run] + shift + turn * stride[run]])
+    size = np.concatenate([count[again] * times[again], size])
     order = np.lexsort((first, doc))
     doc, first, end = doc[order], first[order], (first + size)[order]
     new = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (first[1:] != end[:-1])])[: len(doc)])
@@ -196,9 +239,9 @@ RUN_COLUMNS = "bucket int, runs int, size int, payload binary, doc long, at long
 
 
 def _packed(buckets: int, parts: list[tuple[np.ndarray, ...]]) -> Iterator[dict]:
-    """One compressed payload per bucket from runs: bucket, document, position, count, anchor, text."""
+    """One compressed payload per bucket from runs: bucket, document, position, count, times, stride, anchor, text."""
     codec = pa.Codec("zstd", 6)
-    bucket, doc, at, count, anchor, text = map(np.concatenate, zip(*parts))
+    bucket, doc, at, count, times, stride, anchor, text = map(np.concatenate, zip(*parts))
     length = count + WINDOW - 1
     start = np.cumsum(length) - length
     order = np.argsort(bucket, kind="stable")
@@ -206,6 +249,7 @@ def _packed(buckets: int, parts: list[tuple[np.ndarray, ...]]) -> Iterator[dict]
     for b in np.flatnonzero(np.diff(edges)).tolist():
         r = order[edges[b] : edges[b + 1]]
         numbers = [_planes(np.diff(doc[r], prepend=0), "<i8"), _planes(at[r], "<i4"), _planes(count[r], "u1"), _planes(anchor[r], "u1")]
+        numbers += [_planes(times[r] - 1, "<i4"), _planes(stride[r] - count[r], "u1")]
         raw = b"".join([*numbers, text[_places(start[r], length[r])].tobytes()])
         yield {"bucket": b, "runs": len(r), "size": len(raw), "payload": codec.compress(raw, asbytes=True)}
 
@@ -215,7 +259,30 @@ def _places(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.repeat(start - (np.cumsum(length) - length), length) + np.arange(length.sum())
 
 
-def _deal_runs(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_runs(share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Different runs of each anchor that has at least ``share`` of them for each byte read."""
+    for group in _segments(batches):
+        sizes = np.array([len(part) for _, _, part in group])
+        text = np.frombuffer(b"".join(part for _, _, part in group) + bytes(PAD), dtype=np.uint8)
+        start, count, anchor = runs_of(text, np.repeat(np.cumsum(sizes) - WINDOW, sizes))
+        key = anchor_keys(text, anchor)
+        code = _mixed(key, digits(text, start), digits(text, start + count + WINDOW - 9))
+        keys, runs = np.unique(key[np.unique(code, return_index=True)[1]], return_counts=True)
+        many = runs >= share * sizes.sum()
+        yield pa.RecordBatch.from_arrays([pa.array(keys[many].view(np.int64)), pa.array(runs[many])], names=["anchor", "runs"])
+
+
+def _crowded_anchors(named: DataFrame, total: int) -> np.ndarray:
+    """Every anchor with ``CROWDED_RUNS`` different runs, and none with less than half of them.
+
+    What the reading tasks leave out adds up to less than the other half.
+    """
+    counts = named.mapInArrow(partial(_count_runs, CROWDED_RUNS / 2 / max(1, total)), "anchor long, runs long")
+    rows = counts.groupBy("anchor").agg(F.sum("runs").alias("runs")).where(F.col("runs") >= CROWDED_RUNS / 2).collect()
+    return np.array([row["anchor"] for row in rows], dtype=np.int64).view(np.uint64)
+
+
+def _deal_runs(buckets: int, crowded: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs packed per bucket, and the stretches already known to repeat."""
     waiting, size = [], 0
     for group in _segments(batches):
@@ -223,21 +290,33 @@ def _deal_runs(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         ends = np.cumsum(sizes)
         text = np.frombuffer(b"".join(part for _, _, part in group) + bytes(PAD), dtype=np.uint8)
         start, count, anchor = runs_of(text, np.repeat(ends - WINDOW, sizes))
+        first, times = _cycles(text, start, count, anchor)
+        start, count, anchor = start[first], count[first], anchor[first]
         segment = np.searchsorted(ends, start, side="right")
         doc = np.array([d for d, _, _ in group])[segment]
         at = start - (ends - sizes)[segment] + np.array([a for _, a, _ in group])[segment]
         result = repeated_runs(text, start, count, anchor, doc)
-        known = zip(*(column.tolist() for column in _stretches(doc, at, count, result)))
+        known = zip(*(column.tolist() for column in _stretches(doc, at, count, times, count, result)))
         rows = [{"bucket": d % buckets, "doc": d, "at": first, "count": n} for d, first, n in known]
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema=RUN_SCHEMA)
         sent = np.ones(len(start), dtype=bool)
         sent[result[0]] = False
-        r = np.flatnonzero(sent)
-        if len(r):
-            bucket = ((anchor_keys(text, anchor[r]) >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
-            sent_text = text[_places(start[r], count[r] + WINDOW - 1)]
-            waiting.append((bucket, doc[r], at[r], count[r].astype(np.int32), (anchor - start)[r].astype(np.uint8), sent_text))
+        key = anchor_keys(text, anchor)
+        alone = sent & np.isin(key, crowded)
+        r, w = np.flatnonzero(sent & ~alone), np.flatnonzero(alone)
+        offset = _places(np.zeros(len(w), dtype=np.int64), count[w])
+        w = np.repeat(w, count[w])
+        unknown = ~np.isin(w * WINDOW + offset, result[1] * WINDOW + result[2])
+        w, offset = w[unknown], offset[unknown]
+        run, shift = np.concatenate([r, w]), np.concatenate([np.zeros(len(r), dtype=np.int64), offset])
+        if len(run):
+            positions = np.concatenate([count[r], np.ones(len(w), dtype=np.int64)])
+            spread = np.concatenate([key[r], _window_keys(text, start[w] + offset)])
+            bucket = ((spread >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
+            sent_text = text[_places(start[run] + shift, positions + WINDOW - 1)]
+            places = (anchor[run] - start[run] - shift).astype(np.uint8)
+            waiting.append((bucket, doc[run], at[run] + shift, positions.astype(np.int32), times[run].astype(np.int32), count[run].astype(np.int32), places, sent_text))
             size += len(sent_text)
         if size >= PACK_BYTES:
             yield pa.RecordBatch.from_pylist(list(_packed(buckets, waiting)), schema=RUN_SCHEMA)
@@ -255,19 +334,19 @@ def _compare_bucket(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows[rows["payload"].notna()]
     if not len(rows):
         return known
-    columns: list[list[np.ndarray]] = [[], [], [], [], []]
+    columns: list[list[np.ndarray]] = [[] for _ in range(7)]
     for n, size, payload in zip(rows["runs"].astype(int), rows["size"].astype(int), rows["payload"]):
         raw = pa.decompress(payload, decompressed_size=size, codec="zstd", asbytes=True)
-        edges = np.cumsum([0, 8 * n, 4 * n, n, n])
-        for column, kind, a, b in zip(columns, ("<i8", "<i4", "u1", "u1", "u1"), edges, [*edges[1:], size]):
+        edges = np.cumsum([0, 8 * n, 4 * n, n, n, 4 * n, n])
+        for column, kind, a, b in zip(columns, ("<i8", "<i4", "u1", "u1", "<i4", "u1", "u1"), edges, [*edges[1:], size]):
             column.append(_from_planes(raw[a:b], kind))
         columns[0][-1] = np.cumsum(columns[0][-1])
-    columns[4].append(np.zeros(PAD, dtype=np.uint8))
-    doc, at, count, anchor, text = map(np.concatenate, columns)
-    at, count = at.astype(np.int64), count.astype(np.int64)
+    columns[6].append(np.zeros(PAD, dtype=np.uint8))
+    doc, at, count, anchor, times, stride, text = map(np.concatenate, columns)
+    at, count, times = at.astype(np.int64), count.astype(np.int64), times.astype(np.int64) + 1
     length = count + WINDOW - 1
     start = np.cumsum(length) - length
-    found = _stretches(doc, at, count, repeated_runs(text, start, count, start + anchor, doc))
+    found = _stretches(doc, at, count, times, count + stride, repeated_runs(text, start, count, start + anchor, doc))
     return pd.concat([known, pd.DataFrame(dict(zip(("doc", "at", "count"), found)))])
 
 
@@ -309,7 +388,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     named = rows.where("doc IS NOT NULL").select("doc", "text")
     total = named.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = max(1, total * 4 // BUCKET_BYTES)
-    dealt = named.mapInArrow(partial(_deal_runs, buckets), RUN_COLUMNS)
+    dealt = named.mapInArrow(partial(_deal_runs, buckets, _crowded_anchors(named, total)), RUN_COLUMNS)
     pieces = dealt.groupBy("bucket").applyInPandas(_compare_bucket, "doc long, at long, count long")
     found = pieces.groupBy("doc").agg(F.collect_list(F.struct("at", "count")).alias("pieces"))
     joined = rows.join(found, "doc", "left").select("row", "text", "pieces")

@@ -1,5 +1,8 @@
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from gridcast.llm import content_chunks, repeated_bytes
 from tests.llm.texts import ODD_TEXTS, documents, prose
 
@@ -41,14 +44,33 @@ def test_many_buckets_and_cut_texts_change_nothing(spark, monkeypatch):
     assert {r["doc_id"]: r["n_removed"] for r in rows} == {i: r[1] for i, r in enumerate(plain_removal(texts))}
     cut = [t.encode() for t in texts[:3]]
     monkeypatch.setattr(repeated_bytes, "CHUNK_BYTES", 100)
-    import pyarrow as pa
-
     batch = pa.RecordBatch.from_pydict({"doc": [0, 1, 2], "text": texts[:3]})
     parts = [part for group in repeated_bytes._segments([batch]) for part in group]
     windows = {(doc, at + i) for doc, at, data in parts for i in range(len(data) - 49)}
     assert windows == {(doc, i) for doc, data in enumerate(cut) for i in range(len(data) - 49)}
 
 
+def test_lines_in_many_surroundings_spread_over_buckets(spark, monkeypatch):
+    line = "all rights reserved by the owners"
+    texts = [prose(i, 30) + line + prose(500 + i, 30) for i in range(300)] + corpus() + ["- " * 300 + line, line + " -" * 400]
+    monkeypatch.setattr(repeated_bytes, "CROWDED_RUNS", 100)
+    docs = documents(spark, texts).repartition(3)
+    crowded = repeated_bytes._crowded_anchors(docs.selectExpr("doc_id doc", "coalesce(text, '') text"), sum(len((t or "").encode()) for t in texts))
+    assert len(crowded)
+    rows = repeated_bytes.remove_repeats(docs).collect()
+    found = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in rows}
+    assert [found[i] for i in range(len(texts))] == plain_removal(texts)
+    batch = pa.RecordBatch.from_pydict({"doc": range(300), "text": texts[:300]})
+    sent = [row["runs"] for part in repeated_bytes._deal_runs(50, crowded, [batch]) for row in part.to_pylist() if row["payload"]]
+    assert max(sent) < 3 * sum(sent) / 50
+
+
+def test_a_row_of_equal_characters_is_sent_once():
+    batch = pa.RecordBatch.from_pydict({"doc": [1, 2], "text": ["-" * 100_000, "=-" * 50_000]})
+    none = np.zeros(0, dtype=np.uint64)
+    assert sum(row["runs"] or 0 for part in repeated_bytes._deal_runs(1, none, [batch]) for row in part.to_pylist()) < 10
+
+
 def test_carried_columns_rows_without_id_and_empty_table(spark):
     docs = documents(spark, [PASSAGE, PASSAGE, PASSAGE, None], [1, None, 2, 3])
     rows = repeated_bytes.remove_repeats(docs, carry=["shard"]).collect()
