@@ -15,12 +15,15 @@ from gridcast.llm import (
     byte_bpe,
     contamination,
     content_chunks,
+    fill_in_middle,
     repeated_bytes,
     sharding,
     simhash,
+    text_repetition,
     token_counts,
     toxicity,
     vectors,
+    whitening,
 )
 
 PIECE_MODEL, BYTE_RANKS = "piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken"
@@ -111,3 +114,25 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of a document and a benchmark item it holds at a similarity of 0.8 or more."""
     return contamination.find_benchmark_copies(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding on the four leading principal components, at unit variance."""
+    white = whitening.whiten(_table(spark, data_dir, "embeddings"), k=4)
+    return white.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def document_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle: form, lengths, digests of output and restored text."""
+    gapped = fill_in_middle.fill_in_middle(_table(spark, data_dir, "documents"), seed=1, plain_percent=10, spm_percent=20)
+    restored = fill_in_middle.restored_text()
+    return gapped.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restored.cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of words, symbols, repeated lines and repeated passages per document, and whether it is kept."""
+    return text_repetition.judge_repetition(text_repetition.measure_repetition(_table(spark, data_dir, "documents")))
