@@ -71,39 +71,61 @@ def naive_frame(
     if season < 1:
         raise ValueError("season must be at least 1")
     w = Window.partitionBy(*keys).orderBy(ts)
-    whole = Window.partitionBy(*keys)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     split = split_label(ts, train_end, val_end)
     staged = series.select(*keys, ts, F.col(target).alias("__y"), split.alias("__split"))
-    is_train = F.col("__split") == "train"
-    hist = F.collect_list("__y").over(w.rowsBetween(1 - season, 0))
+    train_y = F.when(F.col("__split") == "train", F.struct("__y"))
     staged = staged.select(
         "*",
         F.row_number().over(w).alias("__rn"),
-        F.count_if(is_train).over(whole).alias("__n_train"),
-        F.when(is_train, hist).alias("__hist"),
-    )
-    last_train = F.col("__split") == "train"
-    carried = staged.select(
-        "*",
-        F.max_by(F.when(last_train, F.col("__hist")), F.when(last_train, F.col("__rn"))).over(whole).alias("__h"),
-        F.max_by(F.when(last_train, F.col("__y")), F.when(last_train, F.col("__rn"))).over(whole).alias("__last"),
+        F.count(train_y).over(whole).alias("__n_train"),
+        F.last(train_y, ignorenulls=True).over(whole).alias("__last"),
     )
+    # Rows are dealt to the places of a season counted from the end of training, so the last training
+    # row of a place is the one that its later rows repeat.
+    place = F.pmod(F.col("__rn") - F.col("__n_train") - 1, F.greatest(F.least(F.col("__n_train"), F.lit(season)), F.lit(1)))
+    in_place = Window.partitionBy(*keys, "__place").orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = staged.withColumn("__place", place)
     is_val = F.col("__split") == "val"
-    i = F.col("__rn") - F.col("__n_train") - 1
-    size = F.coalesce(F.size("__h"), F.lit(0))
-    seasonal = F.when(size > 0, F.element_at("__h", (F.pmod(i, F.greatest(size, F.lit(1))) + 1).cast("int"))).otherwise(
-        F.lit(0.0)
-    )
-    return carried.select(
+    repeated = F.last(train_y, ignorenulls=True).over(in_place)["__y"]
+    seasonal = F.when(F.col("__n_train") > 0, repeated).otherwise(F.lit(0.0))
+    return placed.select(
         *keys,
         ts,
         F.col("__split").alias("split"),
         F.col("__y").alias("actual"),
-        F.when(is_val, F.col("__last")).alias("persistence"),
+        F.when(is_val, F.col("__last.__y")).alias("persistence"),
         F.when(is_val, seasonal).alias("seasonal_naive"),
     )
 
 
+def last_season(series: DataFrame, keys: Sequence[str], ts: str, target: str, train_end: str, season: int = 168) -> DataFrame:
+    """What a naive forecaster remembers: the last ``season`` training values of each series.
+
+    Returns ``(*keys, place, places, value)``, places numbered from 0 in time order.  A season of one
+    value gives persistence.
+    """
+    newest = Window.partitionBy(*keys).orderBy(F.col(ts).desc())
+    kept = series.where(F.col(ts) < ts_literal(train_end)).withColumn("__age", F.row_number().over(newest)).where(F.col("__age") <= season)
+    places = F.count(F.lit(1)).over(newest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    counted = kept.select(*keys, "__age", places.alias("places"), F.col(target).alias("value"))
+    place = (F.col("places") - F.col("__age")).cast("bigint").alias("place")
+    return counted.select(*keys, place, "places", "value")
+
+
+def repeat_season(rows: DataFrame, season: DataFrame, keys: Sequence[str], ts: str, unknown: float | None = None) -> DataFrame:
+    """``rows`` with a ``prediction`` that repeats each series' remembered season from its first row on.
+
+    Series without a season are predicted as ``unknown``.
+    """
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(ts)) - 1
+    lengths = season.groupBy(*keys).agg(F.max("places").alias("__places"))
+    placed = rows.withColumn("__i", number).join(lengths, list(keys), "left").withColumn("place", F.col("__i") % F.col("__places"))
+    found = placed.join(season.drop("places"), [*keys, "place"], "left")
+    value = F.when(F.col("__places").isNotNull(), F.col("value")).otherwise(F.lit(unknown).cast("double"))
+    return found.select(*rows.columns, value.alias("prediction"))
+
+
 def rolling_origin_backtest(
     series: DataFrame, keys: Sequence[str], ts: str, target: str, season: int = 168
 ) -> DataFrame:

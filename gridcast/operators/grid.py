@@ -27,13 +27,15 @@ def reindex_to_grid(
     ts: str = "ts",
     step_hours: int = 1,
     present_col: str | None = None,
+    constant_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Put each series on a regular grid from its first to its last time; absent
     times become rows of nulls.
 
     The grid starts at each series' first time; rows off that grid are
     discarded, not averaged.  With ``present_col`` a boolean column tells
-    which grid rows had a row in ``df``.
+    which grid rows had a row in ``df``.  ``constant_cols`` hold one value per
+    series, which absent times get too.
 
     The grid is built inside one window per series: every on-grid row emits
     itself plus the empty steps up to the next row (``lead``), so the input
@@ -56,7 +58,7 @@ def reindex_to_grid(
     cols = [
         *[F.col(k) for k in keys],
         F.col("__grid").alias(ts),
-        *[F.when(is_row, F.col(c)).alias(c) for c in values],
+        *[F.col(c) if c in constant_cols else F.when(is_row, F.col(c)).alias(c) for c in values],
     ]
     if present_col:
         cols.append(is_row.alias(present_col))
@@ -67,6 +69,11 @@ def _series_window(keys: Sequence[str], ts: str):
     return Window.partitionBy(*keys).orderBy(ts)
 
 
+def whole_series(keys: Sequence[str], ts: str):
+    """Frame of all rows of a series, in the ordered window, so that it needs no pass of its own."""
+    return _series_window(keys, ts).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def mark_short_runs(
     df: DataFrame,
     keys: Sequence[str],
@@ -83,13 +90,12 @@ def mark_short_runs(
     boundaries.
     """
     w = _series_window(keys, ts)
-    whole = Window.partitionBy(*keys)
     complete = F.lit(True)
     for c in value_cols:
         complete = complete & F.col(c).isNotNull()
-    staged = df.withColumn("__complete", complete).withColumn("__pos", F.row_number().over(w))
-    pos = F.col("__pos")
-    n = F.count(F.lit(1)).over(whole)
+    rows = F.count(F.lit(1)).over(whole_series(keys, ts))
+    staged = df.select("*", complete.alias("__complete"), F.row_number().over(w).alias("__pos"), rows.alias("__rows"))
+    pos, n = F.col("__pos"), F.col("__rows")
     complete_pos = F.when(F.col("__complete"), pos)
     if max_gap <= 0:
         return staged.withColumn("__fillable", F.lit(False))

@@ -97,6 +97,34 @@ def source_consistency(manifests: DataFrame) -> DataFrame:
     return counts.withColumn("verdict", verdict).withColumn("passes", F.col("verdict") != "mixed")
 
 
+def delivering_batches(manifests: DataFrame, feed: str, earliest: str) -> DataFrame:
+    """Which ingest batch delivered the rows of a feed published in which interval, per subject and day.
+
+    A batch delivers what was published after the subject's previous manifest entry and up to its own
+    (of entries written together, the one of lowest id counts).  Each interval is repeated for
+    every day it touches, from the day ``earliest`` on, so that rows find theirs by an equal day and no
+    subject's rows are sorted.  Returns ``(subject, day, after, upto, batch_id, verdict)``.
+    """
+    verdicts = source_consistency(manifests).select("batch_id", "verdict")
+    entries = manifests.where(F.col("feed") == feed).withColumn("subject", F.lower(F.trim("subject")))
+    first = F.min(F.struct("entry_id", "batch_id"))["batch_id"].alias("batch_id")
+    written = entries.groupBy("subject", F.col("written_at").alias("upto")).agg(first)
+    previous = F.lag("upto").over(Window.partitionBy("subject").orderBy("upto"))
+    spans = written.withColumn("after", previous).where(F.to_date("upto") >= F.lit(earliest).cast("date"))
+    start = F.greatest(F.coalesce(F.to_date("after"), F.lit(earliest).cast("date")), F.lit(earliest).cast("date"))
+    days = spans.withColumn("day", F.explode(F.sequence(start, F.to_date("upto"))))
+    return days.join(verdicts, "batch_id", "left").select("subject", "day", "after", "upto", "batch_id", "verdict")
+
+
+def trace_batches(rows: DataFrame, deliveries: DataFrame, subject: str = "area_code", published: str = "published_at") -> DataFrame:
+    """Each of ``rows`` with the ``batch_id`` that delivered it and its ``verdict``; both null while pending."""
+    keyed = rows.select("*", F.lower(F.trim(subject)).alias("__subject"), F.to_date(published).alias("__day"))
+    d = deliveries
+    inside = (d["after"].isNull() | (F.col(published) > d["after"])) & (F.col(published) <= d["upto"])
+    joined = keyed.join(d, (F.col("__subject") == d["subject"]) & (F.col("__day") == d["day"]) & inside, "left")
+    return joined.select(*[keyed[c] for c in rows.columns], d["batch_id"], d["verdict"])
+
+
 class MixedSourcesError(ValueError):
     """An ingest batch mixes real and synthetic data."""
 

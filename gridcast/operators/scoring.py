@@ -92,17 +92,20 @@ def row_errors(
     keys = F.map_keys(m)
     missing = F.transform(F.array_except(expected, keys), lambda k: F.concat(F.lit("missing:"), k))
     extra = F.transform(F.array_except(keys, allowed), lambda k: F.concat(F.lit("extra:"), k))
+    # One lambda checks every feature against its bounds, so the plan does not grow with their number.
+    open_range = (-float("inf"), float("inf"))
+    bounds = [[F.lit(float(v)) for v in ranges.get(f, open_range)] for f in features]
+    limits = F.array(*[F.struct(F.lit(f).alias("f"), lo.alias("lo"), hi.alias("hi")) for f, (lo, hi) in zip(features, bounds)])
+
+    cells = F.transform(
+        limits, lambda c: F.struct(c["f"].alias("f"), c["lo"].alias("lo"), c["hi"].alias("hi"), variant_number(m[c["f"]]).alias("x"))
+    )
+
+    def verdict(cell: Column) -> Column:
+        outside = F.when(~cell["x"].between(cell["lo"], cell["hi"]), F.concat(F.lit("out_of_range:"), cell["f"]))
+        return F.when(_finite(cell["x"]), outside).when(F.array_contains(keys, cell["f"]), F.concat(F.lit("not_number:"), cell["f"]))
+
     checks = []
-    for f in features:
-        v = m[f]
-        x = variant_number(v)
-        present = F.map_contains_key(m, f)
-        checks.append(F.when(present & ~_finite(x), F.lit(f"not_number:{f}")))
-        if f in ranges:
-            lo, hi = ranges[f]
-            checks.append(
-                F.when(present & _finite(x) & ~x.between(lo, hi), F.lit(f"out_of_range:{f}"))
-            )
     if "timestamp" in optional:
         ts_text = F.when(
             F.schema_of_variant(m["timestamp"]) == "STRING", F.try_variant_get(m["timestamp"], "$", "string")
@@ -110,7 +113,7 @@ def row_errors(
         ok = ts_text.isNotNull() & F.trim(ts_text).rlike(INSTANT_PATTERN) & F.trim(ts_text).rlike(_ZONED)
         ok = ok & zoned_timestamp(F.trim(ts_text)).isNotNull()
         checks.append(F.when(F.map_contains_key(m, "timestamp") & ~ok, F.lit("bad_timestamp")))
-    errors = F.concat(missing, extra, F.array_compact(F.array(*checks)))
+    errors = F.concat(missing, extra, F.array_compact(F.transform(cells, verdict)), F.array_compact(F.array(*checks).cast("array<string>")))
     return F.array_sort(F.array_distinct(errors))
 
 
@@ -150,10 +153,7 @@ def validate_feature_rows(
 
 def feature_values(validated: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """Valid rows with one double column per feature, taken from the body by name."""
-    valid = validated.where("valid")
-    return valid.select(
-        "request_id",
-        "row_no",
-        "area_code",
-        *[variant_number(F.col("__m")[f]).alias(f) for f in features],
-    )
+    names = F.array(*[F.lit(f) for f in features])
+    values = F.transform(names, lambda f: variant_number(F.col("__m")[f])).alias("__x")
+    valid = validated.where("valid").select("request_id", "row_no", "area_code", values)
+    return valid.select("request_id", "row_no", "area_code", *[F.col("__x")[i].alias(f) for i, f in enumerate(features)])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.operators.baselines import split_label
@@ -53,11 +53,23 @@ def resolve_selection(
     return [c for c, g in groups_of.items() if g in wanted_groups or c in wanted_cols]
 
 
-def drop_selected_nulls(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
-    """Rows whose target and every selected feature are known; other nulls do not matter."""
+def drop_selected_nulls(
+    df: DataFrame, features: Sequence[str], target: str, optional: Sequence[str] = (), keys: Sequence[str] = ("area_code",), ts: str = "ts"
+) -> DataFrame:
+    """Rows whose target and every selected feature are known; other nulls do not matter.
+
+    An ``optional`` feature that a series never has drops none of its rows and stays null there.
+    """
     if not features:
         raise SelectionError("empty feature selection")
-    return df.dropna(subset=[target, *features])
+    series = Window.partitionBy(*keys).orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    wanted = [c for c in features if c in optional]
+    if not wanted:
+        return df.dropna(subset=[target, *features])
+    known = F.col(target).isNotNull()
+    for c in features:
+        known &= (F.col(c).isNotNull() | ~F.col(f"__has_{c}")) if c in wanted else F.col(c).isNotNull()
+    return df.select("*", *[(F.count(c).over(series) > 0).alias(f"__has_{c}") for c in wanted]).where(known).select(*df.columns)
 
 
 def label_splits(df: DataFrame, train_end: str, val_end: str, ts: str = "ts") -> DataFrame:

@@ -32,6 +32,21 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(~F.isnan(col), col)
 
 
+# Grids (in powers of two) that values are split on before they are summed.
+COARSE_GRID, FINE_GRID, GRID_LIMIT = 2.0**20, 2.0**50, 2.0**32
+
+
+def order_free_sum(c: Column) -> Column:
+    """Sum of doubles that comes out the same, to the last bit, in any order of rows.
+
+    Each value is split into a multiple of 2^-20 and the rest, rounded to 2^-50. Sums of either part
+    are exact as long as they stay below 2^33 and 2^3, so no order can round them differently.
+    """
+    coarse = F.rint(c * COARSE_GRID) / COARSE_GRID
+    rest = F.when(F.abs(c) < GRID_LIMIT, F.rint((c - coarse) * FINE_GRID) / FINE_GRID).when(c.isNotNull(), 0.0)
+    return F.sum(coarse) + F.sum(rest)
+
+
 def keep_by_precedence(
     df: DataFrame, keys: Sequence[str], precedence: Sequence[str | Column]
 ) -> DataFrame:
@@ -145,7 +160,7 @@ def rollup_generation(
     t = normalize_type("psr_type")
     g = nan_to_null("generation_mw")
     aggs = [
-        F.sum(F.when(matches_source(t, s), F.coalesce(g, F.lit(0.0)))).alias(f"{s}_mw")
+        order_free_sum(F.when(matches_source(t, s), F.coalesce(g, F.lit(0.0)))).alias(f"{s}_mw")
         for s in sources
     ]
     return generation.groupBy("area_code", "ts").agg(*aggs)
@@ -205,7 +220,7 @@ def market_series(price_feed: DataFrame, load_feed: DataFrame, unit_generation:
     rows = price.unionByName(load).unionByName(units)
     t = F.col("__type")
     gen_aggs = [
-        F.sum(F.when(t.isNotNull() & matches_source(t, s), F.col("__gen"))).alias(f"{s}_mw")
+        order_free_sum(F.when(t.isNotNull() & matches_source(t, s), F.col("__gen"))).alias(f"{s}_mw")
         for s in DEFAULT_SOURCES
     ]
     # Each feed has at most one row per key, so max() picks that row's value.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gridcast.functions.holidays import holiday_calendar_for_years
 from gridcast.functions.time import parse_instant, ts_literal
 from gridcast.operators import features as fx
-from gridcast.operators import grid
+from gridcast.operators import drift, grid
 from gridcast.operators.series import market_series
 from gridcast.plans import market
 from gridcast.session import new_output_dir, use_utc
@@ -218,6 +218,29 @@ def reference_snapshot(
     return write_and_read(rows, f"{out}/snapshot", KEYS)
 
 
+def feature_drift(
+    spark: SparkSession, data_dir: str, latest_from: str = "2024-06-30", table_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Compare the feature rows from ``latest_from`` on with the stored training reference.
+
+    Reads the feature table and reference snapshot stored below ``table_dir``;
+    builds both first when none is given.  One row per area with latest rows
+    and per feature.
+    """
+    spark = use_utc(spark)
+    if table_dir is None:
+        table_dir = out_dir or new_output_dir(spark, "feature_drift")
+        build_feature_table(spark, data_dir, table_dir)
+    stored = feature_store.read_feature_table(spark, f"{table_dir}/features", DEFAULT_LAYOUT.definition())
+    reference = spark.read.schema(stored.schema).parquet(f"{table_dir}/reference_snapshot")
+    columns = [c for c, spec in DEFAULT_LAYOUT.column_specs().items() if spec["role"] == "feature"]
+    latest = stored.where(F.col("ts") >= ts_literal(latest_from))
+    values = drift.long_values(reference, KEYS, columns, False).unionByName(drift.long_values(latest, KEYS, columns, True))
+    return drift.feature_drift(values, [*KEYS, "feature"]).select(
+        "area_code", "feature", "reference_rows", "latest_rows", "reference_mean", "latest_mean", "reference_std", "latest_std", "psi"
+    )
+
+
 # ------------------------------------------------- daily and weekly tables
 
 DAILY_LAYOUT = FeatureLayout(("calendar", "lag", "rolling"), lags=(1, 7, 14), rolling_windows=(7, 28), resolution="daily")

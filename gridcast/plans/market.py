@@ -5,9 +5,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.time import ts_literal
@@ -208,12 +210,13 @@ def fill_market_grid(
     Coverage is that of ``aligned`` unless given (see :func:`source_coverage`).
     ``complete`` marks rows with every value they need after filling.
     """
-    g = grid.reindex_to_grid(aligned, KEYS, "ts")
+    covered = [f"has_{s}" for s in GENERATION_COLUMNS]
     if coverage is None:
-        area = Window.partitionBy(*KEYS)
-        g = g.select("*", *[(F.count(s).over(area) > 0).alias(f"has_{s}") for s in GENERATION_COLUMNS])
+        area = grid.whole_series(KEYS, "ts")
+        known = aligned.select("*", *[(F.count(s).over(area) > 0).alias(f"has_{s}") for s in GENERATION_COLUMNS])
     else:
-        g = g.join(coverage, KEYS, "left")
+        known = aligned.join(coverage, KEYS, "left")
+    g = grid.reindex_to_grid(known, KEYS, "ts", constant_cols=covered)
     # Uncovered sources hold zeros while runs are judged and filled.
     held = g.withColumns({s: F.when(F.col(f"has_{s}"), F.col(s)).otherwise(0.0) for s in GENERATION_COLUMNS})
     filled = grid.fill_short_gaps(held, KEYS, "ts", list(MARKET_VALUE_COLUMNS), max_gap_periods, method)
@@ -292,6 +295,33 @@ def check_ingest_batch(spark: SparkSession, data_dir: str, batch_id: int | None
     return verdict
 
 
+FEED_TABLES = {"price": "price_feed", "load": "load_feed", "generation": "unit_generation"}
+
+
+def gate_feed_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Trace raw feed rows to the batches that delivered them and withhold batches of mixed sources.
+
+    Stores every row of a feed under ``<feed>/gate=released``, ``withheld`` or
+    ``pending`` (no batch names it yet) with its batch and verdict, and counts
+    the rows per feed, area and batch.
+    """
+    spark = use_utc(spark)
+    out = out_dir or new_output_dir(spark, "gate_feed_batches")
+    manifests = read_table(spark, data_dir, "feed_manifests")
+    counts = []
+    for feed, table in FEED_TABLES.items():
+        rows = read_table(spark, data_dir, table)
+        earliest = rows.agg(F.min("published_at")).first()[0]
+        deliveries = provenance.delivering_batches(manifests, feed, str((earliest or dt.datetime(1970, 1, 1)).date()))
+        gate = F.when(F.col("verdict").isNull(), "pending").when(F.col("verdict") == "mixed", "withheld").otherwise("released")
+        traced = provenance.trace_batches(rows, deliveries).withColumn("gate", gate)
+        stored = write_and_read(traced, f"{out}/{feed}", ["gate"])
+        per_batch = stored.groupBy("area_code", "batch_id", "verdict", "gate").agg(F.count(F.lit(1)).alias("rows"))
+        released = (F.col("gate") == "released").alias("released")
+        counts.append(per_batch.select(F.lit(feed).alias("feed"), "area_code", "batch_id", "rows", "verdict", released))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def ingest_market_feeds(
     spark: SparkSession,
     data_dir: str,

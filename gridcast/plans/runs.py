@@ -4,19 +4,27 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.operators import baselines, metrics, provenance, residuals
+from gridcast.functions.time import ts_literal
+from gridcast.operators import baselines, metrics, provenance, residuals, selection
+from gridcast.operators.ranking import number_rows
 from gridcast.plans import evaluation, features, training
 from gridcast.session import new_output_dir, output_root, use_utc
 from gridcast.sources import results
+from gridcast.sources.run_store import RunStore, new_run_id
 from gridcast.sources.store import write_and_read, write_table
 from gridcast.sources.tables import read_table
 
 KEYS = ["area_code"]
 TARGET = "price_eur_mwh"
+#: Seasons, in rows, of the naive forecasters.
+BASELINE_SEASONS = {"persistence": 1, "seasonal_naive": 168}
+SEASON_COLUMNS = "area_code string, place bigint, places bigint, value double"
 RUN_METRICS = ["mae", "rmse", "r2", "smape", "rmae"]
 
 
@@ -98,13 +106,19 @@ def compare_runs(
     run_id: str | None = None,
     tags: dict[str, str] | None = None,
     limit: int = 50,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Past runs newest first with name, key parameters and metrics (at most ``limit``).
 
+    Runs recorded in the run store at ``store_dir`` are listed too when it is given.
+
     A given ``run_id`` wins over tag filters; tag filters are all required
     (default: the hub area's series).
     """
     runs = read_table(use_utc(spark), data_dir, "model_runs")
+    if store_dir is not None:
+        recorded = RunStore(store_dir).runs(spark)
+        runs = runs.select(*recorded.columns).unionByName(recorded)
     if run_id is not None:
         chosen = runs.where(F.col("run_id") == run_id)
     else:
@@ -163,41 +177,183 @@ def evaluate_forecast(
     return spark.read.parquet(f"{out}/metrics")
 
 
-def train_forecaster(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def save_baselines(spark: SparkSession, store: RunStore, prices: DataFrame, experiment: str, errors: dict[str, dict] | None = None) -> dict[str, str]:
+    """Save what both naive forecasters remember of the training prices as runs; returns their ids by class."""
+    ids = {}
+    for kind, season in BASELINE_SEASONS.items():
+        ids[kind] = new_run_id()
+        write_table(baselines.last_season(prices, KEYS, "ts", TARGET, training.TRAIN_END, season), store.fitted_path(ids[kind]))
+        params = {"train_end": training.TRAIN_END, "val_end": training.VAL_END, "season": season}
+        store.record(spark, ids[kind], kind, experiment, params, (errors or {}).get(kind, {}))
+    return ids
+
+
+def train_forecaster(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, store_dir: str | None = None
+) -> DataFrame:
     """Whole training job: features, selection, split, regressor and both baselines, comparison,
-    run records and the saved model.
+    run records and the saved models.
 
-    Stores the feature table, the model (with its feature names) and the
-    validation metrics of each model as runs in the results table; returns
-    the comparison with each model's run id.
+    Stores the feature table and, in the run store, each fitted model with its
+    validation metrics; returns the comparison with each model's run id.
     """
     spark = use_utc(spark)
     out = out_dir or new_output_dir(spark, "train_forecaster")
+    store = training.run_store(spark, store_dir)
     stored = features.build_feature_table(spark, data_dir, f"{out}/feature_table")
     rows = write_and_read(training.training_rows(stored), f"{out}/training_rows")
     feats = [c for c in rows.columns if c not in ("area_code", "ts", "split", TARGET)]
     try:
         model = training.fit_on(rows, feats)
-        training.models.save_model(model, f"{out}/model")
     except training.EmptyTrainingData:
         model = None
-    gbt = training.predictions(model, rows, "val")
-    naive = write_and_read(evaluation.naive_forecasts(spark, data_dir), f"{out}/naive_forecasts")
+    prices = write_and_read(stored.select("area_code", "ts", TARGET), f"{out}/prices")
+    naive = write_and_read(
+        baselines.naive_forecasts(prices, KEYS, "ts", TARGET, training.TRAIN_END, training.VAL_END), f"{out}/naive_forecasts"
+    )
     preds = {
-        "gbt": gbt,
-        "persistence": naive.select("area_code", "ts", "actual", F.col("persistence").alias("prediction")),
-        "seasonal_naive": naive.select("area_code", "ts", "actual", F.col("seasonal_naive").alias("prediction")),
+        "gbt": training.predictions(model, rows, "val"),
+        **{kind: naive.select("area_code", "ts", "actual", F.col(kind).alias("prediction")) for kind in BASELINE_SEASONS},
     }
+    errors = {kind: training.model_errors(pred, kind).first() for kind, pred in preds.items()}
+    val_errors = {kind: {"val_mae": e["mae"], "val_rmse": e["rmse"]} for kind, e in errors.items()}
+    run_ids = save_baselines(spark, store, prices, "train_forecaster", val_errors)
+    if model is not None:
+        run_ids["gbt"] = training.save_run(spark, store, model, "train_forecaster", val_errors["gbt"])
     train_rows = rows.where(F.col("split") == "train").select("area_code", "ts", F.col(TARGET).alias("actual"))
-    table = results.results_table(f"{out}/results")
-    run_ids = {name: f"{name}-{uuid.uuid4().hex[:12]}" for name in preds}
-    for name, pred in preds.items():
-        wide = split_metrics(pred.where(F.col("prediction").isNotNull()), train_rows)
-        results.record(table, results.long_metrics(wide, run_ids[name], "val", RUN_METRICS), run_ids[name])
-    comparison = training.model_errors(preds["gbt"], "gbt")
-    for name in ("persistence", "seasonal_naive"):
-        comparison = comparison.unionByName(training.model_errors(preds[name], name))
-    mapping = spark.createDataFrame(list(run_ids.items()), "model string, run_id string")
-    out_df = comparison.join(mapping, "model").select("model", "run_id", "rows", "mae", "rmse")
-    write_table(out_df, f"{out}/comparison")
-    return spark.read.parquet(f"{out}/comparison")
+    for kind, run_id in run_ids.items():
+        wide = split_metrics(preds[kind].where(F.col("prediction").isNotNull()), train_rows)
+        results.record(results.results_table(store.root), results.long_metrics(wide, run_id, "val", RUN_METRICS), run_id)
+    table = [(kind, run_ids.get(kind), e["rows"], e["mae"], e["rmse"]) for kind, e in errors.items()]
+    comparison = spark.createDataFrame(table, "model string, run_id string, rows bigint, mae double, rmse double")
+    return write_and_read(comparison, f"{out}/comparison")
+
+
+def score_saved_runs(
+    spark: SparkSession,
+    data_dir: str,
+    run_ids: Sequence[str] | None = None,
+    store_dir: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Reopen the models of past runs and score each on the test split; nothing is fitted.
+
+    Without ``run_ids`` the latest saved run of each model class is scored; an
+    id without a saved model is an error, and so is a feature that a model
+    needs but the table lacks.  Naive forecasters repeat what they remember of
+    the training prices from each area's first test row on.  The metrics are
+    also stored with each run, under the split ``test``.
+    """
+    spark = use_utc(spark)
+    store = training.run_store(spark, store_dir)
+    out = out_dir or new_output_dir(spark, "score_saved_runs")
+    kinds = store.saved_kinds(spark, run_ids)
+    scored = [spark.createDataFrame([], "run_id string, model string, area_code string, ts timestamp_ntz, actual double, prediction double")]
+    if kinds:
+        table = write_and_read(features.feature_frame(spark, data_dir), f"{out}/features", KEYS)
+        prices = table.where(F.col("ts") >= ts_literal(training.VAL_END)).select("area_code", "ts", F.col(TARGET).alias("actual"))
+    for run_id, kind in kinds.items():
+        if kind in BASELINE_SEASONS:
+            remembered = spark.read.schema(SEASON_COLUMNS).parquet(store.fitted_path(run_id))
+            pred = baselines.repeat_season(prices, remembered, KEYS, "ts", 0.0 if kind == "seasonal_naive" else None)
+        else:
+            model = training.models.load_model(store.fitted_path(run_id))
+            rows = training.training_rows(table, groups=(), columns=training.models.model_features(model))
+            pred = training.predictions(model, rows, "test")
+        scored.append(pred.select(F.lit(run_id).alias("run_id"), F.lit(kind).alias("model"), "area_code", "ts", "actual", "prediction"))
+    rows = write_and_read(reduce(DataFrame.unionByName, scored).where(F.col("prediction").isNotNull()), f"{out}/predictions")
+    wide = write_and_read(metrics.accuracy_metrics(rows, ["run_id", "model", "area_code"]).withColumnRenamed("n", "rows"), f"{out}/scores")
+    point = ["mae", "rmse", "r2", "smape"]
+    long = wide.unpivot(["run_id", "area_code"], point, "metric", "value").withColumn("split", F.lit("test"))
+    results.record(results.results_table(store.root), long, uuid.uuid4().hex)
+    return wide.select("run_id", "model", "area_code", "rows", *point)
+
+
+ABLATION_ARMS = (
+    ("calendar",),
+    ("calendar", "weather"),
+    ("calendar", "lags"),
+    ("calendar", "weather", "lags"),
+    ("calendar", "weather", "lags", "availability_lag"),
+)
+
+
+def feature_ablation(
+    spark: SparkSession,
+    data_dir: str,
+    arms: Sequence[Sequence[str]] = ABLATION_ARMS,
+    store_dir: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Fit the regressor on each arm's feature groups and compare validation errors.
+
+    The feature table is computed and stored once; each arm reads its own
+    columns and complete rows from it.  An arm without training or validation
+    rows has no error but is reported.  Every arm is recorded as a run.
+    """
+    spark = use_utc(spark)
+    store = training.run_store(spark, store_dir)
+    out = out_dir or new_output_dir(spark, "feature_ablation")
+    table = selection.label_splits(features.feature_frame(spark, data_dir), training.TRAIN_END, training.VAL_END)
+    table = write_and_read(table.where("split <> 'test'"), f"{out}/features")
+    report = []
+    for groups in arms:
+        feats = training.selected_features(table, groups, ())
+        rows = selection.drop_selected_nulls(table, feats, TARGET).select("area_code", "ts", "split", TARGET, *feats)
+        counts = {r["split"]: r["count"] for r in rows.groupBy("split").count().collect()}
+        sizes = {f"{split}_rows": counts.get(split, 0) for split in ("train", "val")}
+        settings = {"feature_groups": ",".join(groups), "n_features": len(feats), **sizes}
+        errors = {}
+        if all(sizes.values()):
+            model = training.fit_on(rows, feats)
+            scored = training.model_errors(training.predictions(model, rows, "val"), "gbt").first()
+            errors = {"val_mae": scored["mae"], "val_rmse": scored["rmse"]}
+            settings |= training.models.settings(model)
+        store.record(spark, new_run_id(), "gbt", "feature_ablation", settings, errors, saved=False)
+        report.append(("+".join(groups), len(feats), *sizes.values(), errors.get("val_mae"), errors.get("val_rmse")))
+    return spark.createDataFrame(report, "arm string, features int, train_rows bigint, val_rows bigint, val_mae double, val_rmse double")
+
+
+def model_leaderboard(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Record a run of each naive forecaster per area and rank them with the finished past runs of the same series.
+
+    Runs rank by validation error; of equal ones, past runs come first.  The
+    new runs join the run store with their settings, metrics and row counts,
+    where :func:`compare_runs` finds them.
+    """
+    spark = use_utc(spark)
+    store = training.run_store(spark, store_dir)
+    out = out_dir or new_output_dir(spark, "model_leaderboard")
+    frame = baselines.naive_frame(evaluation.price_rows(spark, data_dir), KEYS, "ts", TARGET, training.TRAIN_END, training.VAL_END)
+    frame = write_and_read(frame, f"{out}/forecasts")
+    counts = frame.groupBy(*KEYS).agg(*[F.count_if(F.col("split") == s).cast("string").alias(f"{s}_rows") for s in ("train", "val")])
+    long = frame.where(F.col("split") == "val").unpivot(["area_code", "actual"], list(BASELINE_SEASONS), "kind", "prediction")
+    errors = metrics.accuracy_metrics(long.where(F.col("prediction").isNotNull()), ["area_code", "kind"])
+    settings = {"train_end": training.TRAIN_END, "val_end": training.VAL_END, "target_col": TARGET}
+    pairs = [part for name, value in settings.items() for part in (F.lit(name), F.lit(value))]
+    new = errors.join(counts, KEYS).where(F.col("mae").isNotNull() & ~F.isnan("mae")).select(
+        F.replace(F.uuid(), F.lit("-"), F.lit("")).alias("run_id"),
+        F.concat_ws("/", F.lit("model_leaderboard"), "area_code", "kind").alias("run_name"),
+        F.lit("model_leaderboard").alias("experiment"),
+        F.current_timestamp().cast("timestamp_ntz").alias("started_at"),
+        F.lit("FINISHED").alias("status"),
+        F.create_map(F.lit("series"), "area_code", F.lit("model_kind"), "kind").alias("tags"),
+        F.create_map(*pairs, F.lit("train_rows"), "train_rows", F.lit("val_rows"), "val_rows").alias("params"),
+        F.create_map(*[part for m in ("mae", "rmse", "smape", "r2") for part in (F.lit(f"val_{m}"), F.col(m))]).alias("metrics"),
+    )
+    new = write_and_read(new, f"{out}/new_runs")
+    store.append(new)
+    past = read_table(spark, data_dir, "model_runs").where("status = 'FINISHED'")
+    entries = [
+        runs.select(
+            F.col("tags")["series"].alias("series"), "run_id", F.col("tags")["model_kind"].alias("model_kind"),
+            F.col("metrics")["val_mae"].alias("val_mae"), F.lit(is_new).alias("is_new"),
+        )
+        for runs, is_new in ((past, False), (new, True))
+    ]
+    usable = F.col("series").isNotNull() & F.col("val_mae").isNotNull() & ~F.isnan("val_mae")
+    entered = write_and_read(entries[0].unionByName(entries[1]).where(usable), f"{out}/entries")
+    ties = ["is_new", F.when(F.col("is_new"), F.col("model_kind")).otherwise(F.col("run_id"))]
+    return number_rows(entered, ["series"], "val_mae", ties).select("series", "rank", "run_id", "model_kind", "val_mae", "is_new")

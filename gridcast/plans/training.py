@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from gridcast.operators import models, selection
 from gridcast.plans import evaluation, features
-from gridcast.session import new_output_dir, use_utc
+from gridcast.plans.market import GENERATION_COLUMNS
+from gridcast.session import new_output_dir, output_root, use_utc
 from gridcast.sources import feature_store
+from gridcast.sources.run_store import RunStore, new_run_id
 from gridcast.sources.store import write_and_read
 
 KEYS = ["area_code"]
@@ -27,6 +29,10 @@ DEFAULT_GROUPS = ("calendar", "lags")
 DEFAULT_COLUMNS = ("load_mw_lag1h", "solar_mw_lag1h", "wind_mw_lag1h")
 
 
+#: Lagged generation sources; an area that never reports one keeps its rows without it.
+OPTIONAL_COLUMNS = tuple(f"{source}_lag1h" for source in GENERATION_COLUMNS)
+
+
 class EmptyTrainingData(ValueError):
     """No rows are left to fit or evaluate on."""
 
@@ -63,9 +69,12 @@ def select_features(
 def drop_selected_nulls(
     spark: SparkSession, data_dir: str, groups=DEFAULT_GROUPS, columns=DEFAULT_COLUMNS
 ) -> DataFrame:
-    """Feature rows whose target and selected features are all known; fails when none remain."""
+    """Feature rows whose target and selected features are all known; fails when none remain.
+
+    The column of a generation source that an area never reports does not count as missing there.
+    """
     table = features.feature_frame(spark, data_dir)
-    kept = selection.drop_selected_nulls(table, selected_features(table, groups, columns), TARGET)
+    kept = selection.drop_selected_nulls(table, selected_features(table, groups, columns), TARGET, OPTIONAL_COLUMNS)
     out = write_and_read(kept.select("area_code", "ts", TARGET), f"{new_output_dir(spark, 'drop_selected_nulls')}/rows")
     if out.isEmpty():
         raise selection.SelectionError("no feature row has every selected column")
@@ -87,9 +96,12 @@ def training_rows(
     train_end: str = TRAIN_END,
     val_end: str = VAL_END,
 ) -> DataFrame:
-    """Keys, split, target and the selected features of rows with none of them missing."""
+    """Keys, split, target and the selected features of rows with none of them missing.
+
+    The column of a generation source that an area never reports stays null there.
+    """
     feats = selected_features(table, groups, columns)
-    kept = selection.drop_selected_nulls(table, feats, TARGET)
+    kept = selection.drop_selected_nulls(table, feats, TARGET, OPTIONAL_COLUMNS)
     labelled = selection.label_splits(kept, train_end, val_end)
     return labelled.select("area_code", "ts", "split", TARGET, *feats)
 
@@ -112,10 +124,11 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_on(rows: DataFrame, feats: list[str], **params) -> models.PipelineModel:
+    """Regressor fitted on the training rows; validation rows decide the number of trees."""
     train = rows.where(F.col("split") == "train")
     if train.isEmpty():
         raise EmptyTrainingData("no training rows to fit on")
-    return models.fit_regressor(train, feats, TARGET, **params)
+    return models.fit_regressor(train, feats, TARGET, watch=rows.where(F.col("split") == "val"), **params)
 
 
 def predictions(model, rows: DataFrame, split: str = "val") -> DataFrame:
@@ -156,10 +169,31 @@ def fitted_model(spark: SparkSession, data_dir: str, out: str, model_path: str |
     return models.load_model(f"{out}/model"), rows
 
 
-def fit_regressor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit the tree regressor on the training split and predict the validation split."""
+def run_store(spark: SparkSession, store_dir: str | None = None) -> RunStore:
+    """The store of past runs at ``store_dir``, by default the one below the shared output folder."""
+    return RunStore(store_dir or f"{output_root(spark)}/run_store")
+
+
+def save_run(spark: SparkSession, store: RunStore, model: models.PipelineModel, experiment: str, metrics: dict | None = None, kind: str = "gbt") -> str:
+    """Save a fitted model under a new run id and record the run; returns the id."""
+    run_id = new_run_id()
+    models.save_model(model, store.fitted_path(run_id))
+    params = {"train_end": TRAIN_END, "val_end": VAL_END, "n_features": len(models.model_features(model)), **models.settings(model)}
+    store.record(spark, run_id, kind, experiment, params, metrics or {})
+    return run_id
+
+
+def fit_regressor(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, store_dir: str | None = None
+) -> DataFrame:
+    """Fit the tree regressor on the training split and predict the validation split.
+
+    The model is also recorded as a run, so that it can be judged later.
+    """
     out = out_dir or new_output_dir(use_utc(spark), "fit_regressor")
     model, rows = fitted_model(spark, data_dir, out)
+    if model is not None:
+        save_run(spark, run_store(spark, store_dir), model, "fit_regressor")
     return predictions(model, rows, "val")
 
 

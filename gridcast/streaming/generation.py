@@ -16,6 +16,7 @@ UNIT_COLUMNS = (
     "unit_id bigint, area_code string, psr_type string, ts timestamp_ntz, generation_mw double, "
     "chunk_no int, published_at timestamp_ntz"
 )
+MONTH_OF_HOUR = "date_format(ts, 'yyyy-MM')"
 ROLLUP_COLUMNS = (
     "area_code string, ts timestamp_ntz, "
     + ", ".join(f"{s}_mw double" for s in DEFAULT_SOURCES)
@@ -26,13 +27,13 @@ ROLLUP_COLUMNS = (
 def unit_table(path: str) -> LatestRowTable:
     """Current row per (unit_id, ts): highest chunk, latest publication, highest value."""
     return LatestRowTable(
-        path, StructType.fromDDL(UNIT_COLUMNS), ["unit_id", "ts"], ["chunk_no", "published_at", "generation_mw"]
+        path, StructType.fromDDL(UNIT_COLUMNS), ["unit_id", "ts"], ["chunk_no", "published_at", "generation_mw"], MONTH_OF_HOUR
     )
 
 
 def rollup_table(path: str) -> LatestRowTable:
     """Roll-up per (area_code, ts); the latest recomputation (micro-batch sequence) wins."""
-    return LatestRowTable(path, StructType.fromDDL(ROLLUP_COLUMNS), ["area_code", "ts"], ["seq"])
+    return LatestRowTable(path, StructType.fromDDL(ROLLUP_COLUMNS), ["area_code", "ts"], ["seq"], MONTH_OF_HOUR)
 
 
 def start_generation_stream(
@@ -48,9 +49,9 @@ def start_generation_stream(
     Each micro-batch is merged into the per-unit table; then only the
     (area, hour) cells that hold or ever held one of its units are recomputed
     from the current unit rows and upserted into the roll-up; a cell that its
-    last unit has left is marked empty.  The unit log is read only
-    within the batch's hour span (a pushed-down filter on the key), so a
-    micro-batch does not rescan the whole history.  A superseded unit row counts
+    last unit has left is marked empty.  Of the unit log only the months
+    that the batch has rows of are read, so a late row opens its own month
+    and not all since.  A superseded unit row counts
     only through its winner, and late rows of any age update their cells.
     """
     units = unit_table(f"{table_dir}/units")
@@ -62,13 +63,12 @@ def start_generation_stream(
         batch.persist()
         try:
             units.append(batch, batch_id)
-            span = batch.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
-            if span["lo"] is None:
+            months = units.parts_of(batch)
+            if not months:
                 return
-            in_span = F.col("ts").between(F.lit(span["lo"]), F.lit(span["hi"]))
             moved = batch.select("unit_id", "ts").distinct()
-            touched = units.log(spark).where(in_span).join(moved, ["unit_id", "ts"], "left_semi").select("area_code", "ts").distinct()
-            current = units.read(spark, in_span).join(touched, ["area_code", "ts"], "left_semi")
+            touched = units.versions(spark, parts=months).join(moved, ["unit_id", "ts"], "left_semi").select("area_code", "ts").distinct()
+            current = units.read(spark, parts=months).join(touched, ["area_code", "ts"], "left_semi")
             cells = touched.join(rollup_generation(current).withColumn("empty", F.lit(False)), ["area_code", "ts"], "left")
             seq = F.lit(batch_id).cast("bigint").alias("seq")
             rollup.append(cells.select("*", seq).withColumn("empty", F.coalesce("empty", F.lit(True))), batch_id)

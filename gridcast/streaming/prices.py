@@ -23,6 +23,7 @@ def price_table(path: str) -> LatestRowTable:
         StructType.fromDDL(PRICE_COLUMNS),
         ["area_code", "delivery_start"],
         ["chunk_no", "published_at", "price_eur_mwh"],
+        "date_format(delivery_start, 'yyyy-MM')",
     )
 
 

@@ -82,7 +82,7 @@ def start_scoring_stream(
 
 def scored_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current predictions of valid rows: ``(request_id, row_no, area_code, prediction)``."""
-    rejected = rejected_table(f"{table_dir}/rejected").log(spark).select("request_id", "row_no")
+    rejected = rejected_table(f"{table_dir}/rejected").versions(spark).select("request_id", "row_no")
     current = scored_table(f"{table_dir}/scored").read(spark).join(rejected, ["request_id", "row_no"], "left_anti")
     return current.select("request_id", "row_no", "area_code", "prediction")
 

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import math
 import os
-from pathlib import Path
 
 import duckdb
 
-import gridcast.plans as plans
+from gridcast.plans.reference_sql import statement
 
 
 # Jobs that return what another job's statement computes, or some of its columns.
@@ -20,7 +19,7 @@ SAME_AS = {
 
 def sql_of(name: str) -> str:
     source, columns = SAME_AS.get(name, (name, "*"))
-    return f"SELECT {columns} FROM ({(Path(plans.__file__).parent / f'{source}.sql').read_text()})"
+    return f"SELECT {columns} FROM ({statement(source)})"
 
 
 def duck_rows(data_dir: str, sql: str):
