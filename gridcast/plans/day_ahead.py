@@ -61,7 +61,7 @@ def fit_day_ahead(rows: DataFrame, feats: list[str]) -> models.PipelineModel:
     if train.isEmpty():
         raise training.EmptyTrainingData("no training rows to fit on")
     hour = F.unix_seconds(F.col("ts").cast("timestamp"))
-    cut = train.agg(F.percentile_approx(hour, 1 - WATCHED_SHARE, 10_000)).first()[0]
+    cut = train.agg(F.percentile(hour, 1 - WATCHED_SHARE)).first()[0]
     return models.fit_regressor(train.where(hour <= cut), feats, TARGET, watch=train.where(hour > cut))
 
 
