@@ -1,6 +1,8 @@
 """Removal of repeated passages by content-defined chunking.
 
-A text is cut where the hash of the next eight bytes is the smallest among ``REACH`` neighbours.
+A gear hash rolls over the text: each step shifts it by eight bits and adds the byte's number from a
+table, so it depends on the last eight bytes alone. A text is cut before the eight bytes whose hash is the
+smallest among ``REACH`` neighbours.
 Equal passages are thus cut alike wherever they stand, an insertion changes only the chunks near
 it, and no stretch goes long without a cut. What is compared are stretches of neighbouring
 chunks that just reach a minimum length, so common words and short phrases stay. With 80 bytes
@@ -21,25 +23,33 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_128_digest, xxh64_intdigest
 
 #: Places among which the smallest hash makes a cut, and the most bytes that a chunk then has:
 #: a cut inside a UTF-8 character moves behind it.
 REACH = 16
 LONGEST = REACH + 10
 MIN_REPEAT_BYTES = 80
-MIX = np.uint64(0x9E3779B97F4A7C15)
+#: A random 64-bit number for each byte.
+GEAR = np.array([xxh64_intdigest(bytes([byte])) for byte in range(256)], dtype=np.uint64)
 #: Bytes of text whose digests are packed together, and bytes of text for each bucket of digests.
 PACK_BYTES, BUCKET_BYTES = 1 << 24, 1 << 23
 
 
+def gear_hashes(raw: np.ndarray) -> np.ndarray:
+    """Gear hash of every eight bytes in a row: ``h = (h << 8) + GEAR[byte]``, rolled over all places at once."""
+    rolled = GEAR[raw]
+    for width in (1, 2, 4):
+        rolled = (rolled[:-width] << np.uint64(8 * width)) + rolled[width:]
+    return rolled
+
+
 def cut_points(data: bytes) -> np.ndarray:
     """Ends of the chunks of ``data``, never inside a UTF-8 character."""
     if len(data) < REACH + 8:
         return np.array([len(data)] if data else [], dtype=np.int64)
     raw = np.frombuffer(data, dtype=np.uint8)
-    word = np.lib.stride_tricks.sliding_window_view(raw, 8).copy().view("<u8")[:, 0] * MIX
-    word = (word ^ word >> np.uint64(32)) * MIX
+    word = gear_hashes(raw)
     low = (word & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(word), dtype=np.uint64)
     for step in (1, 2, 4, 8):
         low = np.minimum(low[:-step], low[step:])

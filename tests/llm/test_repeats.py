@@ -113,3 +113,12 @@ def test_chunks_without_rows_or_ids(spark):
     assert content_chunks.remove_repeated_chunks(documents(spark, [])).collect() == []
     rows = content_chunks.remove_repeated_chunks(documents(spark, [PASSAGE, PASSAGE], [None, 2])).collect()
     assert [r["n_removed"] for r in rows] == [0, 0]
+
+
+def test_gear_hashes_equal_the_rolled_form():
+    data = bytes(range(256)) * 2 + b"some words"
+    rolled, h = [], 0
+    for byte in data:
+        h = ((h << 8) + int(content_chunks.GEAR[byte])) % (1 << 64)
+        rolled.append(h)
+    assert content_chunks.gear_hashes(np.frombuffer(data, dtype=np.uint8)).tolist() == rolled[7:]
