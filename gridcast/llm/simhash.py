@@ -1,10 +1,11 @@
 """Near-duplicate documents by SimHash fingerprints and multi-index hashing.
 
-Fingerprints at most two bits apart are linked. Each fingerprint is entered in an index
-under the small Hamming ball of either half: the half itself and every one-bit change of
-it, beside the other half as it stands. Two fingerprints at most two bits apart always
-meet in some entry, and an entry can hold 65 fingerprints at most, so groups stay small
-however many near copies a text has. Complete distances are verified on what an entry holds.
+Fingerprints at most two bits apart are linked. Each fingerprint is cut into two segments and
+indexed under both. Of two linked ones, at least one segment differs in one bit at most, so
+each fingerprint looks up the Hamming ball of radius one of either segment, and complete
+distances are verified on what the index holds there. Segments that very many fingerprints
+share, as in a large group of near copies, are indexed together with the other segment
+instead, which keeps every entry small.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -25,6 +26,8 @@ from gridcast.llm.tables import materialise
 MAX_BITS = 2
 HASH_SEED = 42
 HASH_BLOCK = 1 << 16
+#: Fingerprints that may share a segment before it is indexed together with the other one.
+CROWDED = 64
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -63,11 +66,42 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id"
     )
 
 
+SEGMENT_BITS = 32
+
+
+def _segment(number: int) -> Column:
+    """Segment 0 (low bits) or 1 (high bits) of the fingerprint."""
+    return F.shiftrightunsigned("fingerprint", number * SEGMENT_BITS).bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1))
+
+
+def _distance(a: str, b: str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
+
+
 def linked_fingerprints(distinct: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) that connect all fingerprints at most two bits apart.
 
-    ``distinct`` has one row per ``fingerprint`` with a ``node`` id. Linked pairs are given as
-    chains through each index entry, not as all pairs.
+    ``distinct`` has one row per ``fingerprint`` with a ``node`` id.
+    """
+    segments = F.explode(F.array(*[F.struct(F.lit(i).alias("segment"), _segment(i).alias("value")) for i in (0, 1)])).alias("s")
+    index = distinct.select("node", "fingerprint", segments).select("node", "fingerprint", "s.*")
+    crowded = materialise(index.groupBy("segment", "value").count().where(F.col("count") > CROWDED).select("segment", "value"), "crowded_segments")
+    changes = F.explode(F.array(F.lit(0).cast("long"), *[F.lit(1 << bit) for bit in range(SEGMENT_BITS)])).alias("change")
+    ball = index.select("node", "fingerprint", "segment", "value", changes).withColumn("value", F.col("value").bitwiseXOR(F.col("change")))
+    held = index.join(crowded, ["segment", "value"], "left_anti").select("segment", "value", F.col("node").alias("a"), F.col("fingerprint").alias("other"))
+    found = ball.join(held, ["segment", "value"]).where(_distance("fingerprint", "other") <= MAX_BITS).select("a", F.col("node").alias("b"))
+    if crowded.isEmpty():
+        return found
+    # The entry of a crowded segment's neighbourhood: those that look it up or are held in it.
+    near = ball.join(crowded, ["segment", "value"], "left_semi").select("node", "fingerprint").distinct()
+    return found.unionByName(chained_fingerprints(near))
+
+
+def chained_fingerprints(distinct: DataFrame) -> DataFrame:
+    """The same links through entries that hold a segment's ball and the other segment as it stands.
+
+    Such an entry has 65 fingerprints at most, all of them linked, so a chain through it replaces
+    their pairs.
     """
     changes = [F.lit(0)] + [F.lit((1 << bit) - (1 << 64 if bit == 63 else 0)) for bit in range(64)]
     ball = F.explode(F.array(*[F.col("fingerprint").bitwiseXOR(change) for change in changes]))
@@ -75,8 +109,7 @@ def linked_fingerprints(distinct: DataFrame) -> DataFrame:
     chained = distinct.select("node", "fingerprint", ball.alias("entry")).select(
         "node", "fingerprint", F.lag("node").over(entry).alias("a"), F.lag("fingerprint").over(entry).alias("other")
     )
-    near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= MAX_BITS
-    return chained.where(near).select("a", F.col("node").alias("b"))
+    return chained.where(_distance("fingerprint", "other") <= MAX_BITS).select("a", F.col("node").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -35,6 +35,25 @@ def test_simhash_groups_equal_brute_force(spark):
     assert any(prints[i] != prints[j] for i, j in near)
 
 
+def test_linked_fingerprints_equal_brute_force_with_and_without_crowded_segments(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    prints = {int(x) for x in rng.integers(-(1 << 63), 1 << 63, 60)} | {0, -1, 1 << 62, -(1 << 63)}
+    for base in list(prints)[:40]:
+        for flips in (1, 2, 2, 3, 4):
+            changed = base % (1 << 64)
+            for bit in rng.choice(64, flips, replace=False).tolist():
+                changed ^= 1 << bit
+            prints.add(changed - (1 << 64) if changed >> 63 else changed)
+    prints = sorted(prints)
+    near = [(i, j) for i in range(len(prints)) for j in range(i) if ((prints[i] ^ prints[j]) % (1 << 64)).bit_count() <= 2]
+    df = spark.createDataFrame(list(enumerate(prints)), "node long, fingerprint long")
+    for crowded in (64, 3, 0):
+        monkeypatch.setattr(simhash, "CROWDED", crowded)
+        links = simhash.linked_fingerprints(df).where("a != b").collect()
+        assert components(len(prints), links) == components(len(prints), near)
+        assert {(max(a, b), min(a, b)) for a, b in links} <= set(near)
+
+
 def test_simhash_rows_without_id_and_empty_table(spark):
     rows = simhash.near_duplicates(documents(spark, ["a b c d", "a b c d", "other words here"], [None, 4, None])).collect()
     assert sorted((str(r["doc_id"]), str(r["component_id"])) for r in rows) == [("4", "4"), ("None", "4"), ("None", "None")]
