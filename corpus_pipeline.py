@@ -33,12 +33,15 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     A character that loses some of its bytes goes whole; a null text stays null.
     """
-    rest = [name for name in docs.columns if name not in ("doc_id", "text", "n_chars")]
-    had_text = F.col("text").isNotNull().alias("__had_text")
-    cut = repeated_bytes.remove_repeats(docs.select("*", had_text), carry=[*rest, "n_chars", "__had_text"], as_text=True)
-    text = F.when(F.col("__had_text"), F.col("kept"))
-    n_chars = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return cut.withColumn("text", text).withColumn("n_chars", n_chars).select(*docs.columns)
+    others = [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns if name not in ("doc_id", "text")]
+    document = F.struct(F.col("text").isNotNull().alias("has_text"), F.struct(F.col("doc_id"), *others).alias("columns"))
+    cut = repeated_bytes.remove_repeats(docs.select("doc_id", "text", document.alias("document")), carry=["document"], as_text=True)
+    values = {name: F.col("document.columns").getField(name) for name in docs.columns if name != "text"}
+    values["text"] = F.when(F.col("document.has_text"), F.col("kept"))
+    if "n_chars" in values:
+        length = F.length("kept").cast(docs.schema["n_chars"].dataType)
+        values["n_chars"] = F.when(F.col("n_removed") > 0, length).otherwise(values["n_chars"])
+    return cut.select(*[values[name].alias(name) for name in docs.columns])
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

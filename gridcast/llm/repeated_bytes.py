@@ -12,8 +12,9 @@ once, and the suffixes around them need no sorting. Each task that reads documen
 them, so a passage that very many documents share is sent once per task.
 
 An anchor with very many different runs, as in a short line that stands in many surroundings,
-would fill one task. Such anchors are counted first, and their windows travel one by one, each to
-the task that its own bytes choose. Where a text repeats itself at a short distance, as in a row
+would fill one task. Such anchors are found first, from a fixed share of all runs, and their windows
+travel one by one, each to the task that its own bytes choose. The sample decides only where
+windows are compared, never whether. Where a text repeats itself at a short distance, as in a row
 of dashes, equal neighbouring runs travel as one.
 """
 
@@ -25,8 +26,9 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 WINDOW, GRAM = 50, 8
 GRAMS = WINDOW - GRAM + 1
@@ -35,8 +37,9 @@ SIDE = (WINDOW - GRAM + 1) // 2
 #: Bytes of text handled at a time by a reading task, bytes of runs that it packs together, and
 #: bytes of runs meant for one bucket. On workers with more memory, larger ones travel better.
 CHUNK_BYTES, PACK_BYTES, BUCKET_BYTES = 1 << 20, 1 << 24, 1 << 24
-#: Different runs from which on the windows of an anchor travel one by one.
-CROWDED_RUNS = 1 << 16
+#: Different runs from which on the windows of an anchor travel one by one, the number of such runs
+#: that the sample holds on average, and the most anchors that every task is told of (the largest).
+CROWDED_RUNS, SAMPLED_RUNS, CROWDED_ANCHORS = 1 << 16, 64, 1 << 20
 #: Zero bytes behind a text, so that digits can be read at its end.
 PAD = 128
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
@@ -141,6 +144,25 @@ def _sort_suffixes(text: np.ndarray, at: np.ndarray, doc: np.ndarray) -> np.ndar
     return live[doc[live] > first]
 
 
+def run_codes(text: np.ndarray, start: np.ndarray, count: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """A hash of all bytes of each run and of its anchor's place."""
+    code, length = anchor_keys(text, anchor) + (anchor - start).astype(np.uint64), count + WINDOW - 1
+    for depth in range(0, int(length.max(initial=0)), 8):
+        beyond = np.clip(depth + 8 - length, 0, 8).astype(np.uint64) * np.uint64(8)
+        digit = digits(text, np.minimum(start + depth, len(text) - 8))
+        code = _mixed(code, np.where(beyond < 64, digit >> (beyond & np.uint64(63)), np.uint64(0)), beyond)
+    return code
+
+
+def _equal_runs(text: np.ndarray, start: np.ndarray, length: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Indices of the pairs of runs that have the same bytes."""
+    same = np.flatnonzero(length[one] == length[other])
+    for depth in range(0, int(length[one].max(initial=0)), 8):
+        at = np.minimum(depth, length[one[same]] - 8)
+        same = same[digits(text, start[one[same]] + at) == digits(text, start[other[same]] + at)]
+    return same
+
+
 def repeated_runs(text: np.ndarray, start: np.ndarray, count: np.ndarray, anchor: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which windows also start in a smaller document.
 
@@ -160,18 +182,14 @@ def repeated_runs(text: np.ndarray, start: np.ndarray, count: np.ndarray, anchor
     if not len(runs):
         return none, none, none
     # Copies of a passage make equal runs: all but those of the smallest document repeat.
-    code, length = key[runs] + (anchor - start)[runs].astype(np.uint64), length[runs]
-    for depth in range(0, int(length.max()), 8):
-        digit = digits(text, start[runs] + depth)
-        beyond = np.clip(depth + 8 - length, 0, 8).astype(np.uint64) * np.uint64(8)
-        digit = np.where(beyond < 64, digit >> (beyond & np.uint64(63)), np.uint64(0))
-        code = _mixed(code, digit, beyond)
+    code = run_codes(text, start[runs], count[runs], anchor[runs])
     order = np.lexsort((doc[runs], code))
     runs, code = runs[order], code[order]
     starts = np.flatnonzero(np.concatenate([[True], np.diff(code) != 0]))
-    first = np.repeat(doc[runs][starts], np.diff(np.append(starts, len(runs))))
-    whole = doc[runs] > first
-    again, runs = runs[whole], runs[~whole]
+    first = np.repeat(runs[starts], np.diff(np.append(starts, len(runs))))
+    whole = np.flatnonzero(doc[runs] > doc[first])
+    whole = whole[_equal_runs(text, start, length, runs[whole], first[whole])]
+    again, runs = runs[whole], np.delete(runs, whole)
     runs = runs[_shared(key[runs], doc[runs])]
     if not len(runs):
         return again, none, none
@@ -259,27 +277,29 @@ def _places(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.repeat(start - (np.cumsum(length) - length), length) + np.arange(length.sum())
 
 
-def _count_runs(share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Different runs of each anchor that has at least ``share`` of them for each byte read."""
+def _sample_runs(share: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Anchor and hash of one run in ``share``; equal runs are all taken or all left out."""
     for group in _segments(batches):
         sizes = np.array([len(part) for _, _, part in group])
         text = np.frombuffer(b"".join(part for _, _, part in group) + bytes(PAD), dtype=np.uint8)
         start, count, anchor = runs_of(text, np.repeat(np.cumsum(sizes) - WINDOW, sizes))
         key = anchor_keys(text, anchor)
         code = _mixed(key, digits(text, start), digits(text, start + count + WINDOW - 9))
-        keys, runs = np.unique(key[np.unique(code, return_index=True)[1]], return_counts=True)
-        many = runs >= share * sizes.sum()
-        yield pa.RecordBatch.from_arrays([pa.array(keys[many].view(np.int64)), pa.array(runs[many])], names=["anchor", "runs"])
+        code, at = np.unique(code, return_index=True)
+        taken = (code >> np.uint64(32)) % np.uint64(share) == 0
+        yield pa.RecordBatch.from_arrays([pa.array(column[taken].view(np.int64)) for column in (key[at], code)], names=["anchor", "code"])
 
 
-def _crowded_anchors(named: DataFrame, total: int) -> np.ndarray:
-    """Every anchor with ``CROWDED_RUNS`` different runs, and none with less than half of them.
+def _crowded_anchors(named: DataFrame) -> np.ndarray:
+    """Anchors with about ``CROWDED_RUNS`` different runs or more, the most crowded ones if there are too many.
 
-    What the reading tasks leave out adds up to less than the other half.
+    An anchor with that many is missed with a chance under one in 10,000, and costs its task
+    memory then, not results.
     """
-    counts = named.mapInArrow(partial(_count_runs, CROWDED_RUNS / 2 / max(1, total)), "anchor long, runs long")
-    rows = counts.groupBy("anchor").agg(F.sum("runs").alias("runs")).where(F.col("runs") >= CROWDED_RUNS / 2).collect()
-    return np.array([row["anchor"] for row in rows], dtype=np.int64).view(np.uint64)
+    sampled = named.mapInArrow(partial(_sample_runs, max(1, CROWDED_RUNS // SAMPLED_RUNS)), "anchor long, code long").distinct()
+    counts = sampled.groupBy("anchor").count().where(F.col("count") >= min(CROWDED_RUNS, SAMPLED_RUNS) // 2)
+    most = counts.orderBy(F.col("count").desc(), "anchor").limit(CROWDED_ANCHORS)
+    return np.array([row["anchor"] for row in most.collect()], dtype=np.int64).view(np.uint64)
 
 
 def _deal_runs(buckets: int, crowded: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -373,6 +393,10 @@ def _cut_documents(names: list[str], as_text: bool, batches: Iterator[pa.RecordB
         yield pa.RecordBatch.from_arrays([batch.column(0), *numbers, left], names=names)
 
 
+def _column(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = (), as_text: bool = False) -> DataFrame:
     """Remove every byte covered by a 50-byte string that also starts in a document of smaller id.
 
@@ -383,15 +407,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     be equal). With ``as_text``, ``kept`` is a string, and a character that lost some of its
     bytes goes whole. ``id_col`` is a long. Of the other columns, those named in ``carry`` are appended.
     """
-    row = F.struct(id_col, *carry).alias("row")
-    rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(text_col, F.lit("")).alias("text"), row)
+    row = F.struct(*[_column(name) for name in (id_col, *carry)]).alias("row")
+    rows = docs.select(_column(id_col).cast("long").alias("doc"), F.coalesce(_column(text_col), F.lit("")).alias("text"), row)
     named = rows.where("doc IS NOT NULL").select("doc", "text")
     total = named.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = max(1, total * 4 // BUCKET_BYTES)
-    dealt = named.mapInArrow(partial(_deal_runs, buckets, _crowded_anchors(named, total)), RUN_COLUMNS)
+    dealt = named.mapInArrow(partial(_deal_runs, buckets, _crowded_anchors(named)), RUN_COLUMNS)
     pieces = dealt.groupBy("bucket").applyInPandas(_compare_bucket, "doc long, at long, count long")
     found = pieces.groupBy("doc").agg(F.collect_list(F.struct("at", "count")).alias("pieces"))
     joined = rows.join(found, "doc", "left").select("row", "text", "pieces")
-    columns = ["row", "n_bytes", "n_removed", "n_spans", "kept"]
-    kinds = f"row {joined.schema['row'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}"
-    return joined.mapInArrow(partial(_cut_documents, columns, as_text), kinds).select(f"row.{id_col}", *columns[1:], *[f"row.{name}" for name in carry])
+    numbers = [StructField(name, LongType()) for name in ("n_bytes", "n_removed", "n_spans")]
+    schema = StructType([joined.schema["row"], *numbers, StructField("kept", StringType() if as_text else BinaryType())])
+    cut = joined.mapInArrow(partial(_cut_documents, schema.fieldNames(), as_text), schema)
+    kept_columns = [F.col("row").getField(name).alias(name) for name in (id_col, *carry)]
+    return cut.select(kept_columns[0], *schema.fieldNames()[1:], *kept_columns[1:])

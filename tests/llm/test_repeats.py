@@ -55,7 +55,7 @@ def test_lines_in_many_surroundings_spread_over_buckets(spark, monkeypatch):
     texts = [prose(i, 30) + line + prose(500 + i, 30) for i in range(300)] + corpus() + ["- " * 300 + line, line + " -" * 400]
     monkeypatch.setattr(repeated_bytes, "CROWDED_RUNS", 100)
     docs = documents(spark, texts).repartition(3)
-    crowded = repeated_bytes._crowded_anchors(docs.selectExpr("doc_id doc", "coalesce(text, '') text"), sum(len((t or "").encode()) for t in texts))
+    crowded = repeated_bytes._crowded_anchors(docs.selectExpr("doc_id doc", "coalesce(text, '') text"))
     assert len(crowded)
     rows = repeated_bytes.remove_repeats(docs).collect()
     found = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in rows}
@@ -65,6 +65,32 @@ def test_lines_in_many_surroundings_spread_over_buckets(spark, monkeypatch):
     assert max(sent) < 3 * sum(sent) / 50
 
 
+def test_runs_with_equal_hashes_but_other_bytes_stay(spark, monkeypatch):
+    texts = corpus()
+    monkeypatch.setattr(repeated_bytes, "run_codes", lambda text, start, count, anchor: (count % 2).astype(np.uint64))
+    parts = [(i, t.encode()) for i, t in enumerate(texts) if t and len(t.encode()) >= repeated_bytes.WINDOW]
+    sizes = np.array([len(data) for _, data in parts])
+    text = np.frombuffer(b"".join(data for _, data in parts) + bytes(repeated_bytes.PAD), dtype=np.uint8)
+    start, count, anchor = repeated_bytes.runs_of(text, np.repeat(np.cumsum(sizes) - repeated_bytes.WINDOW, sizes))
+    part = np.searchsorted(np.cumsum(sizes), start, side="right")
+    doc, first_byte = np.array([i for i, _ in parts])[part], (np.cumsum(sizes) - sizes)[part]
+    again, owner, offset = repeated_bytes.repeated_runs(text, start, count, anchor, doc)
+    windows = {(int(doc[r]), int(start[r] - first_byte[r]) + i) for r in again for i in range(count[r])}
+    windows |= {(int(doc[r]), int(start[r] - first_byte[r] + o)) for r, o in zip(owner, offset)}
+    first, expected = {}, set()
+    for i, data in parts:
+        for at in range(len(data) - 49):
+            if first.setdefault(data[at : at + 50], i) < i:
+                expected.add((i, at))
+    assert windows == expected
+
+
+def test_the_search_for_crowded_anchors_sends_few_rows():
+    batch = pa.RecordBatch.from_pydict({"doc": range(300), "text": [prose(i, 300) for i in range(300)]})
+    sent = [sum(part.num_rows for part in repeated_bytes._sample_runs(share, iter([batch]))) for share in (1, 1024)]
+    assert 0 < sent[1] < sent[0] / 300
+
+
 def test_a_row_of_equal_characters_is_sent_once():
     batch = pa.RecordBatch.from_pydict({"doc": [1, 2], "text": ["-" * 100_000, "=-" * 50_000]})
     none = np.zeros(0, dtype=np.uint64)
