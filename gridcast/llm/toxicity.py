@@ -196,5 +196,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
-    """The rows, all columns, whose score is below ``threshold``."""
-    return docs.mapInArrow(partial(_below, model, text_col, threshold), docs.schema)
+    """The rows, all columns, whose score is below ``threshold``. Columns may have any name."""
+    numbered = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    text = f"c{docs.columns.index(text_col)}"
+    return numbered.mapInArrow(partial(_below, model, text, threshold), numbered.schema).toDF(*docs.columns)
