@@ -1,7 +1,8 @@
 import datetime as dt
+import random
 
 from gridcast.functions.time import parse_instant
-from gridcast.operators import series
+from gridcast.operators import quality, series
 
 T = dt.datetime(2024, 1, 1)
 PRICE = "area_code string, delivery_start timestamp_ntz, price_eur_mwh double, chunk_no int, published_at timestamp_ntz"
@@ -62,8 +63,6 @@ def test_alignment_is_a_full_outer_join(spark):
 
 
 def test_validate_price_feed_counts_each_defect(spark):
-    from gridcast.operators import quality
-
     rows = [
         ("A", T, 1.0, 2024, T),
         ("A", T + dt.timedelta(hours=1), float("nan"), 2024, T + dt.timedelta(minutes=1)),
@@ -80,8 +79,6 @@ def test_validate_price_feed_counts_each_defect(spark):
 
 
 def test_quarantine_tags_every_reason(spark):
-    from gridcast.operators import quality
-
     rows = [
         ("A", T, None, 2024, T),
         ("A", T, 5.0, 2023, T + dt.timedelta(days=3)),
@@ -93,3 +90,21 @@ def test_quarantine_tags_every_reason(spark):
     reasons = sorted(tuple(r["reasons"]) for r in out)
     assert reasons == sorted([("null_price",), ("superseded",), ("null_price", "off_grid"), (), ("superseded",)])
     assert sum(r["accepted"] for r in out) == 1
+
+
+def test_rows_out_of_order_equal_a_plain_scan(spark):
+    rng = random.Random(5)
+    start = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(600):
+        arrival = start + dt.timedelta(hours=rng.choice([0, 1, 2, 20, 30, 31, 80, 200]) + rng.randint(0, 3))
+        late = start + dt.timedelta(hours=rng.randint(0, 5) + int((arrival - start).total_seconds() // 3600))
+        rows.append((rng.choice(["A", "B", None]), rng.choice([arrival, arrival, arrival, None]), rng.choice([late] * 9 + [None])))
+    rows += [("C", start, start), ("D", start, None)]
+    expected = {}
+    for area in ("A", "B", "C", "D", None):
+        mine = sorted((r[1:] for r in rows if r[0] == area), key=lambda r: [(t is not None, t or start) for t in r])
+        expected[area] = sum(a[1] is not None and b[1] is not None and b[1] <= a[1] for a, b in zip(mine, mine[1:]))
+    feed = spark.createDataFrame(rows, "area string, arrival timestamp_ntz, ts timestamp_ntz")
+    found = {r["area"]: r["unordered"] for r in quality.unordered_rows(feed, "area", "arrival", "ts").collect()}
+    assert found == expected
