@@ -12,6 +12,8 @@ _FIELD_SEP = "\u0001"
 # Hex digits of the row hash summed per slice: 15 hex digits (60 bits) per
 # slice keeps each sum far below the decimal(38,0) limit for any row count.
 _SLICES = [(1 + 15 * i, 15) for i in range(4)]
+#: Lengths of the blocks that stored ranges are filed in; the last holds any range of dates.
+BLOCK_DAYS = [4**i for i in range(12)]
 
 
 def dataset_manifest(
@@ -139,25 +141,29 @@ def coverage_check(requests: DataFrame, manifests: DataFrame) -> DataFrame:
     variables serve nothing.  The serving entry is the latest written, then
     the highest ``entry_id``.
 
-    Computed as a bucketed range join: an entry that serves a request must
-    cover the request's first day, so entries are expanded to the days they
-    cover and each distinct request shape meets only the entries of its
-    subject covering its first day; the range and variable conditions are
-    checked on those candidates only.  Requests with the same shape share
-    one lookup.
+    An entry that serves a request covers the request's first day.  Entries
+    are filed by the length of their range: in blocks of 1, 4, 16, ... days, the
+    shortest that are as long as the range, of which it touches two at most.  A
+    request looks into the one block of each length that holds its first day, so
+    an entry over decades costs what one over a day costs.  Of entries that store
+    the same only the latest is kept, and requests of the same shape share one
+    lookup.
     """
     src = normalized_source()
-    entries = manifests.where(F.col("variables").isNotNull() & src.isin("real", "synthetic")).select(
+    stored = manifests.where(F.col("variables").isNotNull() & src.isin("real", "synthetic")).groupBy(
         F.col("feed").alias("__feed"),
         F.lower(F.trim("subject")).alias("__subject"),
-        F.explode(F.sequence(F.to_date("range_start"), F.to_date("range_end"))).alias("__day"),
         F.col("range_start").alias("__start"),
         F.col("range_end").alias("__end"),
-        F.col("variables").alias("__vars"),
+        F.array_sort(F.array_distinct("variables")).alias("__vars"),
         (src == "synthetic").alias("__synthetic"),
-        F.col("written_at").alias("__written"),
-        F.col("entry_id"),
     )
+    latest = stored.agg(F.max(F.struct("written_at", "entry_id")).alias("__latest"))
+    first, last = F.unix_date(F.to_date("__start")), F.unix_date(F.to_date("__end"))
+    length = F.element_at(F.filter(F.array(*map(F.lit, BLOCK_DAYS)), lambda days: days > last - first), 1)
+    sized = latest.where(last >= first).withColumn("__length", length)
+    block = F.explode(F.sequence(F.floor(first / F.col("__length")), F.floor(last / F.col("__length"))))
+    entries = sized.withColumn("__block", block)
     shape_cols = ["feed", "subject", "range_start", "range_end", "variables", "allow_synthetic"]
     req = requests.select(
         "request_id",
@@ -168,11 +174,14 @@ def coverage_check(requests: DataFrame, manifests: DataFrame) -> DataFrame:
         F.array_sort(F.array_distinct("variables")).alias("variables"),
         "allow_synthetic",
     )
-    shapes = req.select(*shape_cols).distinct().withColumn("__day", F.to_date("range_start"))
+    lengths = F.explode(F.array(*map(F.lit, BLOCK_DAYS)))
+    shapes = req.select(*shape_cols).distinct().withColumn("length", lengths)
+    shapes = shapes.withColumn("block", F.floor(F.unix_date(F.to_date("range_start")) / F.col("length")))
     cond = (
         (shapes["feed"] == entries["__feed"])
         & (shapes["subject"] == entries["__subject"])
-        & (shapes["__day"] == entries["__day"])
+        & (shapes["length"] == entries["__length"])
+        & (shapes["block"] == entries["__block"])
         & (entries["__start"] <= shapes["range_start"])
         & (entries["__end"] >= shapes["range_end"])
         & (F.size(F.array_except(shapes["variables"], entries["__vars"])) == 0)
@@ -181,7 +190,7 @@ def coverage_check(requests: DataFrame, manifests: DataFrame) -> DataFrame:
     best = (
         shapes.join(entries, cond, "inner")
         .groupBy(*shape_cols)
-        .agg(F.max(F.struct("__written", "entry_id"))["entry_id"].alias("entry_id"))
+        .agg(F.max("__latest")["entry_id"].alias("entry_id"))
     )
     return (
         req.join(best, shape_cols, "left")

@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 from gridcast.operators import provenance
 
@@ -51,3 +52,25 @@ def test_coverage_picks_latest_serving_entry(spark):
     )
     out = {r["request_id"]: (r["served"], r["entry_id"]) for r in provenance.coverage_check(req, man).collect()}
     assert out == {10: (True, 2), 11: (True, 3), 12: (False, None), 13: (False, None)}
+
+
+def test_coverage_equals_brute_force_on_nested_equal_and_very_long_ranges(spark):
+    rng = random.Random(3)
+    entries, requests = [], []
+    for i in range(300):
+        start = T + dt.timedelta(hours=rng.randint(-2000, 2000))
+        hours = rng.choice([0, 1, 23, 24, 95, 96, 97, 1000, 24 * 365 * 60])
+        entries.append((i, "f", rng.choice("ab"), start, start + dt.timedelta(hours=hours), rng.sample("xyz", 2), rng.choice(["real", "synthetic"]), T + dt.timedelta(rng.randint(0, 9))))
+        entries.append((1000 + i, *entries[-1][1:7], T + dt.timedelta(rng.randint(0, 9))))
+    for i in range(200):
+        start = T + dt.timedelta(hours=rng.randint(-2500, 2500))
+        requests.append((i, "f", rng.choice("ab"), start, start + dt.timedelta(hours=rng.choice([0, 5, 30, 2000])), rng.sample("xyz", rng.randint(0, 2)), rng.random() < 0.5))
+    expected = {}
+    for i, feed, subject, start, end, variables, synthetic in requests:
+        fit = [e for e in entries if e[2] == subject and e[3] <= start and e[4] >= end and set(variables) <= set(e[5]) and (synthetic or e[6] == "real")]
+        expected[i] = max(fit, key=lambda e: (e[7], e[0]))[0] if fit else None
+    span = "feed string, subject string, range_start timestamp_ntz, range_end timestamp_ntz, variables array<string>"
+    man = spark.createDataFrame(entries, f"entry_id bigint, {span}, source string, written_at timestamp_ntz")
+    req = spark.createDataFrame(requests, f"request_id bigint, {span}, allow_synthetic boolean")
+    found = {r["request_id"]: r["entry_id"] for r in provenance.coverage_check(req, man).collect()}
+    assert found == expected and None in found.values() and len(set(found.values())) > 20
