@@ -135,8 +135,7 @@ def rolling_origin_backtest(
     series' first time to the last Monday with rows after it.  For an origin,
     history is the last ``min(season, n)`` rows before it and forecast rows
     are those in ``[origin, origin + 7 days)``.  Returns ``(*keys, origin, n,
-    mae, rmse)``; one window pass per series, then an aggregation that reuses
-    its partitioning.
+    mae, rmse)``.
     """
     w = Window.partitionBy(*keys).orderBy(ts)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -147,24 +146,19 @@ def rolling_origin_backtest(
         F.row_number().over(w).alias("__rn"),
         F.first(ts).over(upto).alias("__first"),
         (F.lag("origin").over(w).isNull() | (F.lag("origin").over(w) != F.col("origin"))).alias("__start"),
-        F.collect_list("__y").over(w.rowsBetween(-season, -1)).alias("__before"),
-    )
-    carried = staged.select(
-        "*",
-        F.last(F.when(F.col("__start"), F.col("__rn")), ignorenulls=True).over(upto).alias("__rn0"),
-        F.last(F.when(F.col("__start"), F.col("__before")), ignorenulls=True).over(upto).alias("__h"),
     )
+    carried = staged.withColumn("__rn0", F.last(F.when(F.col("__start"), F.col("__rn")), ignorenulls=True).over(upto))
     eligible = carried.where(
         F.col("origin") >= F.col("__first") + F.make_dt_interval(F.lit(0), F.lit(season))
     )
-    i = F.col("__rn") - F.col("__rn0")
-    size = F.size("__h")
-    pred = F.when(size > 0, F.element_at("__h", (F.pmod(i, F.greatest(size, F.lit(1))) + 1).cast("int"))).otherwise(
-        F.lit(0.0)
-    )
-    err = F.col("__y") - pred
+    # A forecast is the row found by its number: the last ``size`` rows before the origin, again and again.
+    size = F.least(F.lit(season), F.col("__rn0") - 1)
+    source = F.col("__rn0") - size + F.pmod(F.col("__rn") - F.col("__rn0"), size)
+    remembered = series.select(*keys, F.row_number().over(w).alias("__source"), F.col(target).alias("__forecast"))
+    forecast = eligible.withColumn("__source", source).join(remembered, [*keys, "__source"])
+    err = F.col("__y") - F.col("__forecast")
     return (
-        eligible.select(*keys, "origin", err.alias("__e"))
+        forecast.select(*keys, "origin", err.alias("__e"))
         .groupBy(*keys, "origin")
         .agg(
             F.count(F.lit(1)).alias("n"),
