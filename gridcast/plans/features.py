@@ -78,7 +78,14 @@ class FeatureLayout:
 
     def definition(self) -> dict:
         """What a stored table is a function of; its hash marks stale tables."""
-        return {"target": TARGET, "resolution": self.resolution, "columns": self.groups()}
+        groups = self.groups()
+        steps = {
+            "lag": {"periods": list(self.lags)},
+            "rolling": {"windows": list(self.rolling_windows)},
+            "derivative": {"periods": list(self.diff_orders), "windows": list(self.smooth_windows)},
+        }
+        blocks = {block: {"columns": columns, **steps.get(block, {})} for block, columns in groups.items()}
+        return {"target": TARGET, "resolution": self.resolution, "blocks": blocks}
 
     def look_back(self) -> int:
         """Rows before a row that its price features read."""

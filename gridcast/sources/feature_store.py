@@ -2,7 +2,7 @@
 
 A stored table is a folder with ``data/`` (Parquet, partitioned by the
 series key) and ``_manifest/`` (one JSON record written last: rows per series,
-schema, every column's metadata and the definition hash).  The manifest is
+schema, every column's metadata, the definition and its hash).  The manifest is
 the commit marker: a table without one is incomplete and is refused, and so
 is one whose series no longer have the rows it names.
 """
@@ -95,6 +95,7 @@ def write_feature_table(
         "columns": len(df.columns),
         "column_order": list(df.columns),
         "column_specs": column_specs(df),
+        "definition": dict(definition),
         "definition_hash": definition_hash(definition),
         "partition_by": list(partition_by),
     }

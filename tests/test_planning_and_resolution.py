@@ -8,6 +8,7 @@ import pytest
 
 from gridcast.operators import metrics, provenance
 from gridcast.plans import evaluation, features, market
+from gridcast.sources import feature_store
 from gridcast.sources.latest_table import LatestRowTable
 from pyspark.sql.types import StructType
 
@@ -69,6 +70,9 @@ def test_daily_and_weekly_tables(spark, sf001, scratch_dir):
         days.setdefault((r["area_code"], r["ts"].date()), []).append(r["price_eur_mwh"])
     table = features.daily_feature_table(spark, sf001, out_dir=scratch_dir)
     assert table.columns[-7:] == ["lag_1h", "lag_7h", "lag_14h", "rolling_mean_7h", "rolling_std_7h", "rolling_mean_28h", "rolling_std_28h"]
+    written = feature_store.read_manifest(spark, f"{scratch_dir}/features")["definition"]
+    assert written["resolution"] == "daily" and list(written["blocks"]) == ["calendar", "lag", "rolling"]
+    assert (written["blocks"]["lag"]["periods"], written["blocks"]["rolling"]["windows"]) == ([1, 7, 14], [7, 28])
     rows = {(r["area_code"], r["ts"].date()): r for r in table.collect()}
     for key, r in rows.items():
         assert r["is_imputed"] == (key not in days)
