@@ -193,11 +193,30 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("path", "content").mapInPandas(_parse_warc, WARC_COLUMNS)
 
 
+def _header_number(name: str) -> F.Column:
+    return F.expr(f"try_cast(regexp_extract(cast(http_head AS string), '(?im)^{re.escape(name)}: *([0-9]+)', 1) AS bigint)")
+
+
+def payload_report(records: DataFrame, number_header: str) -> DataFrame:
+    """What each of the ``records`` of :func:`read_warc` holds, named by the number in an HTTP header.
+
+    Returns ``number``, ``payload_bytes``, ``payload_digest``, ``record_type`` and ``refers_to``, the number
+    of the response that a revisit refers to. Revisits have the size of that response's payload.
+    """
+    size = F.octet_length("payload").cast("long").alias("payload_bytes")
+    found = records.select(_header_number(number_header).alias("number"), "record_id", size, "payload_digest", "record_type", "refers_to_id")
+    first = found.where("record_type = 'response'").select(
+        F.col("record_id").alias("refers_to_id"), F.col("number").alias("refers_to"), F.col("payload_bytes").alias("full_bytes")
+    )
+    return found.join(first, "refers_to_id", "left").select(
+        "number", F.coalesce("payload_bytes", "full_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
+    )
+
+
 def convert_archives(spark: SparkSession, arc_folder: str, warc_folder: str, order_header: str) -> None:
     """Convert every ARC file below ``arc_folder`` to WARC files in the new ``warc_folder``.
 
     ``order_header`` names an HTTP header with a number; of equal payloads the record with the
     smallest number is kept whole. Records without it come last.
     """
-    number = F.expr(f"try_cast(regexp_extract(cast(http_head AS string), '(?im)^{re.escape(order_header)}: *([0-9]+)', 1) AS bigint)")
-    write_warc(with_warc_fields(read_arc(spark, arc_folder).withColumn("number", number), "number"), warc_folder)
+    write_warc(with_warc_fields(read_arc(spark, arc_folder).withColumn("number", _header_number(order_header)), "number"), warc_folder)

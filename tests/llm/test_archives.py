@@ -40,6 +40,10 @@ def test_both_versions_convert_and_read_back(spark, scratch_dir):
     assert rows["http://a.example/x y"]["refers_to_id"] == rows["http://b.example/"]["record_id"]
     assert rows["http://a.example/x y"]["payload_digest"] == archives.payload_digest(latin)
     assert rows["http://b.example/"]["date"] == "2024-02-29T23:59:59Z" and rows["dns:a"]["date"] == "1970-01-01T00:00:00Z"
+    report = {r["number"]: r[1:] for r in archives.payload_report(archives.read_warc(spark, f"{scratch_dir}/warc"), "Number").collect()}
+    same, empty = archives.payload_digest(latin), archives.payload_digest(b"")
+    assert report[5] == (len(latin), same, "revisit", 2) and report[2] == (len(latin), same, "response", None)
+    assert report[9] == (0, empty, "revisit", 1) and report[1] == (0, empty, "response", None)
     files = [f for f in os.listdir(f"{scratch_dir}/warc") if f.startswith("part-")]
     assert all(gzip.open(f"{scratch_dir}/warc/{f}").read(9) in (b"WARC/1.0\r", b"") for f in files)
 
