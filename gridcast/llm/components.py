@@ -16,7 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each round every node joins the neighbour with the best hash of that round and the
     graph shrinks to the chosen nodes, by a constant factor whatever its shape. All steps are
-    aggregations and joins on node ids; each round ends in a stored table.
+    aggregations and merge joins on node ids, so no table of nodes passes through the driver;
+    each round ends in a stored table.
     """
     open_links = materialise(links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
     roots, turn = None, 0
@@ -32,10 +33,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             roots = chosen
         else:
             step = chosen.select(F.col("node").alias("root"), F.col("root").alias("next"))
-            roots = roots.join(step, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
+            roots = roots.join(step.hint("merge"), "root", "left").select("node", F.coalesce("next", "root").alias("root"))
         from_a = chosen.select(F.col("node").alias("a"), F.col("root").alias("root_a"))
         from_b = chosen.select(F.col("node").alias("b"), F.col("root").alias("root_b"))
-        moved = open_links.join(from_a, "a").join(from_b, "b").where("root_a != root_b")
+        moved = open_links.join(from_a.hint("merge"), "a").join(from_b.hint("merge"), "b").where("root_a != root_b")
         open_links = materialise(
             moved.select(F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b")).distinct(), "links"
         )
@@ -43,4 +44,4 @@ def connected_components(links: DataFrame) -> DataFrame:
     if roots is None:
         return open_links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     smallest = roots.groupBy("root").agg(F.min("node").alias("smallest"))
-    return roots.join(smallest, "root").select("node", F.least("smallest", "root").alias("component"))
+    return roots.join(smallest.hint("merge"), "root").select("node", F.least("smallest", "root").alias("component"))

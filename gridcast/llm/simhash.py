@@ -89,7 +89,8 @@ def linked_fingerprints(distinct: DataFrame) -> DataFrame:
     changes = F.explode(F.array(F.lit(0).cast("long"), *[F.lit(1 << bit) for bit in range(SEGMENT_BITS)])).alias("change")
     ball = index.select("node", "fingerprint", "segment", "value", changes).withColumn("value", F.col("value").bitwiseXOR(F.col("change")))
     held = index.join(crowded, ["segment", "value"], "left_anti").select("segment", "value", F.col("node").alias("a"), F.col("fingerprint").alias("other"))
-    found = ball.join(held, ["segment", "value"]).where(_distance("fingerprint", "other") <= MAX_BITS).select("a", F.col("node").alias("b"))
+    # The index has as many rows as there are texts: merged, it never passes through the driver.
+    found = ball.join(held.hint("merge"), ["segment", "value"]).where(_distance("fingerprint", "other") <= MAX_BITS).select("a", F.col("node").alias("b"))
     if crowded.isEmpty():
         return found
     # The entry of a crowded segment's neighbourhood: those that look it up or are held in it.
@@ -123,5 +124,5 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_
     prints = materialise(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
     distinct = materialise(prints.groupBy("fingerprint").agg(F.min(id_col).alias("node")), "fingerprint_nodes")
     found = connected_components(linked_fingerprints(distinct.where("node IS NOT NULL")))
-    groups = distinct.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(groups, "fingerprint").select(id_col, "fingerprint", "component_id")
+    groups = distinct.join(found.hint("merge"), "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    return prints.join(groups.hint("merge"), "fingerprint").select(id_col, "fingerprint", "component_id")

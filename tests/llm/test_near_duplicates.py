@@ -54,6 +54,19 @@ def test_linked_fingerprints_equal_brute_force_with_and_without_crowded_segments
         assert {(max(a, b), min(a, b)) for a, b in links} <= set(near)
 
 
+def test_tables_that_grow_with_the_texts_are_not_broadcast(spark):
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    prints = spark.range(100).selectExpr("id AS node", "id * 1000003 AS fingerprint").localCheckpoint()
+    index_join = plan(simhash.linked_fingerprints(prints))
+    assert "SortMergeJoin [segment" in index_join
+    groups = plan(simhash.near_duplicates(documents(spark, ["a b c d", "a b c d", "other words here"])))
+    assert "SortMergeJoin" in groups and "BroadcastHashJoin" not in groups
+    linked = plan(connected_components(spark.createDataFrame([(1, 2), (2, 3)], "a long, b long")))
+    assert "SortMergeJoin" in linked and "BroadcastHashJoin" not in linked
+
+
 def test_simhash_rows_without_id_and_empty_table(spark):
     rows = simhash.near_duplicates(documents(spark, ["a b c d", "a b c d", "other words here"], [None, 4, None])).collect()
     assert sorted((str(r["doc_id"]), str(r["component_id"])) for r in rows) == [("4", "4"), ("None", "4"), ("None", "None")]
