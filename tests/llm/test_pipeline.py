@@ -30,6 +30,14 @@ def test_each_stage_takes_out_its_share(spark, scratch_dir):
     assert [i for i in rows if rows[i]["decoded_sha256"] != digest[i]] == [63]
 
 
+def test_ids_of_kept_documents_are_not_broadcast(spark, scratch_dir):
+    spark.createDataFrame([(1, "a b c d"), (2, "a b c d")], "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    docs = spark.read.parquet(f"{scratch_dir}/documents.parquet")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch_dir)
+    assert [r["doc_id"] for r in kept.collect()] == [1]
+    assert "BroadcastHashJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_stages_keep_columns_of_any_name(spark, scratch_dir):
     odd = "7 AS n_bytes, 'a' AS n_removed, 1.5D AS kept, doc_id AS document, array(1) AS `a.b ``c`, 3 AS row, 2 AS pieces, 'x' AS doc, 5 AS fingerprint, 6 AS score, 8 AS component_id"
     write_tables(spark, scratch_dir)
