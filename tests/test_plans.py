@@ -2,6 +2,7 @@
 
 import pytest
 
+from gridcast.operators import quality
 from gridcast.plans import evaluation, features, market, serving
 
 JOBS = [
@@ -31,3 +32,10 @@ def test_no_python_in_plan_and_no_single_partition_window(spark, sf001, job):
 def test_scan_reads_only_needed_columns(spark, sf001):
     plan = plan_text(market.detect_gaps(spark, sf001))
     assert "price_eur_mwh" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_quality_report_spreads_rows_by_their_number(spark, sf001, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 100)
+    rows = market._unit_generation(spark, sf001).limit(3050)
+    plan = plan_text(quality.unit_generation_quality(rows))
+    assert ", 31), REPARTITION_BY_NUM" in plan
