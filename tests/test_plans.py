@@ -2,7 +2,7 @@
 
 import pytest
 
-from gridcast.operators import quality
+from gridcast.operators import models, quality
 from gridcast.plans import evaluation, features, market, serving
 
 JOBS = [
@@ -39,3 +39,10 @@ def test_quality_report_spreads_rows_by_their_number(spark, sf001, monkeypatch):
     rows = market._unit_generation(spark, sf001).limit(3050)
     plan = plan_text(quality.unit_generation_quality(rows))
     assert ", 31), REPARTITION_BY_NUM" in plan
+
+
+@pytest.mark.parametrize("rows, parts", [(0, 1), (25, 3), (640, 64), (5000, 64), (32_001, 65)])
+def test_tree_fitting_tasks_grow_slower_than_the_rows(spark, monkeypatch, rows, parts):
+    monkeypatch.setattr(models, "ROWS_PER_PARTITION", 10)
+    monkeypatch.setattr(models, "MOST_ROWS_PER_PARTITION", 500)
+    assert models.in_fixed_order(spark.range(rows), ["id"]).rdd.getNumPartitions() == parts
