@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from gridcast.llm import content_chunks, repeated_bytes
+from gridcast.llm.tables import FREE_SHUFFLES
 from tests.llm.texts import ODD_TEXTS, documents, prose
 
 PASSAGE = prose(77, 60)
@@ -37,6 +38,14 @@ def test_removed_strings_equal_brute_force(spark):
     assert [found[i] for i in range(len(texts))] == plain_removal(texts)
 
 
+def test_runs_are_compared_and_freed_before_texts_are_shuffled(spark):
+    before = spark.conf.get(FREE_SHUFFLES)
+    cut = repeated_bytes.remove_repeats(documents(spark, [PASSAGE, PASSAGE + " end"]))
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "FlatMapGroupsInPandas" not in plan
+    assert spark.conf.get(FREE_SHUFFLES) == before
+
+
 def test_many_buckets_and_cut_texts_change_nothing(spark, monkeypatch):
     texts = corpus()
     monkeypatch.setattr(repeated_bytes, "BUCKET_BYTES", 10_000)
