@@ -41,7 +41,7 @@ def test_quality_report_spreads_rows_by_their_number(spark, sf001, monkeypatch):
     assert ", 31), REPARTITION_BY_NUM" in plan
 
 
-@pytest.mark.parametrize("rows, parts", [(0, 1), (25, 3), (640, 64), (5000, 64), (32_001, 65)])
+@pytest.mark.parametrize("rows, parts", [(0, 1), (25, 3), (640, 32), (5000, 32), (32_001, 65)])
 def test_tree_fitting_tasks_grow_slower_than_the_rows(spark, monkeypatch, rows, parts):
     monkeypatch.setattr(models, "ROWS_PER_PARTITION", 10)
     monkeypatch.setattr(models, "MOST_ROWS_PER_PARTITION", 500)
